@@ -63,12 +63,13 @@ def number_rows(df: DataFrame, order_by: list[Column], name: str,
 
 
 def rank_with_running_sum(df: DataFrame, order_by: list[Column], rank_name: str,
-                          value: str, running_name: str,
+                          value: str, running_name: str, total_name: str | None = None,
                           partitions: int | None = None) -> DataFrame:
     """Add a 1..N rank and the running sum of ``value`` (a decimal) along ``order_by``.
 
     Within a partition a window over the partition index gives the local rank and
-    running sum; partition totals (one row per partition) supply what comes before.
+    running sum; partition totals (one row per partition) supply what comes before,
+    and, when ``total_name`` is given, the grand total of ``value`` as well.
     """
     ranged = _ranged(df, order_by, partitions)
     local_order = Window.partitionBy(_PART).orderBy(*order_by) \
@@ -76,14 +77,18 @@ def rank_with_running_sum(df: DataFrame, order_by: list[Column], rank_name: str,
     local = ranged.withColumn("_local_sum", F.sum(value).over(local_order))
     totals = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_rows"), F.sum(value).alias("_total"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = totals.select(
         _PART,
         F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_row_offset"),
         F.sum("_total").over(before).alias("_sum_offset"),
+        F.sum("_total").over(everything).alias("_grand_total"),
     )
-    return (
+    out = (
         local.join(F.broadcast(offsets), _PART)
         .withColumn(rank_name, (F.col("_row_offset") + F.col(_LOCAL)).cast("long"))
         .withColumn(running_name, F.col("_local_sum") + F.coalesce(F.col("_sum_offset"), F.lit(0)))
-        .drop(_PART, _LOCAL, "_local_sum", "_row_offset", "_sum_offset")
     )
+    if total_name:
+        out = out.withColumn(total_name, F.col("_grand_total"))
+    return out.drop(_PART, _LOCAL, "_local_sum", "_row_offset", "_sum_offset", "_grand_total")

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, dimensions, marts
+from tillroll.operators import (
+    approx, baskets, cleaning, concentration, customers, dimensions, marts, products, quality,
+)
 from tillroll.operators.dimensions import Star
 from tillroll.sources.tables import read_invoice_lines
 
@@ -140,3 +142,127 @@ def product_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def top_products_per_country(spark: SparkSession, root: str) -> DataFrame:
     return marts.top_products_per_country(wide_view(spark, root, ("product", "customer")))
+
+
+# Checks.
+
+def validate_star(spark: SparkSession, root: str) -> DataFrame:
+    silver = silver_lines(spark, root)
+    return quality.validate_star(silver, dimensions.build_star(silver))
+
+
+def check_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    silver = silver_lines(spark, root)
+    return quality.check_row_counts(silver, dimensions.build_star(silver).fact_sales)
+
+
+def check_fact_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_fact_keys(star_schema(spark, root))
+
+
+def check_positive_measures(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_positive_measures(star_schema(spark, root).fact_sales)
+
+
+def check_unique_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_unique_dimension_keys(star_schema(spark, root))
+
+
+def product_description_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.product_description_conflicts(silver_lines(spark, root))
+
+
+def customer_country_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.customer_country_conflicts(silver_lines(spark, root))
+
+
+def table_shapes(spark: SparkSession, root: str) -> DataFrame:
+    raw = raw_lines(spark, root)
+    silver = cleaning.clean_sales(raw)
+    star = dimensions.build_star(silver)
+    tables = {"bronze": raw, "silver": silver, **star.tables(),
+              "sales_analysis": dimensions.sales_analysis(star)}
+    return quality.table_shapes(tables)
+
+
+def duplicate_line_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_line_report(raw_lines(spark, root))
+
+
+def late_line_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_line_report(raw_lines(spark, root))
+
+
+# Concentration, customers and products.
+
+def product_revenue_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return concentration.product_revenue_concentration(product_sales_summary(spark, root))
+
+
+def customer_revenue_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return concentration.customer_revenue_concentration(customer_sales_summary(spark, root))
+
+
+def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_rfm(wide_view(spark, root, ("customer", "date")))
+
+
+def customer_monthly_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_monthly_cohorts(wide_view(spark, root, ("date",)))
+
+
+def new_vs_returning_customers(spark: SparkSession, root: str) -> DataFrame:
+    return customers.new_vs_returning_customers(wide_view(spark, root, ("customer", "date")))
+
+
+def customer_purchase_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_purchase_gaps(wide_view(spark, root, ("date",)))
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_segments(wide_view(spark, root, ("customer", "date")))
+
+
+def product_price_history(spark: SparkSession, root: str) -> DataFrame:
+    return products.product_price_history(silver_lines(spark, root))
+
+
+def return_lines_summary(spark: SparkSession, root: str) -> DataFrame:
+    return products.return_lines_summary(raw_lines(spark, root))
+
+
+def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return products.basket_size_distribution(order_summary(spark, root))
+
+
+# Market baskets.
+
+def _baskets(spark: SparkSession, root: str) -> DataFrame:
+    star = star_schema(spark, root)
+    return baskets.baskets(star.fact_sales, star.dim_product)
+
+
+def product_pair_counts(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.product_pair_counts(_baskets(spark, root))
+
+
+def frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.frequent_itemsets(_baskets(spark, root))
+
+
+def association_rules(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.association_rules(baskets.frequent_itemsets(_baskets(spark, root)))
+
+
+# Approximate dashboards.
+
+def approx_monthly_customers(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_monthly_customers(wide_view(spark, root, ("customer", "date")))
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(order_summary(spark, root))
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_top_products(silver_lines(spark, root))
