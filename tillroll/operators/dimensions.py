@@ -69,13 +69,22 @@ def sales_date_bounds(silver: DataFrame, column: str = "InvoiceDate") -> tuple[d
 
 def date_spine(spark, first: dt.date, last: dt.date) -> DataFrame:
     """Every day from ``first`` to ``last``, both included, generated in parallel."""
-    days = (last - first).days + 1
+    days = max(0, (last - first).days + 1)
     return spark.range(days).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("Date"))
 
 
-def dim_date(silver: DataFrame) -> DataFrame:
-    """The calendar from the first to the last silver sale, days without sales included."""
-    first, last = sales_date_bounds(silver)
+def dim_date(silver: DataFrame, allow_empty: bool = False) -> DataFrame:
+    """The calendar from the first to the last silver sale, days without sales included.
+
+    Empty silver raises, unless ``allow_empty`` asks for an empty calendar (the star
+    builder does, so that its gate reports the empty fact instead).
+    """
+    try:
+        first, last = sales_date_bounds(silver)
+    except ValueError:
+        if not allow_empty:
+            raise
+        first, last = dt.date(1970, 1, 2), dt.date(1970, 1, 1)
     spine = date_spine(silver.sparkSession, first, last)
     return (spine.withColumn("DateKey", date_key(F.col("Date")))
             .withColumns(calendar_columns("Date"))
@@ -116,7 +125,7 @@ def build_star(silver: DataFrame) -> Star:
     """Dimensions from silver, then the fact keyed against them."""
     products = dim_product(silver)
     customers = dim_customer(silver)
-    calendar = dim_date(silver)
+    calendar = dim_date(silver, allow_empty=True)
     return Star(fact_sales(silver, products, customers), products, customers, calendar)
 
 
