@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import (
-    approx, baskets, cleaning, concentration, customers, dimensions, marts, products, quality,
+    approx, baskets, cleaning, concentration, customers, dimensions, forecast, marts, products, quality,
 )
 from tillroll.operators.dimensions import Star
 from tillroll.sources.tables import read_invoice_lines
@@ -266,3 +266,7 @@ def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_top_products(silver_lines(spark, root))
+
+
+def monthly_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.monthly_revenue_forecast(monthly_sales_summary(spark, root))
