@@ -25,6 +25,12 @@ def baskets(fact: DataFrame, products: DataFrame) -> DataFrame:
     return lines.groupBy("InvoiceNo").agg(F.array_sort(F.collect_set("StockCode")).alias("items"))
 
 
+def baskets_from_wide(wide: DataFrame) -> DataFrame:
+    """Baskets from the wide view: the dimension's stock codes of each numbered invoice."""
+    lines = wide.where(F.col("InvoiceNo").isNotNull() & F.col("StockCode").isNotNull())
+    return lines.groupBy("InvoiceNo").agg(F.array_sort(F.collect_set("StockCode")).alias("items"))
+
+
 def _mine(basket_sets: DataFrame, min_count: float, total: int) -> DataFrame:
     """Every itemset held by at least ``min_count`` baskets, with its basket count."""
     if total == 0:

@@ -154,6 +154,36 @@ def sales_analysis(star: Star, dimensions: tuple[str, ...] = ALL_DIMENSIONS) ->
     return wide.select(*cols)
 
 
+def wide_from_silver(silver: DataFrame, dimensions: tuple[str, ...] = ALL_DIMENSIONS) -> DataFrame:
+    """The wide view built straight from silver, without materialising the fact first.
+
+    Looking each line up by natural key gives its surrogate key and the dimension's
+    attributes in one join, where fact-then-widen needs two. Only the dimensions named
+    in ``dimensions`` are built and joined; their columns keep the wide view's order
+    and meaning (an unmatched line gets nulls, including for StockCode or CustomerID).
+    """
+    lines = silver.select("InvoiceNo", "StockCode", "CustomerID", "InvoiceDate", "Quantity", "UnitPrice",
+                          "Revenue").withColumn("DateKey", date_key(F.col("InvoiceDate")))
+    head, tail = ["InvoiceNo", "DateKey"], []
+    if "product" in dimensions:
+        products = dim_product(silver).select(F.col("StockCode").alias("_code"), "ProductKey",
+                                              F.col("StockCode").alias("_dim_code"), "Description")
+        lines = lines.join(broadcast_if_small(products), F.col("StockCode") == F.col("_code"), "left")
+        head.append("ProductKey")
+        tail += [F.col("_dim_code").alias("StockCode"), "Description"]
+    if "customer" in dimensions:
+        customers = dim_customer(silver).select(F.col("CustomerID").alias("_id"), "CustomerKey",
+                                                F.col("CustomerID").alias("_dim_id"), "Country")
+        lines = lines.join(broadcast_if_small(customers), F.col("CustomerID") == F.col("_id"), "left")
+        head.append("CustomerKey")
+        tail += [F.col("_dim_id").alias("CustomerID"), "Country"]
+    if "date" in dimensions:
+        # The calendar has one row per day between the first and last sale: always small.
+        lines = lines.join(F.broadcast(dim_date(silver, allow_empty=True)), "DateKey", "left")
+        tail += DIM_DATE_COLUMNS[1:]
+    return lines.select(*head, "Quantity", "UnitPrice", "Revenue", *tail)
+
+
 # Test queries over the same tables in DuckDB SQL.
 DIM_PRODUCT_SQL = f"""
 WITH silver AS ({CLEAN_SALES_SQL}),

@@ -30,7 +30,8 @@ def star_schema(spark: SparkSession, root: str) -> Star:
 
 def wide_view(spark: SparkSession, root: str,
               dims: tuple[str, ...] = dimensions.ALL_DIMENSIONS) -> DataFrame:
-    return dimensions.sales_analysis(star_schema(spark, root), dims)
+    """The wide view with only the dimensions a report reads."""
+    return dimensions.wide_from_silver(silver_lines(spark, root), dims)
 
 
 # Bronze to silver and raw-data profiles.
@@ -84,7 +85,7 @@ def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def average_order_value(spark: SparkSession, root: str) -> DataFrame:
-    return marts.average_order_value(star_schema(spark, root).fact_sales)
+    return marts.average_order_value(silver_lines(spark, root))
 
 
 def monthly_sales_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -116,8 +117,8 @@ def top_countries_by_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_sales_calendar(spark: SparkSession, root: str) -> DataFrame:
-    star = star_schema(spark, root)
-    return marts.daily_sales_calendar(star.dim_date, star.fact_sales)
+    silver = silver_lines(spark, root)
+    return marts.daily_sales_calendar(dimensions.dim_date(silver), wide_view(spark, root, ()))
 
 
 def weekday_sales_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -161,7 +162,7 @@ def check_fact_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_positive_measures(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_positive_measures(star_schema(spark, root).fact_sales)
+    return quality.check_positive_measures(silver_lines(spark, root))
 
 
 def check_unique_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -208,7 +209,7 @@ def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_monthly_cohorts(spark: SparkSession, root: str) -> DataFrame:
-    return customers.customer_monthly_cohorts(wide_view(spark, root, ("date",)))
+    return customers.customer_monthly_cohorts(wide_view(spark, root, ("customer", "date")))
 
 
 def new_vs_returning_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -216,7 +217,7 @@ def new_vs_returning_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_purchase_gaps(spark: SparkSession, root: str) -> DataFrame:
-    return customers.customer_purchase_gaps(wide_view(spark, root, ("date",)))
+    return customers.customer_purchase_gaps(wide_view(spark, root, ("customer", "date")))
 
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
@@ -238,8 +239,7 @@ def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
 # Market baskets.
 
 def _baskets(spark: SparkSession, root: str) -> DataFrame:
-    star = star_schema(spark, root)
-    return baskets.baskets(star.fact_sales, star.dim_product)
+    return baskets.baskets_from_wide(wide_view(spark, root, ("product",)))
 
 
 def product_pair_counts(spark: SparkSession, root: str) -> DataFrame:
