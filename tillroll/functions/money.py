@@ -1,35 +1,45 @@
 """Order-independent money sums.
 
 Summing doubles gives a result that depends on the order rows meet, so the same
-data can total differently on another partitioning or after a task retry. Line
-amounts are therefore summed as fixed-point decimals (exact and associative) and
-turned back into doubles at the end.
+data could total differently on another partitioning or after a task retry. Line
+amounts are therefore summed as whole numbers of 1/10,000 currency units: integer
+addition is exact and associative, and as fast as adding doubles. The total turns
+back into a double at the end. With ANSI arithmetic on, a total beyond the range of
+a long (about 9.2e14 currency units in one group) raises an error instead of
+wrapping around.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 MONEY_SCALE = 4
-LINE_MONEY = DecimalType(28, MONEY_SCALE)
+UNITS_PER_CURRENCY = 10 ** MONEY_SCALE
 
 
-def as_money(col: Column | str) -> Column:
-    """A line amount as a fixed-point decimal with ``MONEY_SCALE`` places."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.cast(LINE_MONEY)
+def _col(col: Column | str) -> Column:
+    return F.col(col) if isinstance(col, str) else col
 
 
-def money_sum(col: Column | str) -> Column:
-    """Exact sum of line amounts, returned as a double (null over no rows)."""
-    return F.sum(as_money(col)).cast("double")
+def money_units(col: Column | str) -> Column:
+    """A line amount as a whole number of 1/10,000 units (half-up rounding)."""
+    return F.round(_col(col) * F.lit(UNITS_PER_CURRENCY)).cast("long")
+
+
+def units_to_money(units: Column | str) -> Column:
+    """Whole units back to a currency amount as a double."""
+    return _col(units) / F.lit(float(UNITS_PER_CURRENCY))
 
 
-def money_sum_decimal(col: Column | str) -> Column:
-    """Exact sum of line amounts kept as a decimal, for further exact arithmetic."""
-    return F.sum(as_money(col))
+def money_sum_units(col: Column | str) -> Column:
+    """Exact sum of line amounts, in whole units (a long), for further exact arithmetic."""
+    return F.sum(money_units(col))
+
+
+def money_sum(col: Column | str) -> Column:
+    """Exact sum of line amounts, returned as a double (null over no rows)."""
+    return units_to_money(money_sum_units(col))
 
 
 def sql_money_sum(expr: str) -> str:

@@ -2,8 +2,8 @@
 
 Ranking and the running revenue share need a global order. They run through the
 range-partitioned numbering in ``tillroll.operators.numbering``, never through a
-window over the whole table in one task. Running sums are exact decimals, so the
-cumulative share ends at exactly 1.
+window over the whole table in one task. Running sums are exact whole money units,
+so the cumulative share ends at exactly 1.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import as_money
+from tillroll.functions.money import money_units, units_to_money
 from tillroll.operators.marts import CUSTOMER_SALES_SUMMARY_SQL, PRODUCT_SALES_SUMMARY_SQL
 from tillroll.operators.numbering import rank_with_running_sum
 
@@ -22,15 +22,15 @@ def revenue_concentration(summary: DataFrame, key: str, label: str, share: float
     InTopShare marks the shortest prefix of ranks whose cumulative share reaches ``share``:
     a row is in it when the share before it is still below ``share``.
     """
-    rows = summary.select(key, label, "Revenue").withColumn("_revenue", as_money("Revenue"))
+    rows = summary.select(key, label, "Revenue").withColumn("_revenue", money_units("Revenue"))
     ranked = rank_with_running_sum(rows, [F.desc("Revenue"), F.asc(key)], "Rank", "_revenue",
                                    "_running", total_name="_total")
-    total = F.col("_total").cast("double")
-    before = (F.col("_running") - F.col("_revenue")).cast("double")
+    total = units_to_money("_total")
+    before = units_to_money(F.col("_running") - F.col("_revenue"))
     return ranked.select(
         key, label, "Revenue", "Rank",
         F.try_divide(F.col("Revenue"), total).alias("RevenueShare"),
-        F.try_divide(F.col("_running").cast("double"), total).alias("CumulativeShare"),
+        F.try_divide(units_to_money("_running"), total).alias("CumulativeShare"),
         (F.try_divide(before, total) < F.lit(share)).alias("InTopShare"),
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import calendar_columns, date_key
 from tillroll.operators.cleaning import CLEAN_SALES_SQL
-from tillroll.operators.numbering import number_rows
+from tillroll.operators.numbering import number_rows_counted
 from tillroll.schemas import DIM_CUSTOMER_COLUMNS, DIM_DATE_COLUMNS, DIM_PRODUCT_COLUMNS, FACT_COLUMNS
 
 # Dimensions up to this many rows are broadcast to the fact's tasks (a few narrow
@@ -24,9 +24,14 @@ from tillroll.schemas import DIM_CUSTOMER_COLUMNS, DIM_DATE_COLUMNS, DIM_PRODUCT
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the dimension; otherwise leave it to a shuffle join."""
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
+def broadcast_if_small(dim: DataFrame, rows: int | None = None, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast only for a dimension of at most ``max_rows`` rows; larger ones join by shuffle.
+
+    ``rows`` is the dimension's known row count; without it the dimension is counted.
+    """
+    if rows is None:
+        rows = dim.count()
+    return F.broadcast(dim) if rows <= max_rows else dim
 
 
 def most_frequent_value(df: DataFrame, key: str, attr: str) -> DataFrame:
@@ -42,21 +47,31 @@ def most_frequent_value(df: DataFrame, key: str, attr: str) -> DataFrame:
     return counts.groupBy(key).agg(best.alias("_best")).select(key, F.col("_best._value").alias(attr))
 
 
-def assign_surrogate_keys(df: DataFrame, natural_key: str, key_name: str) -> DataFrame:
-    """Number the rows 1..N in code-point order of the (unique) natural key."""
-    return number_rows(df, [F.col(natural_key).asc()], key_name)
+def assign_surrogate_keys(df: DataFrame, natural_key: str, key_name: str) -> tuple[DataFrame, int]:
+    """Number the rows 1..N in code-point order of the (unique) natural key; also returns N."""
+    return number_rows_counted(df, [F.col(natural_key).asc()], key_name)
+
+
+def dim_product_counted(silver: DataFrame) -> tuple[DataFrame, int]:
+    products = most_frequent_value(silver, "StockCode", "Description")
+    keyed, rows = assign_surrogate_keys(products, "StockCode", "ProductKey")
+    return keyed.select(*DIM_PRODUCT_COLUMNS), rows
+
+
+def dim_customer_counted(silver: DataFrame) -> tuple[DataFrame, int]:
+    customers = most_frequent_value(silver, "CustomerID", "Country")
+    keyed, rows = assign_surrogate_keys(customers, "CustomerID", "CustomerKey")
+    return keyed.select(*DIM_CUSTOMER_COLUMNS), rows
 
 
 def dim_product(silver: DataFrame) -> DataFrame:
     """One keyed row per StockCode, with the cleaned description on most of its lines."""
-    products = most_frequent_value(silver, "StockCode", "Description")
-    return assign_surrogate_keys(products, "StockCode", "ProductKey").select(*DIM_PRODUCT_COLUMNS)
+    return dim_product_counted(silver)[0]
 
 
 def dim_customer(silver: DataFrame) -> DataFrame:
     """One keyed row per CustomerID with a non-null country, holding its most frequent country."""
-    customers = most_frequent_value(silver, "CustomerID", "Country")
-    return assign_surrogate_keys(customers, "CustomerID", "CustomerKey").select(*DIM_CUSTOMER_COLUMNS)
+    return dim_customer_counted(silver)[0]
 
 
 def sales_date_bounds(silver: DataFrame, column: str = "InvoiceDate") -> tuple[dt.date, dt.date]:
@@ -91,7 +106,8 @@ def dim_date(silver: DataFrame, allow_empty: bool = False) -> DataFrame:
             .select(*DIM_DATE_COLUMNS))
 
 
-def fact_sales(silver: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def fact_sales(silver: DataFrame, products: DataFrame, customers: DataFrame,
+               product_rows: int | None = None, customer_rows: int | None = None) -> DataFrame:
     """One fact row per silver line, keys in place of product and customer attributes.
 
     DateKey is computed from the invoice time, not looked up. An unmatched code or
@@ -99,8 +115,8 @@ def fact_sales(silver: DataFrame, products: DataFrame, customers: DataFrame) ->
     """
     lines = silver.select("InvoiceNo", "StockCode", "CustomerID", "InvoiceDate",
                           "Quantity", "UnitPrice", "Revenue")
-    product_keys = broadcast_if_small(products.select("StockCode", "ProductKey"))
-    customer_keys = broadcast_if_small(customers.select("CustomerID", "CustomerKey"))
+    product_keys = broadcast_if_small(products.select("StockCode", "ProductKey"), product_rows)
+    customer_keys = broadcast_if_small(customers.select("CustomerID", "CustomerKey"), customer_rows)
     return (lines.join(product_keys, "StockCode", "left")
             .join(customer_keys, "CustomerID", "left")
             .withColumn("DateKey", date_key(F.col("InvoiceDate")))
@@ -123,10 +139,11 @@ class Star:
 
 def build_star(silver: DataFrame) -> Star:
     """Dimensions from silver, then the fact keyed against them."""
-    products = dim_product(silver)
-    customers = dim_customer(silver)
+    products, product_rows = dim_product_counted(silver)
+    customers, customer_rows = dim_customer_counted(silver)
     calendar = dim_date(silver, allow_empty=True)
-    return Star(fact_sales(silver, products, customers), products, customers, calendar)
+    fact = fact_sales(silver, products, customers, product_rows, customer_rows)
+    return Star(fact, products, customers, calendar)
 
 
 ALL_DIMENSIONS = ("product", "customer", "date")
@@ -166,15 +183,17 @@ def wide_from_silver(silver: DataFrame, dimensions: tuple[str, ...] = ALL_DIMENS
                           "Revenue").withColumn("DateKey", date_key(F.col("InvoiceDate")))
     head, tail = ["InvoiceNo", "DateKey"], []
     if "product" in dimensions:
-        products = dim_product(silver).select(F.col("StockCode").alias("_code"), "ProductKey",
-                                              F.col("StockCode").alias("_dim_code"), "Description")
-        lines = lines.join(broadcast_if_small(products), F.col("StockCode") == F.col("_code"), "left")
+        products, rows = dim_product_counted(silver)
+        products = products.select(F.col("StockCode").alias("_code"), "ProductKey",
+                                   F.col("StockCode").alias("_dim_code"), "Description")
+        lines = lines.join(broadcast_if_small(products, rows), F.col("StockCode") == F.col("_code"), "left")
         head.append("ProductKey")
         tail += [F.col("_dim_code").alias("StockCode"), "Description"]
     if "customer" in dimensions:
-        customers = dim_customer(silver).select(F.col("CustomerID").alias("_id"), "CustomerKey",
-                                                F.col("CustomerID").alias("_dim_id"), "Country")
-        lines = lines.join(broadcast_if_small(customers), F.col("CustomerID") == F.col("_id"), "left")
+        customers, rows = dim_customer_counted(silver)
+        customers = customers.select(F.col("CustomerID").alias("_id"), "CustomerKey",
+                                     F.col("CustomerID").alias("_dim_id"), "Country")
+        lines = lines.join(broadcast_if_small(customers, rows), F.col("CustomerID") == F.col("_id"), "left")
         head.append("CustomerKey")
         tail += [F.col("_dim_id").alias("CustomerID"), "Country"]
     if "date" in dimensions:

@@ -4,8 +4,8 @@ A bare ``Window.orderBy`` (no ``partitionBy``) moves the whole table into a sing
 task. Instead the rows are range-partitioned on the sort order, sorted within each
 partition and materialised with a reliable checkpoint, so the sampled range bounds
 are fixed once. Each partition then only needs the number of rows (and the totals)
-of the partitions before it: a table with one row per partition, whose size is set
-by the partition count rather than by the data, and which is safe to broadcast.
+of the partitions before it: one number per partition, set by the partition count
+rather than by the data, which is brought to the driver and written into the plan.
 """
 
 from __future__ import annotations
@@ -25,16 +25,15 @@ def _partition_count(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _ranged(df: DataFrame, order_by: list[Column], partitions: int | None) -> DataFrame:
+def _ranged(df: DataFrame, order_by: list[Column], partitions: int) -> DataFrame:
     """Range-partition and sort, then fix the layout with a checkpoint.
 
     ``monotonically_increasing_id`` is the partition index shifted left by 33 bits plus
     the row's position in the partition, so after the local sort it gives each row its
     position within its partition without a second shuffle.
     """
-    n = _partition_count(df, partitions)
     laid_out = (
-        df.repartitionByRange(n, *order_by)
+        df.repartitionByRange(partitions, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_LOCAL, F.monotonically_increasing_id()
@@ -43,52 +42,62 @@ def _ranged(df: DataFrame, order_by: list[Column], partitions: int | None) -> Da
     return checkpoint(laid_out)
 
 
-def number_rows(df: DataFrame, order_by: list[Column], name: str,
-                partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1..N following ``order_by``, which must order the rows totally.
+def _prefix_offsets(sizes: dict[int, int], partitions: int) -> tuple[list[int], int]:
+    """Rows before each partition, and the total."""
+    offsets, running = [], 0
+    for p in range(partitions):
+        offsets.append(running)
+        running += sizes.get(p, 0)
+    return offsets, running
+
 
-    Ties in ``order_by`` would make the numbering depend on partitioning, so callers
-    always end the order with a unique key.
+def _lookup(values: list, index: Column) -> Column:
+    """values[index] for a partition index, as a literal array held in the plan."""
+    return F.element_at(F.array(*[F.lit(v) for v in values]), index + F.lit(1))
+
+
+def number_rows_counted(df: DataFrame, order_by: list[Column], name: str,
+                        partitions: int | None = None) -> tuple[DataFrame, int]:
+    """Add ``name`` = 1..N following ``order_by`` and return the row count N as well.
+
+    ``order_by`` must order the rows totally (end it with a unique key); ties would
+    make the numbering depend on the partitioning. Only the per-partition row counts
+    (one number per partition) reach the driver.
     """
-    ranged = _ranged(df, order_by, partitions)
-    sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition: bounded by the partition count, so broadcasting is safe.
-    offsets = sizes.select(_PART, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    return (
-        ranged.join(F.broadcast(offsets), _PART)
-        .withColumn(name, (F.col("_offset") + F.col(_LOCAL)).cast("long"))
-        .drop(_PART, _LOCAL, "_offset")
-    )
+    n = _partition_count(df, partitions)
+    ranged = _ranged(df, order_by, n)
+    sizes = {r[_PART]: r["_rows"] for r in ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_rows")).collect()}
+    offsets, total = _prefix_offsets(sizes, n)
+    numbered = ranged.withColumn(name, (_lookup(offsets, F.col(_PART)) + F.col(_LOCAL)).cast("long"))
+    return numbered.drop(_PART, _LOCAL), total
+
+
+def number_rows(df: DataFrame, order_by: list[Column], name: str,
+                partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = 1..N following ``order_by``, which must order the rows totally."""
+    return number_rows_counted(df, order_by, name, partitions)[0]
 
 
 def rank_with_running_sum(df: DataFrame, order_by: list[Column], rank_name: str,
                           value: str, running_name: str, total_name: str | None = None,
                           partitions: int | None = None) -> DataFrame:
-    """Add a 1..N rank and the running sum of ``value`` (a decimal) along ``order_by``.
+    """Add a 1..N rank and the running sum of ``value`` (an exact number) along ``order_by``.
 
-    Within a partition a window over the partition index gives the local rank and
-    running sum; partition totals (one row per partition) supply what comes before,
-    and, when ``total_name`` is given, the grand total of ``value`` as well.
+    Within a partition a window over the partition index gives the local running sum;
+    the counts and totals of the partitions before it (one row per partition, brought
+    to the driver) supply the offsets, and their sum the grand total.
     """
-    ranged = _ranged(df, order_by, partitions)
+    n = _partition_count(df, partitions)
+    ranged = _ranged(df, order_by, n)
     local_order = Window.partitionBy(_PART).orderBy(*order_by) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn("_local_sum", F.sum(value).over(local_order))
-    totals = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_rows"), F.sum(value).alias("_total"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = totals.select(
-        _PART,
-        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_row_offset"),
-        F.sum("_total").over(before).alias("_sum_offset"),
-        F.sum("_total").over(everything).alias("_grand_total"),
-    )
-    out = (
-        local.join(F.broadcast(offsets), _PART)
-        .withColumn(rank_name, (F.col("_row_offset") + F.col(_LOCAL)).cast("long"))
-        .withColumn(running_name, F.col("_local_sum") + F.coalesce(F.col("_sum_offset"), F.lit(0)))
-    )
+    totals = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_rows"), F.sum(value).alias("_total")).collect()
+    row_offsets, _ = _prefix_offsets({r[_PART]: r["_rows"] for r in totals}, n)
+    sum_offsets, grand_total = _prefix_offsets({r[_PART]: r["_total"] or 0 for r in totals}, n)
+    value_type = dict(ranged.dtypes)[value]
+    out = (ranged.withColumn("_local_sum", F.sum(value).over(local_order))
+           .withColumn(rank_name, (_lookup(row_offsets, F.col(_PART)) + F.col(_LOCAL)).cast("long"))
+           .withColumn(running_name, (F.col("_local_sum") + _lookup(sum_offsets, F.col(_PART))).cast(value_type)))
     if total_name:
-        out = out.withColumn(total_name, F.col("_grand_total"))
-    return out.drop(_PART, _LOCAL, "_local_sum", "_row_offset", "_sum_offset", "_grand_total")
+        out = out.withColumn(total_name, F.lit(grand_total).cast(value_type))
+    return out.drop(_PART, _LOCAL, "_local_sum")

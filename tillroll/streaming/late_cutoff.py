@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.money import as_money
+from tillroll.functions.money import money_sum_units, units_to_money
 from tillroll.operators.cleaning import clean_sales
 from tillroll.streaming.sources import landed_lines_stream, write_batch
 
@@ -78,7 +78,7 @@ class HourlyLateCutoff:
 
         counted = flagged.where(~F.col("_late"))
         partials = counted.groupBy(F.date_trunc("hour", "InvoiceDate").alias("WindowStart")).agg(
-            F.sum(as_money("Revenue")).alias("Revenue"), F.count(F.lit(1)).alias("Lines"))
+            money_sum_units("Revenue").alias("Revenue"), F.count(F.lit(1)).alias("Lines"))
         write_batch(partials, self.partials_dir, batch_id)
 
         stats = batch.agg(
@@ -108,7 +108,7 @@ class HourlyLateCutoff:
         if closed_from is not None:
             newly_closed = newly_closed & (hour_end > F.lit(closed_from))
         emitted = (totals.where(newly_closed).groupBy("WindowStart")
-                   .agg(F.sum("Revenue").cast("double").alias("Revenue"), F.sum("Lines").alias("Lines")))
+                   .agg(units_to_money(F.sum("Revenue")).alias("Revenue"), F.sum("Lines").alias("Lines")))
         write_batch(emitted, self.emitted_dir, batch_id)
 
     def start(self, spark: SparkSession, landing_dir: str, checkpoint_dir: str, files_per_trigger: int = 1000,
@@ -121,7 +121,7 @@ class HourlyLateCutoff:
     def hourly_revenue(self, spark: SparkSession) -> DataFrame:
         """Every hour with a counted line: emitted (closed) hours and those still open."""
         partials = spark.read.parquet(self.partials_dir)
-        return partials.groupBy("WindowStart").agg(F.sum("Revenue").cast("double").alias("Revenue"),
+        return partials.groupBy("WindowStart").agg(units_to_money(F.sum("Revenue")).alias("Revenue"),
                                                    F.sum("Lines").alias("Lines"))
 
     def emitted_hours(self, spark: SparkSession) -> DataFrame:
