@@ -48,15 +48,20 @@ def sorted_for_publish(star: Star, partitions: int | None = None) -> dict[str, D
     """Dimensions ordered by key; the fact range-partitioned and sorted by (DateKey, InvoiceNo).
 
     Range partitioning spreads one busy day over several files by invoice, and the
-    sorted files let readers skip row groups by date.
+    sorted files let readers skip row groups by date. Rows equal in (DateKey, InvoiceNo)
+    may come in any order, so the row's position in its input split is added as a last
+    range key: one huge invoice, or a mass of identical repeated lines, is then cut
+    across several files instead of landing in one task.
     """
     n = partitions or int(star.fact_sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = ["DateKey", "InvoiceNo"]
+    fact = (star.fact_sales.withColumn("_spread", F.monotonically_increasing_id())
+            .repartitionByRange(n, *order, "_spread").sortWithinPartitions(*order).drop("_spread"))
     return {
         "dim_product": star.dim_product.orderBy("ProductKey"),
         "dim_customer": star.dim_customer.orderBy("CustomerKey"),
         "dim_date": star.dim_date.orderBy("DateKey"),
-        "fact_sales": star.fact_sales.repartitionByRange(n, *order).sortWithinPartitions(*order),
+        "fact_sales": fact,
     }
 
 
