@@ -216,6 +216,38 @@ def top_products_per_country(wide: DataFrame, n: int = 3) -> DataFrame:
             .select("Country", "Position", "ProductKey", "StockCode", "Revenue"))
 
 
+def monthly_revenue_growth(monthly: DataFrame) -> DataFrame:
+    """Each month's revenue against the calendar month before it (null when that month had no sales).
+
+    The previous month is found with an equi-join on the month index, so no window has
+    to see all months at once.
+    """
+    index = F.col("Year") * 12 + F.col("MonthNumber") - 1
+    months = monthly.select("Year", "MonthNumber", "YearMonth", "Revenue", index.alias("_t"))
+    previous = months.select((F.col("_t") + 1).alias("_t"), F.col("Revenue").alias("PrevMonthRevenue"))
+    return (months.join(previous, "_t", "left")
+            .select("Year", "MonthNumber", "YearMonth", "Revenue", "PrevMonthRevenue",
+                    (F.try_divide(F.col("Revenue"), F.col("PrevMonthRevenue")) - F.lit(1.0)).alias("RevenueGrowth"))
+            .orderBy("Year", "MonthNumber"))
+
+
+def country_attribution_shift(silver: DataFrame, wide: DataFrame) -> DataFrame:
+    """Revenue per country by the country on each line against the customer's usual country.
+
+    Reports credit all of a customer's revenue to their most frequent country; this shows
+    how much revenue that moves into or out of each country.
+    """
+    by_line = (silver.where(F.col("Country").isNotNull()).groupBy("Country")
+               .agg(money_sum("Revenue").alias("LineRevenue")))
+    by_customer = (wide.where(F.col("Country").isNotNull()).groupBy("Country")
+                   .agg(money_sum("Revenue").alias("CustomerRevenue")))
+    both = by_line.join(by_customer, "Country", "full")
+    line = F.coalesce("LineRevenue", F.lit(0.0))
+    customer = F.coalesce("CustomerRevenue", F.lit(0.0))
+    return both.select("Country", line.alias("LineRevenue"), customer.alias("CustomerRevenue"),
+                       (customer - line).alias("Shift"))
+
+
 # Test queries over the same tables in DuckDB SQL.
 _W = f"({SALES_ANALYSIS_SQL}) AS w"
 
@@ -345,3 +377,21 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY Country ORDER BY Revenue DE
                 AS Position FROM s)
 SELECT Country, Position, ProductKey, StockCode, Revenue FROM r WHERE Position <= 3
 """
+
+MONTHLY_REVENUE_GROWTH_SQL = f"""
+WITH m AS (SELECT *, Year * 12 + MonthNumber - 1 AS t FROM ({MONTHLY_SALES_SUMMARY_SQL}))
+SELECT a.Year, a.MonthNumber, a.YearMonth, a.Revenue, b.Revenue AS PrevMonthRevenue,
+       CASE WHEN b.Revenue <> 0 THEN a.Revenue / b.Revenue END - 1.0 AS RevenueGrowth
+FROM m a LEFT JOIN m b ON a.t = b.t + 1
+"""
+
+COUNTRY_ATTRIBUTION_SHIFT_SQL = f"""
+WITH l AS (SELECT Country, {sql_money_sum('Revenue')} AS LineRevenue FROM ({CLEAN_SALES_SQL})
+           WHERE Country IS NOT NULL GROUP BY Country),
+c AS (SELECT Country, {sql_money_sum('Revenue')} AS CustomerRevenue FROM {_W} WHERE Country IS NOT NULL
+      GROUP BY Country)
+SELECT coalesce(l.Country, c.Country) AS Country, coalesce(LineRevenue, 0.0) AS LineRevenue,
+       coalesce(CustomerRevenue, 0.0) AS CustomerRevenue,
+       coalesce(CustomerRevenue, 0.0) - coalesce(LineRevenue, 0.0) AS Shift
+FROM l FULL JOIN c ON l.Country = c.Country
+"""

@@ -35,6 +35,23 @@ def return_lines_summary(raw: DataFrame) -> DataFrame:
                  money_sum(value).alias("ReturnedValue"), F.countDistinct("InvoiceNo").alias("Invoices")))
 
 
+def product_return_rate(raw: DataFrame, silver: DataFrame) -> DataFrame:
+    """Units returned on cancellation invoices against units sold, per product.
+
+    Both sides are aggregated to one row per stock code before they meet, so the join
+    only ever sees the product list.
+    """
+    returned = (raw.where((F.col("Quantity") < 0) & F.col("InvoiceNo").startswith("C"))
+                .groupBy("StockCode").agg((-F.sum("Quantity")).alias("ReturnedUnits")))
+    sold = silver.where(F.col("StockCode").isNotNull()).groupBy("StockCode").agg(F.sum("Quantity").alias("SoldUnits"))
+    both = sold.join(returned, "StockCode", "full")
+    return both.select(
+        "StockCode",
+        F.coalesce("SoldUnits", F.lit(0)).cast("long").alias("SoldUnits"),
+        F.coalesce("ReturnedUnits", F.lit(0)).cast("long").alias("ReturnedUnits"),
+        F.try_divide(F.col("ReturnedUnits").cast("double"), F.col("SoldUnits")).alias("ReturnRate"))
+
+
 def basket_size_distribution(orders: DataFrame) -> DataFrame:
     """How many invoices have each number of distinct products, and their revenue."""
     return (orders.groupBy("DistinctProducts")
@@ -57,6 +74,17 @@ SELECT StockCode, count(*) AS ReturnLines, CAST(-sum(Quantity) AS BIGINT) AS Ret
 FROM invoice_lines WHERE Quantity < 0 AND starts_with(InvoiceNo, 'C') GROUP BY StockCode
 """
 
+PRODUCT_RETURN_RATE_SQL = f"""
+WITH r AS (SELECT StockCode, -sum(Quantity) AS ReturnedUnits FROM invoice_lines
+           WHERE Quantity < 0 AND starts_with(InvoiceNo, 'C') GROUP BY StockCode),
+s AS (SELECT StockCode, sum(Quantity) AS SoldUnits FROM ({CLEAN_SALES_SQL}) WHERE StockCode IS NOT NULL
+      GROUP BY StockCode)
+SELECT coalesce(s.StockCode, r.StockCode) AS StockCode, CAST(coalesce(SoldUnits, 0) AS BIGINT) AS SoldUnits,
+       CAST(coalesce(ReturnedUnits, 0) AS BIGINT) AS ReturnedUnits,
+       CASE WHEN SoldUnits <> 0 THEN CAST(ReturnedUnits AS DOUBLE) / SoldUnits END AS ReturnRate
+FROM s FULL JOIN r ON s.StockCode = r.StockCode
+"""
+
 BASKET_SIZE_DISTRIBUTION_SQL = f"""
 SELECT DistinctProducts, count(*) AS Invoices, {sql_money_sum('OrderRevenue')} AS Revenue
 FROM ({ORDER_SUMMARY_SQL}) GROUP BY DistinctProducts ORDER BY DistinctProducts

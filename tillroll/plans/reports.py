@@ -270,3 +270,18 @@ def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast.monthly_revenue_forecast(monthly_sales_summary(spark, root))
+
+
+# Further reports in the same domain.
+
+def product_return_rate(spark: SparkSession, root: str) -> DataFrame:
+    raw = raw_lines(spark, root)
+    return products.product_return_rate(raw, cleaning.clean_sales(raw))
+
+
+def monthly_revenue_growth(spark: SparkSession, root: str) -> DataFrame:
+    return marts.monthly_revenue_growth(monthly_sales_summary(spark, root))
+
+
+def country_attribution_shift(spark: SparkSession, root: str) -> DataFrame:
+    return marts.country_attribution_shift(silver_lines(spark, root), wide_view(spark, root, ("customer",)))
