@@ -2,10 +2,29 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def ntz_literal(value: dt.datetime | None) -> Column:
+    """A zone-less timestamp literal.
+
+    ``F.lit`` turns a Python datetime into a session-time-zone timestamp, which shifts
+    when compared with zone-less columns under a non-UTC session; going through text
+    keeps the wall-clock value exactly.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def hour_start(col: Column) -> Column:
+    """The zone-less timestamp truncated to its hour (``date_trunc`` would return a zoned timestamp)."""
+    return F.make_timestamp_ntz(F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.lit(0), F.lit(0))
+
+
 def date_key(col: Column) -> Column:
     """The day of a date or timestamp as the integer yyyyMMdd; time of day is dropped."""
     return (F.year(col) * 10000 + F.month(col) * 100 + F.dayofmonth(col)).cast("int")

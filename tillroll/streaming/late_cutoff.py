@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.functions.calendar import hour_start, ntz_literal
 from tillroll.functions.money import money_sum_units, units_to_money
 from tillroll.operators.cleaning import clean_sales
 from tillroll.streaming.sources import landed_lines_stream, write_batch
@@ -55,7 +56,7 @@ class HourlyLateCutoff:
             return None, None, None
         row = prior.agg(
             F.greatest(F.max("MaxBefore"), F.max("MaxAtLast")).alias("overall"),
-            F.greatest(F.max("MaxBefore"), F.max(F.when(F.col("LastLoadedAt") < F.lit(last), F.col("MaxAtLast"))))
+            F.greatest(F.max("MaxBefore"), F.max(F.when(F.col("LastLoadedAt") < ntz_literal(last), F.col("MaxAtLast"))))
             .alias("before_last"),
         ).first()
         return last, row["overall"], row["before_last"]
@@ -68,16 +69,16 @@ class HourlyLateCutoff:
         # One row per delivery time in this batch (bounded by the files per trigger).
         deliveries = batch.groupBy("LoadedAt").agg(F.max("InvoiceDate").alias("_max"))
         earlier = Window.orderBy("LoadedAt").rowsBetween(Window.unboundedPreceding, -1)
-        prior_max = (F.when(F.lit(last).isNull(), F.lit(None))
-                     .when(F.col("LoadedAt") > F.lit(last), F.lit(overall))
-                     .otherwise(F.lit(before_last)))
+        prior_max = (F.when(ntz_literal(last).isNull(), F.lit(None))
+                     .when(F.col("LoadedAt") > ntz_literal(last), ntz_literal(overall))
+                     .otherwise(ntz_literal(before_last)))
         seen = deliveries.select("LoadedAt", F.greatest(F.max("_max").over(earlier), prior_max).alias("_seen"))
         lines = batch.join(F.broadcast(seen), "LoadedAt")
         lateness = F.coalesce(F.timestamp_diff("SECOND", F.col("InvoiceDate"), F.col("_seen")), F.lit(0))
         flagged = clean_sales(lines).withColumn("_late", lateness > F.lit(delay_seconds)).cache()
 
         counted = flagged.where(~F.col("_late"))
-        partials = counted.groupBy(F.date_trunc("hour", "InvoiceDate").alias("WindowStart")).agg(
+        partials = counted.groupBy(hour_start(F.col("InvoiceDate")).alias("WindowStart")).agg(
             money_sum_units("Revenue").alias("Revenue"), F.count(F.lit(1)).alias("Lines"))
         write_batch(partials, self.partials_dir, batch_id)
 
@@ -86,8 +87,8 @@ class HourlyLateCutoff:
         ).first()
         batch_last = stats["LastLoadedAt"]
         maxima = batch.agg(
-            F.max(F.when(F.col("LoadedAt") < F.lit(batch_last), F.col("InvoiceDate"))).alias("MaxBefore"),
-            F.max(F.when(F.col("LoadedAt") == F.lit(batch_last), F.col("InvoiceDate"))).alias("MaxAtLast"),
+            F.max(F.when(F.col("LoadedAt") < ntz_literal(batch_last), F.col("InvoiceDate"))).alias("MaxBefore"),
+            F.max(F.when(F.col("LoadedAt") == ntz_literal(batch_last), F.col("InvoiceDate"))).alias("MaxAtLast"),
         ).first()
         dropped = flagged.where(F.col("_late")).count()
         flagged.unpersist()
@@ -104,9 +105,9 @@ class HourlyLateCutoff:
         closed_from = overall - self.allowed_lateness if overall is not None else None
         totals = spark.read.parquet(self.partials_dir).where(F.col("batch_id") <= batch_id)
         hour_end = F.timestamp_add("HOUR", F.lit(1), F.col("WindowStart"))
-        newly_closed = hour_end <= F.lit(closes_to)
+        newly_closed = hour_end <= ntz_literal(closes_to)
         if closed_from is not None:
-            newly_closed = newly_closed & (hour_end > F.lit(closed_from))
+            newly_closed = newly_closed & (hour_end > ntz_literal(closed_from))
         emitted = (totals.where(newly_closed).groupBy("WindowStart")
                    .agg(units_to_money(F.sum("Revenue")).alias("Revenue"), F.sum("Lines").alias("Lines")))
         write_batch(emitted, self.emitted_dir, batch_id)
