@@ -1,0 +1,62 @@
+"""Workbook files decode to cells inside Spark tasks and then to typed invoice lines."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+import tempfile
+import zipfile
+
+from tillroll.sources.workbooks import ingest_workbooks
+from tillroll.sources.xlsx import read_workbook_cells
+
+MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+PKG = "http://schemas.openxmlformats.org/package/2006/relationships"
+
+
+def write_workbook(path: str) -> None:
+    """A made-up two-sheet workbook: header out of order, a numeric customer, N/A, a date, an error."""
+    strings = ["Country", "InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice",
+               "CustomerID", "France", "85123A", "WHITE HANGING HEART", "N/A", "notes"]
+    sst = "".join(f"<si><t>{s}</t></si>" for s in strings)
+    header = "".join(f'<c r="{chr(65 + i)}1" t="s"><v>{i}</v></c>' for i in range(8))
+    row2 = ('<c r="A2" t="s"><v>8</v></c><c r="B2"><v>536365</v></c><c r="C2" t="s"><v>9</v></c>'
+            '<c r="D2" t="s"><v>10</v></c><c r="E2"><v>6</v></c><c r="F2" s="1"><v>40148.5</v></c>'
+            '<c r="G2"><v>2.55</v></c><c r="H2"><v>17850</v></c>')
+    row3 = ('<c r="A3" t="inlineStr"><is><t>Spain</t></is></c><c r="B3"><v>536366</v></c><c r="E3"/>'
+            '<c r="G3" t="e"><v>#VALUE!</v></c><c r="H3" t="s"><v>11</v></c>')
+    sheet1 = f'<worksheet xmlns="{MAIN}"><sheetData><row r="1">{header}</row><row r="2">{row2}</row>' \
+             f'<row r="3">{row3}</row></sheetData></worksheet>'
+    sheet2 = f'<worksheet xmlns="{MAIN}"><sheetData><row r="1"><c r="A1" t="s"><v>12</v></c></row>' \
+             f'</sheetData></worksheet>'
+    parts = {
+        "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets>'
+                           f'<sheet name="Sales" sheetId="1" r:id="rId1"/><sheet name="Notes" sheetId="2" r:id="rId2"/>'
+                           f'</sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": f'<Relationships xmlns="{PKG}">'
+                                      f'<Relationship Id="rId1" Target="worksheets/sheet1.xml"/>'
+                                      f'<Relationship Id="rId2" Target="worksheets/sheet2.xml"/></Relationships>',
+        "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{sst}</sst>',
+        "xl/styles.xml": f'<styleSheet xmlns="{MAIN}"><cellXfs><xf numFmtId="0"/><xf numFmtId="22"/></cellXfs>'
+                         f'</styleSheet>',
+        "xl/worksheets/sheet1.xml": sheet1,
+        "xl/worksheets/sheet2.xml": sheet2,
+    }
+    with zipfile.ZipFile(path, "w") as book:
+        for name, text in parts.items():
+            book.writestr(name, text)
+
+
+def test_workbook_files_to_lines(spark):
+    folder = tempfile.mkdtemp(prefix="tillroll-xlsx-")
+    write_workbook(os.path.join(folder, "sales.xlsx"))
+    cells = read_workbook_cells(spark, folder)
+    kinds = {(r["SheetIndex"], r["RowNum"], r["ColNum"]): r["CellType"] for r in cells.collect()}
+    assert kinds[(0, 2, 6)] == "d" and kinds[(0, 3, 7)] == "e" and kinds[(1, 1, 1)] == "s"
+    assert (0, 3, 5) not in kinds
+    lines = {r["RowNum"]: r for r in ingest_workbooks(cells).collect()}
+    assert tuple(lines[2])[2:] == ("536365", "85123A", "WHITE HANGING HEART", 6, dt.datetime(2009, 12, 1, 12, 0),
+                                   2.55, "17850", "France")
+    assert (lines[3]["Country"], lines[3]["InvoiceNo"], lines[3]["UnitPrice"], lines[3]["CustomerID"]) == \
+        ("Spain", "536366", None, None)

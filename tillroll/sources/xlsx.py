@@ -1,0 +1,134 @@
+"""Workbook files (.xlsx) to cell rows, decoded inside Spark tasks.
+
+Spark has no spreadsheet source. Each workbook is read whole as a binary file (a
+zip of XML parts cannot be split) and decoded by one task into one row per
+non-empty cell: sheet position and name, row and column number, cell type and its
+text or number. ``tillroll.sources.workbooks.ingest_workbooks`` then builds the
+invoice lines from those cells with ordinary DataFrame operations, so the
+per-file Python stays a small decoder and parallelism comes from the number of
+files.
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import zipfile
+from collections.abc import Iterator
+from xml.etree import ElementTree
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+
+CELL_SCHEMA = ("Workbook string, SheetIndex int, SheetName string, RowNum int, ColNum int, CellType string, "
+               "TextValue string, NumValue double")
+
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+
+# Built-in number formats that show dates or times (ECMA-376 part 1, 18.8.30).
+BUILTIN_DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
+
+
+def _column_number(ref: str) -> int:
+    """'B7' -> 2 (column letters as a base-26 number)."""
+    n = 0
+    for ch in ref:
+        if not ch.isalpha():
+            break
+        n = n * 26 + (ord(ch.upper()) - 64)
+    return n
+
+
+def _text_of(node) -> str:
+    """Concatenated text of an <si> or <is> element, rich-text runs included."""
+    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+
+
+def _is_date_format(code: str) -> bool:
+    plain = re.sub(r'"[^"]*"|\[[^\]]*\]|\\.', "", code).lower()
+    return any(ch in plain for ch in "dyhs")
+
+
+def _date_styles(book: zipfile.ZipFile) -> set[int]:
+    """Indexes of cell styles whose number format shows a date or time."""
+    if "xl/styles.xml" not in book.namelist():
+        return set()
+    root = ElementTree.fromstring(book.read("xl/styles.xml"))
+    custom = {int(f.get("numFmtId")): f.get("formatCode", "") for f in root.iter(f"{_MAIN}numFmt")}
+    xfs = root.find(f"{_MAIN}cellXfs")
+    dates = set()
+    for i, xf in enumerate(xfs if xfs is not None else []):
+        fmt = int(xf.get("numFmtId", "0"))
+        if fmt in BUILTIN_DATE_FORMATS or (fmt in custom and _is_date_format(custom[fmt])):
+            dates.add(i)
+    return dates
+
+
+def _sheets(book: zipfile.ZipFile) -> list[tuple[int, str, str]]:
+    """(position, name, part path) of every sheet, in workbook order."""
+    rels = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
+    targets = {r.get("Id"): r.get("Target") for r in rels.iter(f"{_PKG_REL}Relationship")}
+    wb = ElementTree.fromstring(book.read("xl/workbook.xml"))
+    out = []
+    for i, sheet in enumerate(wb.iter(f"{_MAIN}sheet")):
+        target = targets[sheet.get(f"{_REL}id")].lstrip("/")
+        out.append((i, sheet.get("name"), target if target.startswith("xl/") else f"xl/{target}"))
+    return out
+
+
+def decode_workbook(name: str, content: bytes) -> Iterator[tuple]:
+    """Cell rows of one workbook: (Workbook, SheetIndex, SheetName, RowNum, ColNum, CellType, Text, Number)."""
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        shared = []
+        if "xl/sharedStrings.xml" in book.namelist():
+            shared = [_text_of(si) for si in ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
+                      .iter(f"{_MAIN}si")]
+        dates = _date_styles(book)
+        for index, sheet_name, part in _sheets(book):
+            row_num = 0
+            for _, cell in ElementTree.iterparse(book.open(part)):
+                if cell.tag == f"{_MAIN}row":
+                    cell.clear()
+                    continue
+                if cell.tag != f"{_MAIN}c":
+                    continue
+                ref = cell.get("r", "")
+                digits = "".join(ch for ch in ref if ch.isdigit())
+                row_num = int(digits) if digits else row_num
+                kind = cell.get("t", "n")
+                value = cell.find(f"{_MAIN}v")
+                raw = value.text if value is not None else None
+                if kind == "inlineStr":
+                    inline = cell.find(f"{_MAIN}is")
+                    if inline is not None:
+                        yield name, index, sheet_name, row_num, _column_number(ref), "s", _text_of(inline), None
+                elif raw is None:
+                    pass
+                elif kind == "s":
+                    yield name, index, sheet_name, row_num, _column_number(ref), "s", shared[int(raw)], None
+                elif kind == "str":
+                    yield name, index, sheet_name, row_num, _column_number(ref), "s", raw, None
+                elif kind == "e":
+                    yield name, index, sheet_name, row_num, _column_number(ref), "e", raw, None
+                else:
+                    is_date = int(cell.get("s", "0")) in dates
+                    yield name, index, sheet_name, row_num, _column_number(ref), "d" if is_date else "n", None, float(raw)
+                cell.clear()
+
+
+def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["Workbook", "SheetIndex", "SheetName", "RowNum", "ColNum", "CellType", "TextValue", "NumValue"]
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            rows = list(decode_workbook(path, bytes(content)))
+            if rows:
+                yield pd.DataFrame(rows, columns=columns)
+
+
+def read_workbook_cells(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
+    """One row per non-empty cell of every workbook under ``path`` (files matching ``pattern``)."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true") \
+        .load(path).select("path", "content")
+    return files.mapInPandas(_decode_batches, CELL_SCHEMA)
