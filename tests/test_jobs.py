@@ -111,3 +111,20 @@ def test_merged_keys_stay_stable(spark, gold):
     again = warehouse.merge_dimension_keys(gold.dim_product, spark.createDataFrame(merged, existing.schema),
                                            "dim_product", "Description")
     assert sorted(tuple(r) for r in again.collect()) == merged
+
+
+def test_analytics_job_stops_on_orphan_keys(spark):
+    root = fresh_dir()
+    build_gold(spark, edge_lines(spark), root)
+    # Drop one product from the gold dimension so fact rows point at nothing.
+    products = spark.read.parquet(layers.layer_path(root, "gold", "dim_product")).where("ProductKey <> 2")
+    layers.write_table(products, layers.layer_path(root, "gold_broken", "dim_product"))
+    for table in ("dim_customer", "dim_date", "fact_sales"):
+        layers.write_table(spark.read.parquet(layers.layer_path(root, "gold", table)),
+                           layers.layer_path(root, "gold_broken", table))
+    broken = fresh_dir()
+    for table in ("dim_product", "dim_customer", "dim_date", "fact_sales"):
+        layers.write_table(spark.read.parquet(layers.layer_path(root, "gold_broken", table)),
+                           layers.layer_path(broken, "gold", table))
+    with pytest.raises(CheckFailed):
+        run_analytics_job(spark, broken, broken)

@@ -59,6 +59,9 @@ def _fact_key_stats(star: Star) -> DataFrame:
         aggs.append(F.count_if(F.col(key).isNotNull() & F.col(f"_in_{name}").isNull()).alias(f"orphan_{name}_key"))
     aggs.append(F.count_if(_not_positive("Quantity")).alias("quantity_positive"))
     aggs.append(F.count_if(_not_positive("UnitPrice")).alias("unit_price_positive"))
+    aggs.append(F.count_if(_not_positive("Revenue")).alias("revenue_positive"))
+    for measure in ("Quantity", "UnitPrice", "Revenue"):
+        aggs.append(F.min(measure).cast("double").alias(f"min_{measure}"))
     return joined.agg(*aggs)
 
 
@@ -145,6 +148,26 @@ def validate_star(silver: DataFrame, star: Star) -> DataFrame:
     return _rows_to_frame(spark, [(name, int(v), int(v) == 0) for name, v in rows], CHECK_SCHEMA)
 
 
+def analysis_gate(star: Star) -> DataFrame:
+    """Key and measure checks of a gold star in one pass over the fact.
+
+    Fails on null or orphan keys, and on any quantity, price or revenue that is null or
+    not above zero; an empty fact fails as well.
+    """
+    stats = _fact_key_stats(star).first().asDict()
+    rows = []
+    for kind in ("null", "orphan"):
+        for name, _, _ in KEYS:
+            rows.append((f"{kind}_{name}_key", stats[f"{kind}_{name}_key"]))
+    for measure, label in (("Quantity", "quantity_positive"), ("UnitPrice", "unit_price_positive"),
+                           ("Revenue", "revenue_positive")):
+        lowest = stats[f"min_{measure}"]
+        empty_or_low = 1 if lowest is None or not lowest > 0 else 0
+        rows.append((label, stats[label] + (empty_or_low if stats[label] == 0 else 0)))
+    return star.fact_sales.sparkSession.createDataFrame(
+        [(name, int(v), int(v) == 0) for name, v in rows], CHECK_SCHEMA)
+
+
 def raise_on_failure(checks: DataFrame, what: str = "checks") -> DataFrame:
     """Raise ``CheckFailed`` naming every failed row; otherwise return the checks unchanged."""
     failed = checks.where(~F.col("Passed")).collect()

@@ -63,9 +63,8 @@ def run_analytics_job(spark: SparkSession, gold_root: str, out_root: str) -> Dat
     quantity, price or revenue is not above zero (an empty view fails too).
     """
     star = layers.read_gold(spark, gold_root)
+    quality.raise_on_failure(quality.analysis_gate(star), "gold star checks")
     wide = dimensions.sales_analysis(star)
-    quality.raise_on_failure(quality.check_fact_keys(star), "fact key checks")
-    quality.raise_on_failure(quality.check_positive_measures(wide), "measure checks")
 
     wide_path = layers.layer_path(out_root, "analysis", "sales_analysis")
     layers.write_table(wide, wide_path)
