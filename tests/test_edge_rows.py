@@ -84,3 +84,9 @@ def test_summaries(star):
 def test_gate_passes(raw, star):
     checks = quality.validate_star(cleaning.clean_sales(raw), star)
     assert all(r["Passed"] for r in checks.collect())
+
+
+def test_one_pass_counts_give_the_same_reports(spark, raw):
+    profile, loss = cleaning.reports_from_counts(spark, cleaning.bronze_counts(raw))
+    assert sorted(rows(profile)) == sorted(rows(cleaning.quality_profile(raw)))
+    assert rows(loss) == rows(cleaning.row_loss_report(raw))

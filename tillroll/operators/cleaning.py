@@ -86,6 +86,34 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
     return raw.where(~valid_sale()).select(*cols, reasons.alias("Reasons"))
 
 
+def bronze_counts(raw: DataFrame) -> dict[str, int]:
+    """Everything the raw-data reports count, from one pass: rows, profile counts, rows kept."""
+    row = raw.agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(F.col("Quantity") < 0).alias("returns"),
+        F.count_if(F.col("UnitPrice") < 0).alias("negative_prices"),
+        F.count_if(F.col("Description").isNull()).alias("missing_descriptions"),
+        F.count_if(F.col("CustomerID").isNull()).alias("missing_customers"),
+        F.count_if(valid_sale()).alias("kept"),
+    ).first()
+    return row.asDict()
+
+
+PROFILE_CHECKS = [("Returns", "returns"), ("Negative prices", "negative_prices"),
+                  ("Missing descriptions", "missing_descriptions"), ("Missing customer IDs", "missing_customers")]
+
+
+def reports_from_counts(spark, counts: dict[str, int]) -> tuple[DataFrame, DataFrame]:
+    """The quality profile and row-loss report as small tables built from ``bronze_counts``."""
+    total = counts["total"]
+    profile = spark.createDataFrame(
+        [(label, counts[key], counts[key] / total if total else None) for label, key in PROFILE_CHECKS],
+        "Check string, Count bigint, Share double")
+    loss = spark.createDataFrame([(total, counts["kept"], total - counts["kept"])],
+                                 "RawRows bigint, SilverRows bigint, RowsRemoved bigint")
+    return profile, loss
+
+
 def quality_profile(raw: DataFrame) -> DataFrame:
     """Counts and shares of returns, negative prices, missing descriptions and customers.
 

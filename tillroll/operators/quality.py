@@ -125,13 +125,15 @@ def check_row_counts(silver: DataFrame, fact: DataFrame) -> DataFrame:
     return silver.sparkSession.createDataFrame([(silver_rows, fact_rows, silver_rows == fact_rows)], schema)
 
 
-def validate_star(silver: DataFrame, star: Star) -> DataFrame:
+def validate_star(silver: DataFrame, star: Star, silver_rows: int | None = None) -> DataFrame:
     """The gate before gold is published: every integrity check with its violation count.
 
     Runs eagerly (the counts decide whether to publish) and returns the check table.
+    ``silver_rows`` may be passed when the silver row count is already known.
     """
     spark = silver.sparkSession
-    silver_rows = silver.count()
+    if silver_rows is None:
+        silver_rows = silver.count()
     stats = _fact_key_stats(star).first().asDict()
     fact_rows = stats["fact_rows"]
     rows = [("row_count", abs(silver_rows - fact_rows))]

@@ -36,17 +36,19 @@ def build_gold(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     any check fails.
     """
     bronze = layers.read_table(spark, layers.write_bronze(raw, root))
-    _report(cleaning.quality_profile(bronze), root, "quality_profile")
+    counts = cleaning.bronze_counts(bronze)
+    profile, loss = cleaning.reports_from_counts(spark, counts)
+    _report(profile, root, "quality_profile")
+    _report(loss, root, "row_loss_report")
 
     silver_path = layers.write_silver(cleaning.clean_sales(bronze), root)
     layers.write_table(cleaning.rejected_lines(bronze), layers.layer_path(root, "silver", "rejected_lines"))
     silver = layers.read_table(spark, silver_path, [c for c in SILVER_COLUMNS])
-    _report(cleaning.row_loss_report(bronze), root, "row_loss_report")
     _report(quality.product_description_conflicts(silver), root, "product_description_conflicts")
     _report(quality.customer_country_conflicts(silver), root, "customer_country_conflicts")
 
     star = dimensions.build_star(silver)
-    checks = quality.validate_star(silver, star)
+    checks = quality.validate_star(silver, star, silver_rows=counts["kept"])
     _report(checks, root, "validate_star")
     quality.raise_on_failure(checks, "validate_star")
 
