@@ -36,3 +36,11 @@ def test_running_sum_matches_cumulative_sum(spark, values, parts):
         running += v
         expected[i] = (rank, running, total)
     assert {r["id"]: (r["rank"], r["run"], r["total"]) for r in got.collect()} == expected
+
+
+def test_numbering_with_adaptive_partitions(spark):
+    keys = [f"{i:05d}" for i in range(3000)]
+    df = spark.createDataFrame([(k,) for k in reversed(keys)], "k string").repartition(7)
+    got = number_rows(df, [F.col("k").asc()], "n")
+    assert [r["k"] for r in got.orderBy("n").collect()] == keys
+    assert got.agg(F.min("n"), F.max("n"), F.countDistinct("n")).first() == (1, 3000, 3000)

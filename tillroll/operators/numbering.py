@@ -19,21 +19,18 @@ _PART = "_range_part"
 _LOCAL = "_local_pos"
 
 
-def _partition_count(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _ranged(df: DataFrame, order_by: list[Column], partitions: int) -> DataFrame:
+def _ranged(df: DataFrame, order_by: list[Column], partitions: int | None) -> DataFrame:
     """Range-partition and sort, then fix the layout with a checkpoint.
 
+    Without an explicit partition count, adaptive execution may merge neighbouring
+    range partitions of a small input; merged partitions stay in range order.
     ``monotonically_increasing_id`` is the partition index shifted left by 33 bits plus
     the row's position in the partition, so after the local sort it gives each row its
     position within its partition without a second shuffle.
     """
+    spread = df.repartitionByRange(partitions, *order_by) if partitions else df.repartitionByRange(*order_by)
     laid_out = (
-        df.repartitionByRange(partitions, *order_by)
+        spread
         .sortWithinPartitions(*order_by)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_LOCAL, F.monotonically_increasing_id()
@@ -42,10 +39,10 @@ def _ranged(df: DataFrame, order_by: list[Column], partitions: int) -> DataFrame
     return checkpoint(laid_out)
 
 
-def _prefix_offsets(sizes: dict[int, int], partitions: int) -> tuple[list[int], int]:
-    """Rows before each partition, and the total."""
+def _prefix_offsets(sizes: dict[int, int]) -> tuple[list[int], int]:
+    """Rows before each partition, and the total (partitions are numbered 0..max)."""
     offsets, running = [], 0
-    for p in range(partitions):
+    for p in range(max(sizes, default=-1) + 1):
         offsets.append(running)
         running += sizes.get(p, 0)
     return offsets, running
@@ -64,10 +61,9 @@ def number_rows_counted(df: DataFrame, order_by: list[Column], name: str,
     make the numbering depend on the partitioning. Only the per-partition row counts
     (one number per partition) reach the driver.
     """
-    n = _partition_count(df, partitions)
-    ranged = _ranged(df, order_by, n)
+    ranged = _ranged(df, order_by, partitions)
     sizes = {r[_PART]: r["_rows"] for r in ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_rows")).collect()}
-    offsets, total = _prefix_offsets(sizes, n)
+    offsets, total = _prefix_offsets(sizes)
     numbered = ranged.withColumn(name, (_lookup(offsets, F.col(_PART)) + F.col(_LOCAL)).cast("long"))
     return numbered.drop(_PART, _LOCAL), total
 
@@ -87,13 +83,12 @@ def rank_with_running_sum(df: DataFrame, order_by: list[Column], rank_name: str,
     the counts and totals of the partitions before it (one row per partition, brought
     to the driver) supply the offsets, and their sum the grand total.
     """
-    n = _partition_count(df, partitions)
-    ranged = _ranged(df, order_by, n)
+    ranged = _ranged(df, order_by, partitions)
     local_order = Window.partitionBy(_PART).orderBy(*order_by) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_rows"), F.sum(value).alias("_total")).collect()
-    row_offsets, _ = _prefix_offsets({r[_PART]: r["_rows"] for r in totals}, n)
-    sum_offsets, grand_total = _prefix_offsets({r[_PART]: r["_total"] or 0 for r in totals}, n)
+    row_offsets, _ = _prefix_offsets({r[_PART]: r["_rows"] for r in totals})
+    sum_offsets, grand_total = _prefix_offsets({r[_PART]: r["_total"] or 0 for r in totals})
     value_type = dict(ranged.dtypes)[value]
     out = (ranged.withColumn("_local_sum", F.sum(value).over(local_order))
            .withColumn(rank_name, (_lookup(row_offsets, F.col(_PART)) + F.col(_LOCAL)).cast("long"))
