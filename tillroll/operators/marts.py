@@ -48,7 +48,7 @@ def kpi_summary(wide: DataFrame) -> DataFrame:
         ("Total Units Sold", F.col("units")),
         ("Total Customers", F.col("customers")),
         ("Total Products", F.col("products")),
-        # The label keeps the spelling of the original report.
+        # This label keeps its established spelling, which dashboards look it up by.
         ("Average ORder Value", F.try_divide(F.col("order_revenue"), F.col("orders"))),
     ]
     rows = F.inline(F.array(*[
