@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.dimensions import DIM_PRODUCT_SQL, FACT_SALES_SQL, broadcast_if_small
+from tillroll.session import checkpoint
 
 
 def baskets(fact: DataFrame, products: DataFrame) -> DataFrame:
@@ -42,8 +43,14 @@ def _mine(basket_sets: DataFrame, min_count: float, total: int) -> DataFrame:
     return model.freqItemsets.where(F.col("freq") >= F.lit(min_count))
 
 
+def _materialised(basket_sets: DataFrame) -> DataFrame:
+    """FP-growth reads its input several times; the baskets are built once and checkpointed."""
+    return checkpoint(basket_sets)
+
+
 def frequent_itemsets(basket_sets: DataFrame, min_support: float = 0.02) -> DataFrame:
     """All non-empty sets of products found together on at least ``min_support`` of baskets."""
+    basket_sets = _materialised(basket_sets)
     total = basket_sets.count()
     mined = _mine(basket_sets, min_support * total, total)
     return mined.select(F.array_sort("items").alias("Items"), F.size("items").alias("Size"),
@@ -53,6 +60,7 @@ def frequent_itemsets(basket_sets: DataFrame, min_support: float = 0.02) -> Data
 
 def product_pair_counts(basket_sets: DataFrame, min_invoices: int = 20) -> DataFrame:
     """Unordered product pairs held together by at least ``min_invoices`` baskets."""
+    basket_sets = _materialised(basket_sets)
     total = basket_sets.count()
     mined = _mine(basket_sets, float(min_invoices), total).where(F.size("items") == 2)
     pair = F.array_sort("items")
