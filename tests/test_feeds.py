@@ -78,3 +78,21 @@ def test_redelivered_file_replaces_earlier_copy(spark):
     ], RAW_SCHEMA)
     merged = merge_landed_files(lines).collect()
     assert sorted((r["SourceFile"], r["LoadedAt"]) for r in merged) == [("a.csv", later), ("b.csv", LOADED)]
+
+
+def test_export_files_keep_line_numbers_and_quotes(spark, tmp_path):
+    # A made-up export file with a quoted comma, a stray header line and a trailing newline.
+    text = ("InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n"
+            '501,10,"MUG, RED",6,12/1/2023 7:05,2.50,12345.0,France\n'
+            "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n"
+            "502,11, tin ,1O,12/2/2023 8:00,1.00,N/A,Spain\n")
+    (tmp_path / "part-1.csv").write_text(text)
+    lines = export_csv.read_export_files(spark, str(tmp_path))
+    assert [tuple(r)[1:] for r in lines.orderBy("LineNumber").collect()] == [
+        (2, "501", "10", "MUG, RED", "6", "12/1/2023 7:05", "2.50", "12345.0", "France"),
+        (3, "InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"),
+        (4, "502", "11", " tin ", "1O", "12/2/2023 8:00", "1.00", "N/A", "Spain")]
+    typed = {r["LineNumber"]: r for r in export_csv.ingest_csv(lines).collect()}
+    assert sorted(typed) == [2, 4]
+    assert (typed[2]["Description"], typed[2]["CustomerID"], typed[4]["Quantity"]) == ("MUG, RED", "12345", None)
+    assert [r["LineNumber"] for r in export_csv.quarantine_export_lines(lines).collect()] == [4]

@@ -7,7 +7,7 @@ failing the job, and ``quarantine_export_lines`` lists where that happened.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import sql_whitespace_literal, strip_unicode_space
@@ -71,6 +71,29 @@ def drop_stray_headers(lines: DataFrame) -> DataFrame:
     return lines.where(~F.coalesce(is_header, F.lit(False)))
 
 
+FIELDS_SCHEMA = ", ".join(f"`{c}` string" for c in SOURCE_COLUMNS)
+
+
+def read_export_files(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
+    """CSV export files as text lines: FileName, LineNumber (header = 1) and the eight fields as text.
+
+    Each file is read whole so every line keeps its exact position; ``from_csv`` then
+    splits the fields (quotes included) inside the JVM. Files are independent, so
+    parallelism comes from the number of export files. The first line of each file is
+    its header and is left out; repeated header lines further down stay in, for
+    ``ingest_csv`` to drop.
+    """
+    files = (spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
+             .text(path, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("FileName"), "value"))
+    lines = files.select("FileName", F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("pos", "line"))
+    body = lines.where((F.col("pos") > 0) & (F.length("line") > 0))
+    fields = F.from_csv(F.col("line"), FIELDS_SCHEMA, {"ignoreLeadingWhiteSpace": "false",
+                                                       "ignoreTrailingWhiteSpace": "false"})
+    return body.select("FileName", (F.col("pos") + 1).cast("long").alias("LineNumber"),
+                       fields.alias("f")).select("FileName", "LineNumber", "f.*")
+
+
 def ingest_csv(lines: DataFrame) -> DataFrame:
     """Typed raw lines keyed by FileName and LineNumber; unparseable fields become null."""
     body = drop_stray_headers(lines)
