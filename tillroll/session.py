@@ -20,8 +20,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "tillroll", extra: dict | None = None) -> SparkSession:
     """A session with the settings the jobs are written for.
 
-    AQE re-plans joins and partition counts at run time, the session time zone is
-    pinned so calendar results never depend on the machine, and the web UI stays off.
+    AQE re-plans joins and partition counts at run time, streaming state lives in RocksDB
+    (on disk, not in the executor heap), the session time zone is pinned, and the web UI
+    stays off.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -32,6 +33,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
