@@ -16,22 +16,26 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import calendar_columns, date_key
 from tillroll.operators.cleaning import CLEAN_SALES_SQL
-from tillroll.operators.numbering import number_rows_counted
+from tillroll.operators.numbering import Numbered, number_rows_counted, row_bytes
 from tillroll.schemas import DIM_CUSTOMER_COLUMNS, DIM_DATE_COLUMNS, DIM_PRODUCT_COLUMNS, FACT_COLUMNS
 
-# Dimensions up to this many rows are broadcast to the fact's tasks (a few narrow
-# columns each, so tens of MB at most); larger ones are joined by shuffle.
+# A dimension is broadcast to the fact's tasks only when both its row count and its
+# measured size stay under these bounds; larger ones are joined by shuffle.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(dim: DataFrame, rows: int | None = None, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only for a dimension of at most ``max_rows`` rows; larger ones join by shuffle.
+def broadcast_if_small(dim: DataFrame, rows: int | None = None, size_bytes: int | None = None,
+                       max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Hint a broadcast only for a dimension proven small; otherwise leave it to a shuffle join.
 
-    ``rows`` is the dimension's known row count; without it the dimension is counted.
+    ``rows`` and ``size_bytes`` are the dimension's known row count and size; what is not
+    known is measured with one aggregation over the dimension.
     """
-    if rows is None:
-        rows = dim.count()
-    return F.broadcast(dim) if rows <= max_rows else dim
+    if rows is None or size_bytes is None:
+        measured = dim.agg(F.count(F.lit(1)).alias("rows"), F.sum(row_bytes(dim)).alias("bytes")).first()
+        rows, size_bytes = measured["rows"], measured["bytes"] or 0
+    return F.broadcast(dim) if rows <= max_rows and size_bytes <= max_bytes else dim
 
 
 def most_frequent_value(df: DataFrame, key: str, attr: str) -> DataFrame:
@@ -47,31 +51,31 @@ def most_frequent_value(df: DataFrame, key: str, attr: str) -> DataFrame:
     return counts.groupBy(key).agg(best.alias("_best")).select(key, F.col("_best._value").alias(attr))
 
 
-def assign_surrogate_keys(df: DataFrame, natural_key: str, key_name: str) -> tuple[DataFrame, int]:
-    """Number the rows 1..N in code-point order of the (unique) natural key; also returns N."""
+def assign_surrogate_keys(df: DataFrame, natural_key: str, key_name: str) -> Numbered:
+    """Number the rows 1..N in code-point order of the (unique) natural key; also returns N and bytes."""
     return number_rows_counted(df, [F.col(natural_key).asc()], key_name)
 
 
-def dim_product_counted(silver: DataFrame) -> tuple[DataFrame, int]:
+def dim_product_counted(silver: DataFrame) -> Numbered:
     products = most_frequent_value(silver, "StockCode", "Description")
-    keyed, rows = assign_surrogate_keys(products, "StockCode", "ProductKey")
-    return keyed.select(*DIM_PRODUCT_COLUMNS), rows
+    keyed = assign_surrogate_keys(products, "StockCode", "ProductKey")
+    return keyed._replace(frame=keyed.frame.select(*DIM_PRODUCT_COLUMNS))
 
 
-def dim_customer_counted(silver: DataFrame) -> tuple[DataFrame, int]:
+def dim_customer_counted(silver: DataFrame) -> Numbered:
     customers = most_frequent_value(silver, "CustomerID", "Country")
-    keyed, rows = assign_surrogate_keys(customers, "CustomerID", "CustomerKey")
-    return keyed.select(*DIM_CUSTOMER_COLUMNS), rows
+    keyed = assign_surrogate_keys(customers, "CustomerID", "CustomerKey")
+    return keyed._replace(frame=keyed.frame.select(*DIM_CUSTOMER_COLUMNS))
 
 
 def dim_product(silver: DataFrame) -> DataFrame:
     """One keyed row per StockCode, with the cleaned description on most of its lines."""
-    return dim_product_counted(silver)[0]
+    return dim_product_counted(silver).frame
 
 
 def dim_customer(silver: DataFrame) -> DataFrame:
     """One keyed row per CustomerID with a non-null country, holding its most frequent country."""
-    return dim_customer_counted(silver)[0]
+    return dim_customer_counted(silver).frame
 
 
 def sales_date_bounds(silver: DataFrame, column: str = "InvoiceDate") -> tuple[dt.date, dt.date]:
@@ -107,7 +111,7 @@ def dim_date(silver: DataFrame, allow_empty: bool = False) -> DataFrame:
 
 
 def fact_sales(silver: DataFrame, products: DataFrame, customers: DataFrame,
-               product_rows: int | None = None, customer_rows: int | None = None) -> DataFrame:
+               product_size: Numbered | None = None, customer_size: Numbered | None = None) -> DataFrame:
     """One fact row per silver line, keys in place of product and customer attributes.
 
     DateKey is computed from the invoice time, not looked up. An unmatched code or
@@ -115,14 +119,20 @@ def fact_sales(silver: DataFrame, products: DataFrame, customers: DataFrame,
     """
     lines = silver.select("InvoiceNo", "StockCode", "CustomerID", "InvoiceDate",
                           "Quantity", "UnitPrice", "Revenue")
-    product_keys = broadcast_if_small(products.select("StockCode", "ProductKey"), product_rows)
-    customer_keys = broadcast_if_small(customers.select("CustomerID", "CustomerKey"), customer_rows)
+    product_keys = products.select("StockCode", "ProductKey")
+    customer_keys = customers.select("CustomerID", "CustomerKey")
+    product_keys = broadcast_if_small(product_keys, *(_known(product_size)))
+    customer_keys = broadcast_if_small(customer_keys, *(_known(customer_size)))
     return (lines.join(product_keys, "StockCode", "left")
             .join(customer_keys, "CustomerID", "left")
             .withColumn("DateKey", date_key(F.col("InvoiceDate")))
             .select(*FACT_COLUMNS))
 
 
+def _known(size: Numbered | None) -> tuple[int | None, int | None]:
+    return (size.rows, size.size_bytes) if size is not None else (None, None)
+
+
 @dataclass
 class Star:
     """The four gold tables."""
@@ -139,11 +149,11 @@ class Star:
 
 def build_star(silver: DataFrame) -> Star:
     """Dimensions from silver, then the fact keyed against them."""
-    products, product_rows = dim_product_counted(silver)
-    customers, customer_rows = dim_customer_counted(silver)
+    products = dim_product_counted(silver)
+    customers = dim_customer_counted(silver)
     calendar = dim_date(silver, allow_empty=True)
-    fact = fact_sales(silver, products, customers, product_rows, customer_rows)
-    return Star(fact, products, customers, calendar)
+    fact = fact_sales(silver, products.frame, customers.frame, products, customers)
+    return Star(fact, products.frame, customers.frame, calendar)
 
 
 ALL_DIMENSIONS = ("product", "customer", "date")
@@ -183,17 +193,20 @@ def wide_from_silver(silver: DataFrame, dimensions: tuple[str, ...] = ALL_DIMENS
                           "Revenue").withColumn("DateKey", date_key(F.col("InvoiceDate")))
     head, tail = ["InvoiceNo", "DateKey"], []
     if "product" in dimensions:
-        products, rows = dim_product_counted(silver)
-        products = products.select(F.col("StockCode").alias("_code"), "ProductKey",
-                                   F.col("StockCode").alias("_dim_code"), "Description")
-        lines = lines.join(broadcast_if_small(products, rows), F.col("StockCode") == F.col("_code"), "left")
+        built = dim_product_counted(silver)
+        products = built.frame.select(F.col("StockCode").alias("_code"), "ProductKey",
+                                      F.col("StockCode").alias("_dim_code"), "Description")
+        # The code is carried twice: add its bytes once more to the measured size.
+        lines = lines.join(broadcast_if_small(products, built.rows, 2 * built.size_bytes),
+                           F.col("StockCode") == F.col("_code"), "left")
         head.append("ProductKey")
         tail += [F.col("_dim_code").alias("StockCode"), "Description"]
     if "customer" in dimensions:
-        customers, rows = dim_customer_counted(silver)
-        customers = customers.select(F.col("CustomerID").alias("_id"), "CustomerKey",
-                                     F.col("CustomerID").alias("_dim_id"), "Country")
-        lines = lines.join(broadcast_if_small(customers, rows), F.col("CustomerID") == F.col("_id"), "left")
+        built = dim_customer_counted(silver)
+        customers = built.frame.select(F.col("CustomerID").alias("_id"), "CustomerKey",
+                                       F.col("CustomerID").alias("_dim_id"), "Country")
+        lines = lines.join(broadcast_if_small(customers, built.rows, 2 * built.size_bytes),
+                           F.col("CustomerID") == F.col("_id"), "left")
         head.append("CustomerKey")
         tail += [F.col("_dim_id").alias("CustomerID"), "Country"]
     if "date" in dimensions:

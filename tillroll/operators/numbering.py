@@ -10,6 +10,8 @@ rather than by the data, which is brought to the driver and written into the pla
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,25 +55,45 @@ def _lookup(values: list, index: Column) -> Column:
     return F.element_at(F.array(*[F.lit(v) for v in values]), index + F.lit(1))
 
 
+def row_bytes(df: DataFrame) -> Column:
+    """An upper estimate of a row's size: text in bytes, eight bytes for every other value."""
+    parts = [F.coalesce(F.octet_length(F.col(f"`{c}`")), F.lit(0)) if t == "string" else F.lit(8)
+             for c, t in df.dtypes]
+    total = F.lit(0)
+    for p in parts:
+        total = total + p
+    return total.cast("long")
+
+
+class Numbered(NamedTuple):
+    """A numbered table with its row count and estimated size in bytes."""
+
+    frame: DataFrame
+    rows: int
+    size_bytes: int
+
+
 def number_rows_counted(df: DataFrame, order_by: list[Column], name: str,
-                        partitions: int | None = None) -> tuple[DataFrame, int]:
-    """Add ``name`` = 1..N following ``order_by`` and return the row count N as well.
+                        partitions: int | None = None) -> Numbered:
+    """Add ``name`` = 1..N following ``order_by``; also return N and the table's size in bytes.
 
     ``order_by`` must order the rows totally (end it with a unique key); ties would
-    make the numbering depend on the partitioning. Only the per-partition row counts
-    (one number per partition) reach the driver.
+    make the numbering depend on the partitioning. Only per-partition row counts and
+    byte sizes (two numbers per partition) reach the driver.
     """
     ranged = _ranged(df, order_by, partitions)
-    sizes = {r[_PART]: r["_rows"] for r in ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_rows")).collect()}
-    offsets, total = _prefix_offsets(sizes)
+    stats = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_rows"),
+                                      F.sum(row_bytes(df)).alias("_bytes")).collect()
+    offsets, total = _prefix_offsets({r[_PART]: r["_rows"] for r in stats})
+    size = sum(r["_bytes"] or 0 for r in stats)
     numbered = ranged.withColumn(name, (_lookup(offsets, F.col(_PART)) + F.col(_LOCAL)).cast("long"))
-    return numbered.drop(_PART, _LOCAL), total
+    return Numbered(numbered.drop(_PART, _LOCAL), total, size)
 
 
 def number_rows(df: DataFrame, order_by: list[Column], name: str,
                 partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1..N following ``order_by``, which must order the rows totally."""
-    return number_rows_counted(df, order_by, name, partitions)[0]
+    return number_rows_counted(df, order_by, name, partitions).frame
 
 
 def rank_with_running_sum(df: DataFrame, order_by: list[Column], rank_name: str,

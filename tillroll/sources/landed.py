@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.dimensions import broadcast_if_small
 from tillroll.schemas import RAW_COLUMNS, SOURCE_COLUMNS, SOURCE_TYPES
+from tillroll.session import checkpoint
 from tillroll.sources.export_csv import INGEST_CSV_SQL
 from tillroll.sources.workbooks import INGEST_WORKBOOKS_SQL
 
@@ -24,7 +25,8 @@ def merge_landed_files(raw: DataFrame) -> DataFrame:
     lines are then kept with a semi join on (SourceFile, LoadedAt). The result depends
     only on the set of deliveries, not on the order they are read in.
     """
-    latest = broadcast_if_small(latest_deliveries(raw))
+    # One row per source file: materialised once, measured, then broadcast if small.
+    latest = broadcast_if_small(checkpoint(latest_deliveries(raw)))
     return raw.join(latest, ["SourceFile", "LoadedAt"], "left_semi").select(*RAW_COLUMNS)
 
 

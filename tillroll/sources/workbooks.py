@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.dimensions import broadcast_if_small
 from tillroll.schemas import SOURCE_COLUMNS
+from tillroll.session import checkpoint
 
 # Cell texts that mean "no value", as a spreadsheet reader treats them.
 MISSING_TEXTS = ["", "NA", "N/A", "NULL", "NaN"]
@@ -61,7 +62,8 @@ def ingest_workbooks(cells: DataFrame) -> DataFrame:
     """Typed raw lines, one per row after the header of each workbook's first sheet."""
     body = cells.where((F.col("SheetIndex") == 0) & (F.col("RowNum") > 1)) \
         .select("Workbook", "RowNum", "ColNum", "CellType", "TextValue", "NumValue")
-    header = broadcast_if_small(first_sheet_header(cells))
+    # A few cells per workbook: materialised once, measured, then broadcast if small.
+    header = broadcast_if_small(checkpoint(first_sheet_header(cells)))
     named = body.join(header, ["Workbook", "ColNum"], "left")
     t, txt, num = F.col("CellType"), F.col("TextValue"), F.col("NumValue")
     as_text = _cell_text(t, txt, num)
