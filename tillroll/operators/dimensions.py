@@ -188,6 +188,10 @@ def wide_from_silver(silver: DataFrame, dimensions: tuple[str, ...] = ALL_DIMENS
     attributes in one join, where fact-then-widen needs two. Only the dimensions named
     in ``dimensions`` are built and joined; their columns keep the wide view's order
     and meaning (an unmatched line gets nulls, including for StockCode or CustomerID).
+
+    Without the product dimension the line's own StockCode is kept: every non-null code
+    in silver has a product row, so it equals the dimension's code, and reports that only
+    count distinct codes need not build the dimension at all.
     """
     lines = silver.select("InvoiceNo", "StockCode", "CustomerID", "InvoiceDate", "Quantity", "UnitPrice",
                           "Revenue").withColumn("DateKey", date_key(F.col("InvoiceDate")))
@@ -201,6 +205,8 @@ def wide_from_silver(silver: DataFrame, dimensions: tuple[str, ...] = ALL_DIMENS
                            F.col("StockCode") == F.col("_code"), "left")
         head.append("ProductKey")
         tail += [F.col("_dim_code").alias("StockCode"), "Description"]
+    else:
+        tail.append("StockCode")
     if "customer" in dimensions:
         built = dim_customer_counted(silver)
         customers = built.frame.select(F.col("CustomerID").alias("_id"), "CustomerKey",

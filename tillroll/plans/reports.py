@@ -81,7 +81,7 @@ def sales_analysis(spark: SparkSession, root: str) -> DataFrame:
 # Summaries over the wide view.
 
 def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
-    return marts.kpi_summary(wide_view(spark, root, ("product", "customer")))
+    return marts.kpi_summary(wide_view(spark, root, ("customer",)))
 
 
 def average_order_value(spark: SparkSession, root: str) -> DataFrame:
@@ -105,7 +105,7 @@ def customer_sales_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_summary(spark: SparkSession, root: str) -> DataFrame:
-    return marts.order_summary(wide_view(spark, root))
+    return marts.order_summary(wide_view(spark, root, ("customer", "date")))
 
 
 def top_products_by_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -239,7 +239,7 @@ def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
 # Market baskets.
 
 def _baskets(spark: SparkSession, root: str) -> DataFrame:
-    return baskets.baskets_from_wide(wide_view(spark, root, ("product",)))
+    return baskets.baskets_from_wide(wide_view(spark, root, ()))
 
 
 def product_pair_counts(spark: SparkSession, root: str) -> DataFrame:
