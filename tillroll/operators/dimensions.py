@@ -216,8 +216,9 @@ def wide_from_silver(silver: DataFrame, dimensions: tuple[str, ...] = ALL_DIMENS
         head.append("CustomerKey")
         tail += [F.col("_dim_id").alias("CustomerID"), "Country"]
     if "date" in dimensions:
-        # The calendar has one row per day between the first and last sale: always small.
-        lines = lines.join(F.broadcast(dim_date(silver, allow_empty=True)), "DateKey", "left")
+        # The calendar spans the first to the last sale, so every line's day has a row in it;
+        # its attributes are computed on the line instead of joined.
+        lines = lines.withColumn("Date", F.to_date("InvoiceDate")).withColumns(calendar_columns("Date"))
         tail += DIM_DATE_COLUMNS[1:]
     return lines.select(*head, "Quantity", "UnitPrice", "Revenue", *tail)
 
