@@ -31,6 +31,8 @@ BUCKET_BITS = 18
 FRAGMENT_BITS = 3
 #: Common partners that each document is compared with first.
 PARTNERS = 2
+#: Tables of a few numbers a row are sent to all tasks up to this size, and shuffled beyond it.
+BROADCAST_ROWS = 1_000_000
 
 _LOW_BITS = np.uint64(64 - BUCKET_BITS)
 _LOW_MASK = np.uint64((1 << (64 - BUCKET_BITS)) - 1)
@@ -96,24 +98,28 @@ def _describe(words: int, order):
 
 
 def _prefixes(words: int, percent: int, order):
-    """The first places of each set: sets that are similar enough share at least one of these."""
+    """The first places of each set: sets that are similar enough share at least one of these.
+
+    ``later`` counts the places from this one on, itself included.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = set()
             for _, sets, hashes in _sets(batch, words, order.value):
-                keys, nodes, sizes = [], [], []
+                keys, nodes, sizes, later = [], [], [], []
                 for s, node in zip(sets, hashes.tolist(), strict=True):
                     if len(s) and node not in seen:
                         seen.add(node)
                         keys.append(s[:len(s) - -(-percent * len(s) // 100) + 1])
                         nodes.append(node)
                         sizes.append(len(s))
+                        later.append(np.arange(len(s), len(s) - len(keys[-1]), -1, dtype=np.int32))
                 if keys:
                     lengths = [len(k) for k in keys]
                     yield pa.record_batch([pa.array(np.concatenate(keys).view(np.int64)),
                                            pa.array(np.repeat(np.array(nodes, np.int64), lengths)),
-                                           pa.array(np.repeat(np.array(sizes, np.int32), lengths))],
-                                          ["key", "node", "n"])
+                                           pa.array(np.repeat(np.array(sizes, np.int32), lengths)),
+                                           pa.array(np.concatenate(later))], ["key", "node", "n", "later"])
     return run
 
 
@@ -133,15 +139,19 @@ def _fragments(words: int, order):
     return run
 
 
-def _sizes_fit(percent: int, a: str, b: str) -> Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+def _possible(percent: int) -> Column:
+    """Whether two sets can be similar enough if this is the first place they share.
 
+    The overlap is at most what either set still has from here on.
+    """
+    most = F.least("later", "other_later")
+    return (F.col("node") != F.col("other")) & (most * (100 + percent) >= (F.col("n") + F.col("other_n")) * percent)
 
-def _pairs(rows: DataFrame, percent: int) -> DataFrame:
+
+def _pairs(met: DataFrame) -> DataFrame:
     """Distinct pairs (a, b) with a < b, from rows of (node, n, other, other_n)."""
-    return (rows.filter("node <> other").filter(_sizes_fit(percent, "n", "other_n"))
-            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"),
-                    (F.col("n") + F.col("other_n")).alias("sizes")).distinct())
+    return met.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"),
+                      (F.col("n") + F.col("other_n")).alias("sizes")).distinct()
 
 
 def _with_partners(shared: DataFrame, percent: int) -> DataFrame:
@@ -153,33 +163,47 @@ def _with_partners(shared: DataFrame, percent: int) -> DataFrame:
     common = shared.groupBy("node").agg((F.count(F.lit(1)) / F.first("n")).alias("common"))
     shared = shared.join(common, "node")
     partners = shared.groupBy("key").agg(*[
-        F.max(F.struct("common", F.col("node").bitwiseXOR(F.lit(0x5DEECE66D * r)).alias("x"), "node", "n")).alias(f"p{r}")
+        F.max(F.struct("common", F.col("node").bitwiseXOR(F.lit(0x5DEECE66D * r)).alias("x"), "node", "n", "later"))
+        .alias(f"p{r}")
         for r in range(PARTNERS)])
-    chosen = F.explode(F.array_distinct(F.array(*[F.struct(f"p{r}.node", f"p{r}.n") for r in range(PARTNERS)])))
-    met = (shared.join(partners, "key").select("node", "n", chosen.alias("p"))
-           .select("node", "n", F.col("p.node").alias("other"), F.col("p.n").alias("other_n")))
-    return _pairs(met, percent)
+    chosen = F.explode(F.array_distinct(F.array(*[F.struct(f"p{r}.node", f"p{r}.n", f"p{r}.later")
+                                                     for r in range(PARTNERS)])))
+    met = (shared.join(partners, "key").select("node", "n", "later", chosen.alias("p"))
+           .select("node", "n", "later", F.col("p.node").alias("other"), F.col("p.n").alias("other_n"),
+                   F.col("p.later").alias("other_later")))
+    return _pairs(met.filter(_possible(percent)))
 
 
 def _across_groups(shared: DataFrame, groups: DataFrame, tested: DataFrame, percent: int) -> DataFrame:
     """Pairs under a common shingle that are still in different groups and were not compared yet."""
     placed = (shared.join(groups, "node", "left")
-              .select("key", "node", "n", F.coalesce("component", "node").alias("g")))
+              .select("key", "node", "n", "later", F.coalesce("component", "node").alias("g")))
     mixed = placed.groupBy("key").agg(F.min("g").alias("lo"), F.max("g").alias("hi")).filter("lo < hi").select("key")
     placed = checkpoint(placed.join(mixed, "key", "left_semi"))
-    other = placed.select("key", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("g").alias("h"))
-    met = placed.join(other, "key").filter("node < other and g <> h")
-    return _pairs(met, percent).join(tested, ["a", "b"], "left_anti")
+    other = placed.select("key", F.col("node").alias("other"), F.col("n").alias("other_n"),
+                          F.col("later").alias("other_later"), F.col("g").alias("h"))
+    met = placed.join(other, "key").filter((F.col("node") < F.col("other")) & (F.col("g") != F.col("h")) & _possible(percent))
+    return _pairs(met).join(tested, ["a", "b"], "left_anti")
+
 
+def _small(table: DataFrame) -> DataFrame:
+    """The materialised table, to be sent to all tasks if it has few rows of a few numbers."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
-def _links(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
+
+def _links(texts: DataFrame, described: DataFrame, pairs: DataFrame, words: int, percent: int, order) -> DataFrame:
     """The pairs that are similar enough: overlaps counted per fragment, then summed per pair."""
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    ids = checkpoint(described.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("id").alias("id")).select("id"))
+    wanted = texts.join(_small(ids), "id", "left_semi")
+    fragments = checkpoint(wanted.mapInArrow(_fragments(words, order), "node long, part int, places array<long>"))
     first = fragments.select(F.col("node").alias("a"), "part", F.col("places").alias("x"))
     second = fragments.select(F.col("node").alias("b"), "part", F.col("places").alias("y"))
-    overlaps = (pairs.join(first, "a").join(second, ["b", "part"])
+    second = second.join(_small(checkpoint(pairs.select("b").distinct())), "b", "left_semi")
+    overlaps = (first.join(_small(pairs), "a").join(second, ["b", "part"])
                 .select("a", "b", "sizes", F.size(F.array_intersect("x", "y")).alias("overlap")))
-    return (overlaps.groupBy("a", "b", "sizes").agg(F.sum("overlap").alias("overlap"))
-            .filter(F.col("overlap") * 100 >= (F.col("sizes") - F.col("overlap")) * percent).select("a", "b"))
+    return checkpoint(overlaps.groupBy("a", "b", "sizes").agg(F.sum("overlap").alias("overlap"))
+                      .filter(F.col("overlap") * 100 >= (F.col("sizes") - F.col("overlap")) * percent).select("a", "b"))
 
 
 def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -198,21 +222,17 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
     order = spark.sparkContext.broadcast(_bucket_order(texts, words))
     described = checkpoint(texts.mapInArrow(_describe(words, order), "id long, n long, node long"))
 
-    prefixes = texts.mapInArrow(_prefixes(words, percent, order), "key long, node long, n int")
+    prefixes = texts.mapInArrow(_prefixes(words, percent, order), "key long, node long, n int, later int")
     repeated = prefixes.groupBy("key").agg(F.count(F.lit(1)).alias("c")).filter("c > 1").select("key")
     shared = prefixes.join(repeated, "key", "left_semi").distinct()
     shared = checkpoint(shared)
 
     pairs = checkpoint(_with_partners(shared, percent))
-    nodes = shared.select("node").distinct().join(described.groupBy("node").agg(F.min("id").alias("id")), "node")
-    wanted = texts.join(nodes.select("id"), "id", "left_semi")
-    fragments = checkpoint(wanted.mapInArrow(_fragments(words, order), "node long, part int, places array<long>"))
-
-    links = checkpoint(_links(pairs, fragments, percent))
+    links = _links(texts, described, pairs, words, percent, order)
     groups = connected_components(links)
-    more = checkpoint(_links(checkpoint(_across_groups(shared, groups, pairs, percent)), fragments, percent))
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
+    rest = checkpoint(_across_groups(shared, groups, pairs, percent))
+    if not rest.isEmpty():
+        groups = connected_components(links.unionByName(_links(texts, described, rest, words, percent, order)))
 
     placed = (described.filter("n > 0").join(groups, "node", "left")
               .select("id", "n", F.coalesce("component", "node").alias("g")))
