@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.fm_index import FMIndex
+from tillroll.llm.tables import small
 from tillroll.llm.words import ALPHANUMERIC, find_words, text_runs
+from tillroll.session import checkpoint
 
 WINDOW_WORDS = 10
 #: Benchmark words held in memory at once; larger benchmarks are searched block after block.
@@ -130,7 +132,7 @@ def _shard_rows(shard: Shard, batches: list[pa.RecordBatch], counts: list[np.nda
         spans, items = batch["spans"].to_pylist(), batch["items"].to_pylist()
         low, high = np.searchsorted(row, [first, first + len(batch)])
         hit, bounds = np.unique(row[low:high], return_index=True)
-        for r, a, b in zip(hit - first, bounds + low, np.append(bounds[1:] + low, high), strict=True):
+        for r, a, b in zip(hit - first, bounds + low, np.append(bounds, high - low)[1:] + low, strict=True):
             spans[r] = _merged(np.append(start[a:b], np.array([s["start"] for s in spans[r]], np.int64)),
                                np.append(end[a:b], np.array([s["end"] for s in spans[r]], np.int64)))
             items[r] = sorted({*items[r], *item[a:b].tolist()})
@@ -200,5 +202,5 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark passage, columns as they are."""
-    hit = find_passages(documents, benchmark).filter(F.size("spans") > 0).select("doc_id").distinct()
-    return documents.join(hit, "doc_id", "left_anti").select(*documents.columns)
+    hit = checkpoint(find_passages(documents, benchmark).filter(F.size("spans") > 0).select("doc_id").distinct())
+    return documents.join(small(hit), "doc_id", "left_anti").select(*documents.columns)

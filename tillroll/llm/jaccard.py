@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
+from tillroll.llm.tables import small
 from tillroll.llm.words import NOT_SPACE, find_words, mix, shingles, text_runs
 from tillroll.session import checkpoint
 
@@ -31,8 +32,6 @@ BUCKET_BITS = 18
 FRAGMENT_BITS = 3
 #: Common partners that each document is compared with first.
 PARTNERS = 2
-#: Tables of a few numbers a row are sent to all tasks up to this size, and shuffled beyond it.
-BROADCAST_ROWS = 1_000_000
 
 _LOW_BITS = np.uint64(64 - BUCKET_BITS)
 _LOW_MASK = np.uint64((1 << (64 - BUCKET_BITS)) - 1)
@@ -186,21 +185,16 @@ def _across_groups(shared: DataFrame, groups: DataFrame, tested: DataFrame, perc
     return _pairs(met).join(tested, ["a", "b"], "left_anti")
 
 
-def _small(table: DataFrame) -> DataFrame:
-    """The materialised table, to be sent to all tasks if it has few rows of a few numbers."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
-
 def _links(texts: DataFrame, described: DataFrame, pairs: DataFrame, words: int, percent: int, order) -> DataFrame:
     """The pairs that are similar enough: overlaps counted per fragment, then summed per pair."""
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     ids = checkpoint(described.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("id").alias("id")).select("id"))
-    wanted = texts.join(_small(ids), "id", "left_semi")
+    wanted = texts.join(small(ids), "id", "left_semi")
     fragments = checkpoint(wanted.mapInArrow(_fragments(words, order), "node long, part int, places array<long>"))
     first = fragments.select(F.col("node").alias("a"), "part", F.col("places").alias("x"))
     second = fragments.select(F.col("node").alias("b"), "part", F.col("places").alias("y"))
-    second = second.join(_small(checkpoint(pairs.select("b").distinct())), "b", "left_semi")
-    overlaps = (first.join(_small(pairs), "a").join(second, ["b", "part"])
+    second = second.join(small(checkpoint(pairs.select("b").distinct())), "b", "left_semi")
+    overlaps = (first.join(small(pairs), "a").join(second, ["b", "part"])
                 .select("a", "b", "sizes", F.size(F.array_intersect("x", "y")).alias("overlap")))
     return checkpoint(overlaps.groupBy("a", "b", "sizes").agg(F.sum("overlap").alias("overlap"))
                       .filter(F.col("overlap") * 100 >= (F.col("sizes") - F.col("overlap")) * percent).select("a", "b"))
@@ -255,6 +249,6 @@ def keep_one_per_group(documents: DataFrame) -> DataFrame:
     """
     groups = near_duplicate_groups(documents).filter("doc_id = component_id")
     kept = checkpoint(groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")))
-    once = documents.join(kept.filter("n = 1"), "doc_id", "left_semi")
-    repeated = documents.join(kept.filter("n > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(repeated).select(*documents.columns)
+    once, repeated = (documents.join(small(kept.filter(rows).select("doc_id")), "doc_id", "left_semi")
+                      for rows in ("n = 1", "n > 1"))
+    return once.unionByName(repeated.dropDuplicates(["doc_id"])).select(*documents.columns)

@@ -17,7 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.tables import small
 from tillroll.llm.words import text_runs
+from tillroll.session import checkpoint
 
 ORDER = 4
 #: Labelled documents per language that the models are estimated from, on average.
@@ -244,5 +246,5 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def in_known_language(documents: DataFrame) -> DataFrame:
     """The documents whose text fits one of the languages in ``lang``, columns as they are."""
     found = identify(documents, train(documents.filter(~held_out())))
-    return documents.join(found.filter("rejected").select("doc_id").distinct(), "doc_id", "left_anti") \
-        .select(*documents.columns)
+    rejected = checkpoint(found.filter("rejected").select("doc_id").distinct())
+    return documents.join(small(rejected), "doc_id", "left_anti").select(*documents.columns)
