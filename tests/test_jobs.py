@@ -117,14 +117,37 @@ def test_analytics_job_stops_on_orphan_keys(spark):
     root = fresh_dir()
     build_gold(spark, edge_lines(spark), root)
     # Drop one product from the gold dimension so fact rows point at nothing.
-    products = spark.read.parquet(layers.layer_path(root, "gold", "dim_product")).where("ProductKey <> 2")
-    layers.write_table(products, layers.layer_path(root, "gold_broken", "dim_product"))
-    for table in ("dim_customer", "dim_date", "fact_sales"):
-        layers.write_table(spark.read.parquet(layers.layer_path(root, "gold", table)),
-                           layers.layer_path(root, "gold_broken", table))
+    tables = layers.read_gold(spark, root).tables()
     broken = fresh_dir()
-    for table in ("dim_product", "dim_customer", "dim_date", "fact_sales"):
-        layers.write_table(spark.read.parquet(layers.layer_path(root, "gold_broken", table)),
-                           layers.layer_path(broken, "gold", table))
+    layers.publish({**tables, "dim_product": tables["dim_product"].where("ProductKey <> 2")}, broken)
     with pytest.raises(CheckFailed):
         run_analytics_job(spark, broken, broken)
+
+
+def test_stopped_publication_keeps_the_earlier_gold(spark):
+    root = fresh_dir()
+    build_gold(spark, edge_lines(spark), root)
+    before = {name: sorted(map(repr, df.collect())) for name, df in layers.read_gold(spark, root).tables().items()}
+    tables = layers.read_gold(spark, root).tables()
+    failing = tables["fact_sales"].withColumn("Quantity", F.raise_error(F.lit("stopped")).cast("long"))
+    with pytest.raises(Exception, match="stopped"):
+        layers.publish({"dim_product": tables["dim_product"].limit(0), "fact_sales": failing}, root)
+    assert {name: sorted(map(repr, df.collect())) for name, df in layers.read_gold(spark, root).tables().items()} == before
+
+
+def test_gold_needs_only_the_source_columns(spark):
+    root = fresh_dir()
+    build_gold(spark, edge_lines(spark).drop("SourceFile", "LoadedAt"), root)
+    assert layers.read_gold(spark, root).fact_sales.count() > 0
+
+
+def test_lines_without_key_are_set_aside(spark):
+    lines = edge_lines(spark)
+    sale = lines.where("Quantity > 0 and UnitPrice > 0 and CustomerID is not null and Description is not null").limit(1)
+    lost = sale.withColumn("StockCode", F.lit(None).cast("string")).unionByName(
+        sale.withColumn("CustomerID", F.lit("no country")).withColumn("Country", F.lit(None).cast("string")))
+    root = fresh_dir()
+    build_gold(spark, lines.unionByName(lost), root, set_aside_unkeyed=True)
+    aside = spark.read.parquet(layers.layer_path(root, "silver", "unkeyed_lines"))
+    assert aside.where("StockCode is null").count() == 1
+    assert aside.where("CustomerID = 'no country'").count() == 1

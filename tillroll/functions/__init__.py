@@ -1,11 +1,11 @@
 """Column-level helpers: text normalisation, calendar attributes and exact money sums."""
 
 from tillroll.functions.calendar import calendar_columns, date_key, month_name, weekday_name, weekday_number, year_month
-from tillroll.functions.money import MONEY_SCALE, money_sum, money_sum_units, money_units, sql_money_sum, units_to_money
+from tillroll.functions.money import money_sum, sql_money_sum
 from tillroll.functions.text import UNICODE_WHITESPACE, normalize_name, strip_unicode_space
 
 __all__ = [
-    "MONEY_SCALE", "UNICODE_WHITESPACE", "calendar_columns", "date_key", "money_sum", "money_sum_units",
-    "money_units", "month_name", "normalize_name", "sql_money_sum", "strip_unicode_space", "units_to_money",
+    "UNICODE_WHITESPACE", "calendar_columns", "date_key", "money_sum", 
+    "month_name", "normalize_name", "sql_money_sum", "strip_unicode_space",
     "weekday_name", "weekday_number", "year_month",
 ]

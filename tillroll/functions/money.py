@@ -1,47 +1,16 @@
-"""Order-independent money sums.
-
-Summing doubles gives a result that depends on the order rows meet, so the same
-data could total differently on another partitioning or after a task retry. Line
-amounts are therefore summed as whole numbers of 1/10,000 currency units: integer
-addition is exact and associative, and as fast as adding doubles. The total turns
-back into a double at the end. With ANSI arithmetic on, a total beyond the range of
-a long (about 9.2e14 currency units in one group) raises an error instead of
-wrapping around.
-"""
+"""Sums of money: line amounts are added as the doubles they are, without rounding."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY_SCALE = 4
-UNITS_PER_CURRENCY = 10 ** MONEY_SCALE
-
-
-def _col(col: Column | str) -> Column:
-    return F.col(col) if isinstance(col, str) else col
-
-
-def money_units(col: Column | str) -> Column:
-    """A line amount as a whole number of 1/10,000 units (half-up rounding)."""
-    return F.round(_col(col) * F.lit(UNITS_PER_CURRENCY)).cast("long")
-
-
-def units_to_money(units: Column | str) -> Column:
-    """Whole units back to a currency amount as a double."""
-    return _col(units) / F.lit(float(UNITS_PER_CURRENCY))
-
-
-def money_sum_units(col: Column | str) -> Column:
-    """Exact sum of line amounts, in whole units (a long), for further exact arithmetic."""
-    return F.sum(money_units(col))
-
 
 def money_sum(col: Column | str) -> Column:
-    """Exact sum of line amounts, returned as a double (null over no rows)."""
-    return units_to_money(money_sum_units(col))
+    """Sum of amounts as a double (null over no rows). Totals may differ in their last bits between runs."""
+    return F.sum(col).cast("double")
 
 
 def sql_money_sum(expr: str) -> str:
-    """The same exact sum in SQL, for the DuckDB test queries."""
-    return f"CAST(SUM(CAST({expr} AS DECIMAL(28,{MONEY_SCALE}))) AS DOUBLE)"
+    """The same sum in SQL, for the test queries."""
+    return f"CAST(SUM({expr}) AS DOUBLE)"

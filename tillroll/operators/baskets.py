@@ -2,8 +2,7 @@
 
 A basket is the set of distinct stock codes on one invoice. Itemsets are mined
 with Spark ML's FP-growth (parallel FP-growth: transactions are split into
-item-conditional groups that are mined independently), which never enumerates
-candidate pairs by joining baskets with themselves. A basket holds at most one
+item-conditional groups that are mined independently). Pairs are counted directly. A basket holds at most one
 entry per product, so its size is bounded by the product catalogue.
 """
 
@@ -15,17 +14,10 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.dimensions import DIM_PRODUCT_SQL, FACT_SALES_SQL, broadcast_if_small
+from tillroll.operators.dimensions import DIM_PRODUCT_SQL, FACT_SALES_SQL
 from tillroll.session import checkpoint
 
 
-def baskets(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per invoice: its distinct stock codes, sorted in code-point order."""
-    codes = broadcast_if_small(products.select("ProductKey", "StockCode"))
-    lines = fact.where(F.col("InvoiceNo").isNotNull()).select("InvoiceNo", "ProductKey").join(codes, "ProductKey")
-    return lines.groupBy("InvoiceNo").agg(F.array_sort(F.collect_set("StockCode")).alias("items"))
-
-
 def baskets_from_wide(wide: DataFrame) -> DataFrame:
     """Baskets from the wide view: the dimension's stock codes of each numbered invoice."""
     lines = wide.where(F.col("InvoiceNo").isNotNull() & F.col("StockCode").isNotNull())
@@ -59,13 +51,21 @@ def frequent_itemsets(basket_sets: DataFrame, min_support: float = 0.02) -> Data
 
 
 def product_pair_counts(basket_sets: DataFrame, min_invoices: int = 20) -> DataFrame:
-    """Unordered product pairs held together by at least ``min_invoices`` baskets."""
-    basket_sets = _materialised(basket_sets)
-    total = basket_sets.count()
-    mined = _mine(basket_sets, float(min_invoices), total).where(F.size("items") == 2)
-    pair = F.array_sort("items")
-    return mined.select(pair[0].alias("StockCodeA"), pair[1].alias("StockCodeB"),
-                        F.col("freq").alias("Invoices"), (F.col("freq") / F.lit(total)).alias("Support"))
+    """Unordered product pairs held together by at least ``min_invoices`` baskets.
+
+    Only products on that many baskets can be in such a pair, so the others are left out
+    before each basket's pairs are listed. A join lists them, so that Spark can split a very
+    large basket over tasks.
+    """
+    numbered = _materialised(basket_sets.withColumn("basket", F.monotonically_increasing_id()))
+    total = numbered.count()
+    lines = numbered.select("basket", F.explode("items").alias("StockCodeA"))
+    common = lines.groupBy("StockCodeA").count().where(F.col("count") >= min_invoices).select("StockCodeA")
+    lines = lines.join(common, "StockCodeA", "left_semi")
+    pairs = lines.join(lines.withColumnRenamed("StockCodeA", "StockCodeB"), "basket").where("StockCodeA < StockCodeB")
+    return (pairs.groupBy("StockCodeA", "StockCodeB").agg(F.count(F.lit(1)).alias("Invoices"))
+            .where(F.col("Invoices") >= min_invoices)
+            .withColumn("Support", F.col("Invoices") / F.lit(total)))
 
 
 def association_rules(itemsets: DataFrame, min_confidence: float = 0.3) -> DataFrame:
@@ -74,6 +74,7 @@ def association_rules(itemsets: DataFrame, min_confidence: float = 0.3) -> DataF
     Every subset of a frequent set is frequent, so each rule finds its antecedent's and
     its consequent's counts among the itemsets themselves.
     """
+    itemsets = checkpoint(itemsets)
     rules = (itemsets.where(F.col("Size") >= 2)
              .select("Items", "Invoices", "Support", F.explode("Items").alias("Consequent"))
              .withColumn("Antecedent", F.array_except("Items", F.array("Consequent"))))

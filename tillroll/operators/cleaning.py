@@ -70,6 +70,20 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     return raw.transform(keep_valid_sales).transform(add_sale_columns)
 
 
+def split_unkeyed(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Clean lines that every dimension can key, and those that one can't.
+
+    A line needs a stock code and a date, and its customer needs a country on at least one
+    line that has both.
+    """
+    complete = F.col("StockCode").isNotNull() & F.col("InvoiceDate").isNotNull()
+    placed = (sales.where(complete & F.col("Country").isNotNull()).select("CustomerID").distinct())
+    usable = sales.where(complete)
+    keyed = usable.join(placed, "CustomerID", "left_semi").select(*sales.columns)
+    homeless = usable.join(placed, "CustomerID", "left_anti").select(*sales.columns)
+    return keyed, sales.where(~complete).unionByName(homeless)
+
+
 REJECT_REASONS = ["quantity_not_positive", "price_not_positive", "missing_description", "missing_customer"]
 
 

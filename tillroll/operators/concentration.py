@@ -2,8 +2,8 @@
 
 Ranking and the running revenue share need a global order. They run through the
 range-partitioned numbering in ``tillroll.operators.numbering``, never through a
-window over the whole table in one task. Running sums are exact whole money units,
-so the cumulative share ends at exactly 1.
+window over the whole table in one task. The total is the last running sum, so the
+cumulative share ends at exactly 1.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import money_units, units_to_money
 from tillroll.operators.marts import CUSTOMER_SALES_SUMMARY_SQL, PRODUCT_SALES_SUMMARY_SQL
 from tillroll.operators.numbering import rank_with_running_sum
 
@@ -19,18 +18,20 @@ from tillroll.operators.numbering import rank_with_running_sum
 def revenue_concentration(summary: DataFrame, key: str, label: str, share: float = 0.8) -> DataFrame:
     """Rank rows by Revenue (largest first, ties to the smaller key) with shares of the total.
 
+    Revenues that only differ beyond the sixth decimal are ties, as sums of doubles may.
+
     InTopShare marks the shortest prefix of ranks whose cumulative share reaches ``share``:
     a row is in it when the share before it is still below ``share``.
     """
-    rows = summary.select(key, label, "Revenue").withColumn("_revenue", money_units("Revenue"))
-    ranked = rank_with_running_sum(rows, [F.desc("Revenue"), F.asc(key)], "Rank", "_revenue",
+    rows = summary.select(key, label, "Revenue")
+    ranked = rank_with_running_sum(rows, [F.desc(F.round("Revenue", 6)), F.asc(key)], "Rank", "Revenue",
                                    "_running", total_name="_total")
-    total = units_to_money("_total")
-    before = units_to_money(F.col("_running") - F.col("_revenue"))
+    total = F.col("_total")
+    before = F.col("_running") - F.col("Revenue")
     return ranked.select(
         key, label, "Revenue", "Rank",
         F.try_divide(F.col("Revenue"), total).alias("RevenueShare"),
-        F.try_divide(units_to_money("_running"), total).alias("CumulativeShare"),
+        F.try_divide("_running", total).alias("CumulativeShare"),
         (F.try_divide(before, total) < F.lit(share)).alias("InTopShare"),
     )
 
@@ -47,10 +48,10 @@ def customer_revenue_concentration(customers: DataFrame, share: float = 0.8) ->
 
 def _concentration_sql(summary_sql: str, key: str, label: str, share: float = 0.8) -> str:
     return f"""
-WITH s AS (SELECT {key}, {label}, Revenue, CAST(Revenue AS DECIMAL(28,4)) AS r FROM ({summary_sql})),
+WITH s AS (SELECT {key}, {label}, Revenue, Revenue AS r FROM ({summary_sql})),
 t AS (SELECT sum(r) AS total FROM s),
-k AS (SELECT s.*, CAST(row_number() OVER (ORDER BY Revenue DESC, {key}) AS BIGINT) AS Rank,
-             sum(r) OVER (ORDER BY Revenue DESC, {key} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running
+k AS (SELECT s.*, CAST(row_number() OVER (ORDER BY round(Revenue, 6) DESC, {key}) AS BIGINT) AS Rank,
+             sum(r) OVER (ORDER BY round(Revenue, 6) DESC, {key} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running
       FROM s)
 SELECT {key}, {label}, Revenue, Rank,
        Revenue / CAST(total AS DOUBLE) AS RevenueShare,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import money_sum, money_sum_units, sql_money_sum, units_to_money
+from tillroll.functions.money import money_sum, sql_money_sum
 from tillroll.operators.dimensions import SALES_ANALYSIS_SQL
 
 
@@ -36,7 +36,7 @@ def _customer_months(wide: DataFrame, customer: str) -> DataFrame:
     """One row per (customer, month with a purchase), with the month's revenue as a decimal."""
     return (wide.where(F.col(customer).isNotNull() & F.col("Date").isNotNull())
             .groupBy(customer, F.trunc("Date", "month").alias("Month"))
-            .agg(money_sum_units("Revenue").alias("_revenue")))
+            .agg(money_sum("Revenue").alias("_revenue")))
 
 
 def customer_monthly_cohorts(wide: DataFrame) -> DataFrame:
@@ -57,12 +57,12 @@ def new_vs_returning_customers(wide: DataFrame) -> DataFrame:
     months = _customer_months(wide, "CustomerID")
     is_new = F.col("Month") == F.min("Month").over(Window.partitionBy("CustomerID"))
     flagged = months.withColumn("_new", is_new)
-    zero = F.lit(0).cast("long")
+    zero = F.lit(0.0)
     return (flagged.groupBy("Month")
             .agg(F.count_if(F.col("_new")).alias("NewCustomers"),
                  F.count_if(~F.col("_new")).alias("ReturningCustomers"),
-                 units_to_money(F.coalesce(F.sum(F.when(F.col("_new"), F.col("_revenue"))), zero)).alias("NewRevenue"),
-                 units_to_money(F.coalesce(F.sum(F.when(~F.col("_new"), F.col("_revenue"))), zero))
+                 F.coalesce(F.sum(F.when(F.col("_new"), F.col("_revenue"))), zero).alias("NewRevenue"),
+                 F.coalesce(F.sum(F.when(~F.col("_new"), F.col("_revenue"))), zero)
                  .alias("ReturningRevenue"))
             .select(F.date_format("Month", "yyyy-MM").alias("YearMonth"), "NewCustomers", "ReturningCustomers",
                     "NewRevenue", "ReturningRevenue"))
@@ -146,7 +146,7 @@ FROM c JOIN s ON c.Cohort = s.Cohort
 """
 
 NEW_VS_RETURNING_CUSTOMERS_SQL = f"""
-WITH m AS (SELECT CustomerID, date_trunc('month', Date) AS Month, sum(CAST(Revenue AS DECIMAL(28,4))) AS r
+WITH m AS (SELECT CustomerID, date_trunc('month', Date) AS Month, sum(Revenue) AS r
            FROM {_W} WHERE CustomerID IS NOT NULL AND Date IS NOT NULL GROUP BY ALL),
 a AS (SELECT *, Month = min(Month) OVER (PARTITION BY CustomerID) AS is_new FROM m)
 SELECT strftime(Month, '%Y-%m') AS YearMonth,

@@ -99,20 +99,23 @@ def number_rows(df: DataFrame, order_by: list[Column], name: str,
 def rank_with_running_sum(df: DataFrame, order_by: list[Column], rank_name: str,
                           value: str, running_name: str, total_name: str | None = None,
                           partitions: int | None = None) -> DataFrame:
-    """Add a 1..N rank and the running sum of ``value`` (an exact number) along ``order_by``.
+    """Add a 1..N rank and the running sum of ``value`` along ``order_by``.
 
     Within a partition a window over the partition index gives the local running sum;
     the counts and totals of the partitions before it (one row per partition, brought
-    to the driver) supply the offsets, and their sum the grand total.
+    to the driver) supply the offsets. The grand total is the last running sum itself, so
+    the last share of it is exactly one.
     """
     ranged = _ranged(df, order_by, partitions)
     local_order = Window.partitionBy(_PART).orderBy(*order_by) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_rows"), F.sum(value).alias("_total")).collect()
+    ranged = ranged.withColumn("_local_sum", F.sum(value).over(local_order))
+    totals = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_rows"),
+                                       F.max_by("_local_sum", _LOCAL).alias("_total")).collect()
     row_offsets, _ = _prefix_offsets({r[_PART]: r["_rows"] for r in totals})
     sum_offsets, grand_total = _prefix_offsets({r[_PART]: r["_total"] or 0 for r in totals})
     value_type = dict(ranged.dtypes)[value]
-    out = (ranged.withColumn("_local_sum", F.sum(value).over(local_order))
+    out = (ranged
            .withColumn(rank_name, (_lookup(row_offsets, F.col(_PART)) + F.col(_LOCAL)).cast("long"))
            .withColumn(running_name, (F.col("_local_sum") + _lookup(sum_offsets, F.col(_PART))).cast(value_type)))
     if total_name:

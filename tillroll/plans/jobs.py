@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tillroll.operators import cleaning, dimensions, marts, quality
-from tillroll.schemas import RAW_COLUMNS, SILVER_ADDED
+from tillroll.plans import feeds
+from tillroll.schemas import SILVER_ADDED
 from tillroll.session import scratch_path
 from tillroll.sources import layers
 from tillroll.sources.tables import read_invoice_lines
@@ -19,17 +20,19 @@ from tillroll.sources.tables import read_invoice_lines
 SHAPE_SCHEMA = StructType([StructField("TableName", StringType()), StructField("Rows", LongType()),
                            StructField("Columns", IntegerType())])
 
-SILVER_COLUMNS = RAW_COLUMNS + SILVER_ADDED
-
 
 def _report(df: DataFrame, root: str, name: str) -> None:
     """Small diagnostic tables go next to the layers they describe."""
     layers.write_table(df, layers.layer_path(root, "reports", name))
 
 
-def build_gold(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
+def build_gold(spark: SparkSession, raw: DataFrame, root: str, set_aside_unkeyed: bool = False) -> DataFrame:
     """Raw lines to bronze, silver and a validated gold star under ``root``.
 
+    ``raw`` needs the eight source columns; any others ride along to silver. With
+    ``set_aside_unkeyed``, cleaned lines that no dimension can hold go to
+    ``silver/unkeyed_lines`` instead of failing the checks.
+
     Each layer is written and read back before the next one starts, so every later
     step scans Parquet instead of recomputing the earlier ones. Returns the rows and
     columns of the four gold tables. Raises ``CheckFailed`` (and writes no gold) when
@@ -41,14 +44,19 @@ def build_gold(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     _report(profile, root, "quality_profile")
     _report(loss, root, "row_loss_report")
 
-    silver_path = layers.write_silver(cleaning.clean_sales(bronze), root)
+    sales, kept = cleaning.clean_sales(bronze), counts["kept"]
+    if set_aside_unkeyed:
+        sales, unkeyed = cleaning.split_unkeyed(sales)
+        layers.write_table(unkeyed, layers.layer_path(root, "silver", "unkeyed_lines"))
+        kept -= layers.read_table(spark, layers.layer_path(root, "silver", "unkeyed_lines")).count()
+    silver_path = layers.write_silver(sales, root)
     layers.write_table(cleaning.rejected_lines(bronze), layers.layer_path(root, "silver", "rejected_lines"))
-    silver = layers.read_table(spark, silver_path, [c for c in SILVER_COLUMNS])
+    silver = layers.read_table(spark, silver_path, [*raw.columns, *SILVER_ADDED])
     _report(quality.product_description_conflicts(silver), root, "product_description_conflicts")
     _report(quality.customer_country_conflicts(silver), root, "customer_country_conflicts")
 
     star = dimensions.build_star(silver)
-    checks = quality.validate_star(silver, star, silver_rows=counts["kept"])
+    checks = quality.validate_star(silver, star, silver_rows=kept)
     _report(checks, root, "validate_star")
     quality.raise_on_failure(checks, "validate_star")
 
@@ -87,6 +95,14 @@ def build_gold_star(spark: SparkSession, root: str) -> DataFrame:
     return build_gold(spark, read_invoice_lines(spark, root), scratch_path(spark, "gold"))
 
 
+def build_gold_all_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Build gold from the landed lines, CSV exports and workbooks in ``root`` together; returns the fact."""
+    work = scratch_path(spark, "gold-all-feeds")
+    layers.write_table(feeds.quarantine_export_lines(spark, root), layers.layer_path(work, "bronze", "unparsed_export_lines"))
+    build_gold(spark, feeds.union_raw_sources(spark, root), work, set_aside_unkeyed=True)
+    return layers.read_gold(spark, work).fact_sales
+
+
 def run_analytics(spark: SparkSession, root: str) -> DataFrame:
     """Build gold from the landed lines in ``root``, then run the analysis job over it."""
     work = scratch_path(spark, "analytics")

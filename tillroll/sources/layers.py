@@ -1,16 +1,19 @@
 """Parquet layers: bronze, silver, gold and analysis tables under one root folder.
 
 Every write replaces the previous run's table at that path, so re-running a job
-gives the same tables instead of adding to them.
+gives the same tables instead of adding to them. Gold is replaced by switching to a new
+build, because its four tables belong together.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.dimensions import Star
-from tillroll.schemas import FACT_COLUMNS, GOLD_TABLES
+from tillroll.schemas import GOLD_TABLES
 
 
 def layer_path(root: str, layer: str, table: str) -> str:
@@ -65,24 +68,39 @@ def sorted_for_publish(star: Star, partitions: int | None = None) -> dict[str, D
     }
 
 
-def write_gold(star: Star, root: str) -> dict[str, str]:
-    paths = {}
-    for name, df in sorted_for_publish(star).items():
-        paths[name] = layer_path(root, "gold", name)
+def publish(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
+    """Write the gold tables as one unit: readers see all of them or none.
+
+    Each build gets a folder of its own, and only then a row in ``gold/published`` that names
+    it. A run that stops before that leaves the earlier build in place.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    build = f"build-{uuid.uuid4().hex[:12]}"
+    paths = {name: layer_path(root, f"gold/{build}", name) for name in tables}
+    for name, df in tables.items():
         write_table(df, paths[name])
+    row = spark.range(1).select(F.current_timestamp().alias("PublishedAt"), F.lit(build).alias("Build"))
+    row.coalesce(1).write.mode("append").parquet(layer_path(root, "gold", "published"))
     return paths
 
 
+def write_gold(star: Star, root: str) -> dict[str, str]:
+    return publish(sorted_for_publish(star), root)
+
+
+def gold_path(spark: SparkSession, root: str, table: str) -> str:
+    """Where a table of the build published last lies."""
+    last = spark.read.parquet(layer_path(root, "gold", "published")).agg(F.max_by("Build", "PublishedAt")).first()[0]
+    return layer_path(root, f"gold/{last}", table)
+
+
 def read_gold(spark: SparkSession, root: str) -> Star:
-    """The four gold tables, scanned lazily with their stored column order."""
-    tables = {name: read_table(spark, layer_path(root, "gold", name), cols) for name, cols in GOLD_TABLES.items()}
+    """The four gold tables of one build, scanned lazily with their stored column order."""
+    folder = gold_path(spark, root, "")
+    tables = {name: read_table(spark, f"{folder}{name}", cols) for name, cols in GOLD_TABLES.items()}
     return Star(tables["fact_sales"], tables["dim_product"], tables["dim_customer"], tables["dim_date"])
 
 
 def table_sizes(tables: dict[str, DataFrame]) -> list[tuple[str, int, int]]:
     """(name, rows, columns) of each table."""
     return [(name, df.count(), len(df.columns)) for name, df in tables.items()]
-
-
-def fact_columns(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c) for c in FACT_COLUMNS])

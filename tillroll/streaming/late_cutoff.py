@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.calendar import hour_start, ntz_literal
-from tillroll.functions.money import money_sum_units, units_to_money
+from tillroll.functions.money import money_sum
 from tillroll.operators.cleaning import clean_sales
 from tillroll.streaming.sources import landed_lines_stream, write_batch
 
@@ -79,7 +79,7 @@ class HourlyLateCutoff:
 
         counted = flagged.where(~F.col("_late"))
         partials = counted.groupBy(hour_start(F.col("InvoiceDate")).alias("WindowStart")).agg(
-            money_sum_units("Revenue").alias("Revenue"), F.count(F.lit(1)).alias("Lines"))
+            money_sum("Revenue").alias("Revenue"), F.count(F.lit(1)).alias("Lines"))
         write_batch(partials, self.partials_dir, batch_id)
 
         stats = batch.agg(
@@ -109,7 +109,7 @@ class HourlyLateCutoff:
         if closed_from is not None:
             newly_closed = newly_closed & (hour_end > ntz_literal(closed_from))
         emitted = (totals.where(newly_closed).groupBy("WindowStart")
-                   .agg(units_to_money(F.sum("Revenue")).alias("Revenue"), F.sum("Lines").alias("Lines")))
+                   .agg(F.sum("Revenue").alias("Revenue"), F.sum("Lines").alias("Lines")))
         write_batch(emitted, self.emitted_dir, batch_id)
 
     def start(self, spark: SparkSession, landing_dir: str, checkpoint_dir: str, files_per_trigger: int = 1000,
@@ -122,7 +122,7 @@ class HourlyLateCutoff:
     def hourly_revenue(self, spark: SparkSession) -> DataFrame:
         """Every hour with a counted line: emitted (closed) hours and those still open."""
         partials = spark.read.parquet(self.partials_dir)
-        return partials.groupBy("WindowStart").agg(units_to_money(F.sum("Revenue")).alias("Revenue"),
+        return partials.groupBy("WindowStart").agg(F.sum("Revenue").alias("Revenue"),
                                                    F.sum("Lines").alias("Lines"))
 
     def emitted_hours(self, spark: SparkSession) -> DataFrame:

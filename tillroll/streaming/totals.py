@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.calendar import year_month
-from tillroll.functions.money import money_sum_units, units_to_money
+from tillroll.functions.money import money_sum
 from tillroll.operators.cleaning import clean_sales
 from tillroll.streaming.sources import landed_lines_stream, write_batch
 
@@ -25,7 +25,7 @@ def start_keyed_totals(lines: DataFrame, keys: dict[str, Column], changes_dir: s
                        available_now: bool = True) -> StreamingQuery:
     """Running revenue, line and unit totals per key, written to a changelog."""
     totals = lines.groupBy(*[expr.alias(name) for name, expr in keys.items()]).agg(
-        money_sum_units("Revenue").alias("Revenue"),
+        money_sum("Revenue").alias("Revenue"),
         F.count(F.lit(1)).alias("Lines"),
         F.sum("Quantity").alias("Units"),
     )
@@ -55,7 +55,7 @@ def daily_revenue(spark: SparkSession, changes_dir: str) -> DataFrame:
     """Per day: revenue, clean lines, units and distinct invoices, from the latest totals."""
     current = latest_totals(spark, changes_dir, ["Date", "InvoiceNo"])
     return current.groupBy("Date").agg(
-        units_to_money(F.sum("Revenue")).alias("Revenue"),
+        F.sum("Revenue").alias("Revenue"),
         F.sum("Lines").alias("Lines"),
         F.sum("Units").alias("Units"),
         F.count("InvoiceNo").alias("Orders"),
@@ -76,7 +76,7 @@ def monthly_sales_summary(spark: SparkSession, changes_dir: str) -> DataFrame:
     current = latest_totals(spark, changes_dir, ["Year", "MonthNumber", "InvoiceNo", "CustomerID"])
     label = year_month(F.make_date("Year", "MonthNumber", F.lit(1)))
     return (current.groupBy("Year", "MonthNumber")
-            .agg(units_to_money(F.sum("Revenue")).alias("Revenue"),
+            .agg(F.sum("Revenue").alias("Revenue"),
                  F.countDistinct("InvoiceNo").alias("Orders"),
                  F.sum("Units").alias("Units"),
                  F.countDistinct("CustomerID").alias("Customers"))
