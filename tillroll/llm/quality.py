@@ -184,8 +184,9 @@ def train(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, Network]
     width = 2 * WIDTH + FORM
     if rows.empty:
         return vectors, Network(np.zeros(width), np.ones(width), np.zeros((width + 1, HIDDEN)), np.zeros(HIDDEN + 1), 1.0)
-    rows = rows.assign(key=rows["input"].map(lambda x: x.tobytes())).sort_values(["key", "label"])
-    return vectors, fit(np.stack(rows["input"]), rows["label"].to_numpy())
+    inputs, labels = np.array(rows["input"].tolist(), dtype=np.float32), rows["label"].to_numpy()
+    order = np.lexsort((labels, *inputs.T))
+    return vectors, fit(inputs[order], labels[order])
 
 
 def score(documents: DataFrame, model: tuple[np.ndarray, Network]) -> DataFrame:
