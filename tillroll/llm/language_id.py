@@ -1,8 +1,8 @@
 """Language identification with character language models, one per language.
 
 The models are interpolated Kneser-Ney models of order 4, estimated from n-gram counts
-that Spark gathers from a bounded sample of labelled documents. Their n-grams are packed
-into 64-bit keys and kept in sorted arrays. A text gets the language whose model needs the
+that Spark gathers from all labelled documents. N-grams too rare to matter are left out, which
+bounds a model's size. The others are packed into 64-bit keys and kept in sorted arrays. A text gets the language whose model needs the
 fewest bits per character; a text that even this model predicts far worse than the
 documents it was calibrated on is rejected.
 """
@@ -22,9 +22,12 @@ from tillroll.llm.words import text_runs
 from tillroll.session import checkpoint
 
 ORDER = 4
-#: Labelled documents per language that the models are estimated from, on average.
-SAMPLE_ROWS = 2000
-#: Share of the sample that only calibrates the rejection limit.
+#: Least share of its language's characters that an n-gram must end in to be kept: a language has
+#: at most 1 / LEAST_SHARE n-grams.
+LEAST_SHARE = 2e-6
+#: Counts that a task holds before it passes them on.
+HELD_COUNTS = 4_000_000
+#: Share of the labelled documents that only calibrates the rejection limit.
 CALIBRATION_SHARE = 0.1
 #: Rejected: worse than the calibration mean by so many standard deviations.
 REJECT_DEVIATIONS = 8.0
@@ -138,9 +141,27 @@ def estimate(languages: list[str], language: np.ndarray, gram: np.ndarray, count
     return model
 
 
+def _summed(language: np.ndarray, gram: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One count per language and n-gram."""
+    order = np.lexsort((gram, language))
+    language, gram, n = language[order], gram[order], n[order]
+    first = np.flatnonzero(np.append(True, (np.diff(language) != 0) | (gram[1:] != gram[:-1]))[:len(gram)])
+    return language[first], gram[first], np.add.reduceat(n, first) if len(first) else n
+
+
 def _count_grams(languages: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters, number = _letter_table(), {name: i for i, name in enumerate(languages)}
+        none = np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        held, waiting = [none], 0
+
+        def summed() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            return _summed(*map(np.concatenate, zip(*held, strict=True)))
+
+        def rows(counts) -> pa.RecordBatch:
+            language, gram, n = counts
+            return pa.record_batch([pa.array(language), pa.array(gram.view(np.int64)), pa.array(n)],
+                                   ["language", "gram", "n"])
         for batch in batches:
             labels = np.array([number[x] for x in batch.column(0).to_pylist()], dtype=np.int64)
             for texts in text_runs(batch.column(1), 4 << 20):
@@ -148,8 +169,15 @@ def _count_grams(languages: list[str]):
                 owner = np.repeat(labels[texts.first:texts.first + len(bounds) - 1], np.diff(bounds))
                 for label in np.unique(owner):
                     key, n = np.unique(gram[owner == label], return_counts=True)
-                    yield pa.record_batch([pa.array(np.full(len(key), label)), pa.array(key.view(np.int64)), pa.array(n)],
-                                          ["language", "gram", "n"])
+                    held.append((np.full(len(key), label), key, n))
+                    waiting += len(key)
+                if waiting > HELD_COUNTS:
+                    held = [summed()]
+                    waiting = len(held[0][0])
+                    if waiting > HELD_COUNTS // 2:
+                        yield rows(held[0])
+                        held, waiting = [none], 0
+        yield rows(summed())
     return run
 
 
@@ -187,27 +215,26 @@ _SCORED = "id long, lang_pred string, score double, bits double, length long"
 
 
 def train(labelled: DataFrame) -> Model:
-    """Models from ``labelled`` (text, lang), sampled down to SAMPLE_ROWS documents per language.
+    """Models from all of ``labelled`` (text, lang).
 
-    Rows without text or language are left out. The sample depends only on the texts.
+    Rows without text or language are left out. Which documents calibrate depends only on
+    their texts.
     """
     spark = labelled.sparkSession
     rows = labelled.select("lang", "text").filter("lang is not null and text is not null")
-    found = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    languages = sorted(found)
+    languages = sorted(r["lang"] for r in rows.select("lang").distinct().collect())
     if not languages:
         return Model([], [], [], [], [])
-    share = F.create_map(*[F.lit(x) for name in languages for x in (name, min(1.0, SAMPLE_ROWS / found[name]))])
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    sample = rows.withColumn("draw", draw / share[F.col("lang")]).filter("draw < 1")
-    counted = (sample.filter(F.col("draw") >= CALIBRATION_SHARE).select("lang", "text")
-               .mapInArrow(_count_grams(languages), "language long, gram long, n long")
-               .groupBy("language", "gram").agg(F.sum("n").alias("n")).toPandas())
-    if counted.empty:
+    calibrates = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(CALIBRATION_SHARE * 1_000_000)
+    counts = checkpoint(rows.filter(~calibrates).mapInArrow(_count_grams(languages), "language long, gram long, n long")
+                        .groupBy("language", "gram").agg(F.sum("n").alias("n")))
+    totals = {r["language"]: r["n"] for r in counts.groupBy("language").agg(F.sum("n").alias("n")).collect()}
+    if not totals:
         return Model([], [], [], [], [])
-    model = estimate(languages, counted["language"].to_numpy(), counted["gram"].to_numpy().view(np.uint64),
-                     counted["n"].to_numpy())
-    calibration = (sample.filter(F.col("draw") < CALIBRATION_SHARE).select(F.lit(0).cast("long").alias("id"), "text")
+    least = F.array(*[F.lit(totals.get(i, 0) * LEAST_SHARE) for i in range(len(languages))])
+    kept = counts.filter(F.col("n") >= least[F.col("language").cast("int")]).toPandas()
+    model = estimate(languages, kept["language"].to_numpy(), kept["gram"].to_numpy().view(np.uint64), kept["n"].to_numpy())
+    calibration = (rows.filter(calibrates).select(F.lit(0).cast("long").alias("id"), "text")
                    .mapInArrow(_score(spark.sparkContext.broadcast(model)), _SCORED)
                    .filter("length >= 100").agg(F.avg("bits"), F.stddev("bits")).first())
     return model._replace(mean=calibration[0] or 8.0, deviation=calibration[1] or 1.0)
