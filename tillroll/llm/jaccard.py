@@ -217,9 +217,8 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
     described = checkpoint(texts.mapInArrow(_describe(words, order), "id long, n long, node long"))
 
     prefixes = texts.mapInArrow(_prefixes(words, percent, order), "key long, node long, n int, later int")
-    repeated = prefixes.groupBy("key").agg(F.count(F.lit(1)).alias("c")).filter("c > 1").select("key")
-    shared = prefixes.join(repeated, "key", "left_semi").distinct()
-    shared = checkpoint(shared)
+    repeated = checkpoint(prefixes.groupBy("key").agg(F.count(F.lit(1)).alias("c")).filter("c > 1").select("key"))
+    shared = checkpoint(prefixes.join(small(repeated), "key", "left_semi").distinct())
 
     pairs = checkpoint(_with_partners(shared, percent))
     links = _links(texts, described, pairs, words, percent, order)
