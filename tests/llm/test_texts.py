@@ -13,10 +13,10 @@ from tillroll.llm import language_id, licences, personal_data, quality, token_co
 
 def test_languages_of_unseen_texts(make):
     learnt = language_id.train(make([prose(i, 80, la) for i in range(60) for la in ("en", "fr")], ["en", "fr"] * 60))
-    texts = [prose(901), prose(902, 60, "fr"), None, "123 !!", ""]
+    texts = [prose(901), prose(902, 60, "fr"), None, "123 !!", "", prose(903) + " " + prose(904, 60, "fr"), "ЖЩЪ ЫЭЮ " * 40]
     found = {r["doc_id"]: r for r in language_id.identify(make(texts), learnt).collect()}
     assert [found[i]["lang_pred"] for i in range(5)] == ["en", "fr", "und", "und", "und"]
-    assert [found[i]["rejected"] for i in range(5)] == [False, False, True, True, True]
+    assert [found[i]["rejected"] for i in range(7)] == [False, False, True, True, True, False, True]
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 

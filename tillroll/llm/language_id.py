@@ -3,8 +3,8 @@
 The models are interpolated Kneser-Ney models of order 4, estimated from n-gram counts
 that Spark gathers from all labelled documents. N-grams too rare to matter are left out, which
 bounds a model's size. The others are packed into 64-bit keys and kept in sorted arrays. A text gets the language whose model needs the
-fewest bits per character; a text that even this model predicts far worse than the
-documents it was calibrated on is rejected.
+fewest bits per character. A text is rejected if its characters surprise all models far more
+than those of the documents they were calibrated on; a text that mixes known languages isn't.
 """
 
 from __future__ import annotations
@@ -182,7 +182,10 @@ def _count_grams(languages: list[str]):
 
 
 def _score(model):
-    """Best language, its certainty, bits per character and number of characters of each text."""
+    """Best language, its certainty, bits per character and number of characters of each text.
+
+    The bits are those of the model that predicts each character best.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters, known = _letter_table(), model.value
         names = np.array([*known.languages, UNKNOWN], dtype=object)
@@ -190,9 +193,11 @@ def _score(model):
             columns = [[np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0)], [np.zeros(0, np.int64)]]
             for texts in text_runs(batch.column(1)):
                 gram, bounds = _grams(texts.data, texts.bounds, letters)
-                total = np.zeros((len(gram) + 1, len(known.languages)))
+                total, least = np.zeros((len(gram) + 1, len(known.languages))), np.zeros(len(gram) + 1)
                 if len(known.languages):
-                    np.cumsum(_log_probabilities(known, gram), axis=0, dtype=np.float64, out=total[1:])
+                    values = _log_probabilities(known, gram)
+                    np.cumsum(values, axis=0, dtype=np.float64, out=total[1:])
+                    np.cumsum(values.max(axis=1), dtype=np.float64, out=least[1:])
                 letter = np.append(0, np.cumsum(gram & _MASK[1] != 0))
                 length = np.diff(bounds)
                 readable = (np.diff(letter[bounds]) > 0) & (len(known.languages) > 0)
@@ -203,7 +208,7 @@ def _score(model):
                 for column, value in zip(columns, (
                         np.where(readable, chosen, len(names) - 1),
                         np.where(readable, 1 / np.maximum(odds.sum(axis=1), 1), 0.0),
-                        np.where(readable, -best / np.log(2), 0.0), np.where(readable, length, 0)), strict=True):
+                        np.where(readable, -np.diff(least[bounds]) / np.maximum(length, 1) / np.log(2), 0.0), np.where(readable, length, 0)), strict=True):
                     column.append(value)
             chosen, score, bits, length = map(np.concatenate, columns)
             yield pa.record_batch([batch.column(0), pa.array(names[chosen], pa.string()), pa.array(score),
