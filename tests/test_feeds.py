@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from tillroll.sources import export_csv, workbooks
 from tillroll.sources.landed import merge_landed_files
 
@@ -96,3 +98,22 @@ def test_export_files_keep_line_numbers_and_quotes(spark, tmp_path):
     assert sorted(typed) == [2, 4]
     assert (typed[2]["Description"], typed[2]["CustomerID"], typed[4]["Quantity"]) == ("MUG, RED", "12345", None)
     assert [r["LineNumber"] for r in export_csv.quarantine_export_lines(lines).collect()] == [4]
+
+
+def test_export_files_match_columns_by_name(spark, tmp_path):
+    # Made-up exports: columns in another order with one more, and a quoted line break.
+    (tmp_path / "a.csv").write_text("StockCode,InvoiceNo,Notes,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n"
+                                    "10,501,new,mug,6,12/1/2023 7:05,2.50,77,France\n")
+    (tmp_path / "b.csv").write_text("InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n"
+                                    '502,11,"tin,\n""large""",1,12/2/2023 8:00,1.00,78,Spain\n'
+                                    "503,12,cup,2,12/2/2023 8:00,1.00,78,Spain\n")
+    lines = export_csv.read_export_files(spark, str(tmp_path)).orderBy("InvoiceNo").collect()
+    assert [tuple(r)[1:5] for r in lines] == [
+        (2, "501", "10", "mug"), (2, "502", "11", 'tin,\n"large"'), (3, "503", "12", "cup")]
+    assert [r["Country"] for r in lines] == ["France", "Spain", "Spain"]
+
+
+def test_export_file_without_a_needed_column_fails(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("InvoiceNo,StockCode\n501,10\n")
+    with pytest.raises(Exception, match="no column Description"):
+        export_csv.read_export_files(spark, str(tmp_path)).collect()

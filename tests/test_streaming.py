@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+
 from tillroll.operators.cleaning import clean_sales
 from tillroll.sources.landed import merge_landed_files
 from tillroll.streaming import clean, late_cutoff, merge, totals
@@ -86,10 +88,30 @@ def test_late_cutoff_counts_and_drops(spark):
     assert hours == {dt.datetime(2011, 1, 10, 10): (2.0, 1), dt.datetime(2011, 1, 1, 9): (2.0, 1),
                      dt.datetime(2011, 1, 9, 9): (2.0, 1), dt.datetime(2011, 1, 7, 12): (2.0, 1)}
     assert job.dropped_lines(spark) == 1
-    # Hours close once the latest invoice time is 72 hours past their end (here 1/7 10:30).
+    # Hours close once an invoice time before the newest delivery is 72 hours past their end (here 1/7 10:30).
     emitted = [r["WindowStart"] for r in job.emitted_hours(spark).collect()]
     assert emitted == [dt.datetime(2011, 1, 1, 9)]
 
 
+@pytest.mark.parametrize("files_per_trigger", [1, 1000])
+def test_closed_hours_are_complete_when_a_delivery_is_split(spark, files_per_trigger):
+    work = tempfile.mkdtemp(prefix="tillroll-stream-")
+
+    def land_line(day, hour, loaded_day):
+        land(spark, [("1", "10", "mug", 1, dt.datetime(2011, 1, day, hour), 2.0, "9", "France", "f.csv",
+                      dt.datetime(2011, 1, loaded_day))], f"{work}/landing")
+
+    job = late_cutoff.HourlyLateCutoff(f"{work}/out", allowed_lateness=dt.timedelta(hours=72))
+    land_line(1, 9, 2)
+    # One delivery in two files: its first line must not close the hour of its second.
+    land_line(10, 10, 11)
+    land_line(1, 9, 11)
+    land_line(10, 10, 12)
+    run(job.start(spark, f"{work}/landing", f"{work}/cp", files_per_trigger))
+    nine, ten = dt.datetime(2011, 1, 1, 9), dt.datetime(2011, 1, 10, 10)
+    assert sorted(tuple(r) for r in job.emitted_hours(spark).collect()) == [(nine, 4.0, 2)]
+    assert sorted(tuple(r) for r in job.hourly_revenue(spark).collect()) == [(nine, 4.0, 2), (ten, 4.0, 2)]
+
+
 def test_edge_lines_helper_is_consistent(spark):
     assert edge_lines(spark).count() == len(EDGE)

@@ -71,27 +71,34 @@ def drop_stray_headers(lines: DataFrame) -> DataFrame:
     return lines.where(~F.coalesce(is_header, F.lit(False)))
 
 
-FIELDS_SCHEMA = ", ".join(f"`{c}` string" for c in SOURCE_COLUMNS)
+#: Fields read of each record; a needed column further right counts as missing.
+MAX_FIELDS = 64
 
 
 def read_export_files(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
-    """CSV export files as text lines: FileName, LineNumber (header = 1) and the eight fields as text.
+    """CSV export files as records of text: FileName, LineNumber and the eight fields.
 
-    Each file is read whole so every line keeps its exact position; ``from_csv`` then
-    splits the fields (quotes included) inside the JVM. Files are independent, so
-    parallelism comes from the number of export files. The first line of each file is
-    its header and is left out; repeated header lines further down stay in, for
-    ``ingest_csv`` to drop.
+    Fields are found by the names in each file's first record, so files may order their
+    columns differently and hold others; a file without one of the eight fails. Quoted fields
+    may hold commas and line breaks. LineNumber counts a file's records, its header being 1;
+    blank lines don't count. Header records further down stay in, for ``ingest_csv`` to drop.
     """
-    files = (spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
-             .text(path, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("FileName"), "value"))
-    lines = files.select("FileName", F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("pos", "line"))
-    body = lines.where((F.col("pos") > 0) & (F.length("line") > 0))
-    fields = F.from_csv(F.col("line"), FIELDS_SCHEMA, {"ignoreLeadingWhiteSpace": "false",
-                                                       "ignoreTrailingWhiteSpace": "false"})
-    return body.select("FileName", (F.col("pos") + 1).cast("long").alias("LineNumber"),
-                       fields.alias("f")).select("FileName", "LineNumber", "f.*")
+    fields = [f"f{i}" for i in range(MAX_FIELDS)]
+    # A file with quoted line breaks is read by one task, so ids run on without gaps within it.
+    records = (spark.read.schema(", ".join(f"{f} string" for f in fields))
+               .option("multiLine", True).option("escape", '"')
+               .option("pathGlobFilter", pattern).option("recursiveFileLookup", True).csv(path)
+               .select(F.col("_metadata.file_path").alias("FileName"), F.monotonically_increasing_id().alias("id"),
+                       F.array(*fields).alias("fields")))
+    headers = records.groupBy("FileName").agg(F.min("id").alias("header_id"), F.min_by("fields", "id").alias("names"))
+    headers = headers.withColumn("names", F.transform("names", lambda name: F.btrim(name, F.lit(" \ufeff"))))
+
+    def field(name: str) -> Column:
+        place = F.array_position("names", name).cast("int")
+        missing = F.raise_error(F.concat(F.lit(f"no column {name} in "), "FileName")).cast("string")
+        return F.when(F.coalesce(place, F.lit(0)) > 0, F.get("fields", place - 1)).otherwise(missing).alias(name)
+    return (records.join(headers, "FileName").where(F.col("id") > F.col("header_id"))
+            .select("FileName", (F.col("id") - F.col("header_id") + 1).alias("LineNumber"), *map(field, SOURCE_COLUMNS)))
 
 
 def ingest_csv(lines: DataFrame) -> DataFrame:
