@@ -20,6 +20,22 @@ def test_languages_of_unseen_texts(make):
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
+def test_rare_language_with_many_characters_is_known(make):
+    # The texts are made up: random characters, a few of them frequent.
+    def signs(seed: int, first: int = 0x4E00) -> str:
+        draw = random.Random(seed)
+        return "".join(chr(first + int(1500 * draw.random() ** 3)) for _ in range(1500))
+
+    common = [prose(i, 120, la) for i in range(600) for la in ("en", "fr")]
+    for documents in (8, 20):
+        rare = [signs(i) for i in range(documents)]
+        learnt = language_id.train(make([*common, *rare], [*["en", "fr"] * 600, *["zh"] * documents]))
+        texts = [*[signs(900 + i) for i in range(10)], prose(901), signs(1, 0xAC00), "ЖЩЪ ЫЭЮ " * 40]
+        found = {r["doc_id"]: r for r in language_id.identify(make(texts), learnt).collect()}
+        assert [found[i]["lang_pred"] for i in range(11)] == ["zh"] * 10 + ["en"]
+        assert [found[i]["rejected"] for i in range(13)] == [False] * 11 + [True] * 2
+
+
 def test_without_labelled_texts_every_language_is_unknown(make):
     docs = make([prose(1), None], [None, "en"])
     assert {r["lang_pred"] for r in language_id.identify(docs, language_id.train(docs)).collect()} == {"und"}

@@ -4,7 +4,8 @@ The models are interpolated Kneser-Ney models of order 4, estimated from n-gram
 that Spark gathers from all labelled documents. N-grams too rare to matter are left out, which
 bounds a model's size. The others are packed into 64-bit keys and kept in sorted arrays. A text gets the language whose model needs the
 fewest bits per character. A text is rejected if its characters surprise all models far more
-than those of the documents they were calibrated on; a text that mixes known languages isn't.
+than those of the calibration documents in the same language; a text that mixes known languages
+isn't.
 """
 
 from __future__ import annotations
@@ -27,8 +28,13 @@ ORDER = 4
 LEAST_SHARE = 2e-6
 #: Counts that a task holds before it passes them on.
 HELD_COUNTS = 4_000_000
-#: Share of the labelled documents that only calibrates the rejection limit.
+#: Share of a language's documents that only calibrates its rejection limit.
 CALIBRATION_SHARE = 0.1
+#: A language for which that share is fewer documents calibrates with up to half of its documents,
+#: and learns from them afterwards.
+CALIBRATION_DOCUMENTS = 30
+#: Mean and deviation of the bits per character where no document tells.
+UNMEASURED = 8.0, 1.0
 #: Rejected: worse than the calibration mean by so many standard deviations.
 REJECT_DEVIATIONS = 8.0
 #: A decision counts as certain as if it rested on so many independent characters at most.
@@ -78,7 +84,8 @@ class Model(NamedTuple):
     """Natural log-probabilities per language (columns) of all known n-grams.
 
     For each order from 1 to ORDER: sorted keys with a row of log-probabilities, and sorted
-    contexts with a row of log-weights for what was not seen after them.
+    contexts with a row of log-weights for what was not seen after them. ``mean`` and ``deviation``
+    are those of the bits per character of each language's calibration documents.
     """
 
     languages: list[str]
@@ -86,8 +93,8 @@ class Model(NamedTuple):
     values: list[np.ndarray]
     contexts: list[np.ndarray]
     weights: list[np.ndarray]
-    mean: float = 0.0
-    deviation: float = 0.0
+    mean: tuple[float, ...] = ()
+    deviation: tuple[float, ...] = ()
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -219,36 +226,89 @@ def _score(model):
 _SCORED = "id long, lang_pred string, score double, bits double, length long"
 
 
+def _gram_counts(rows: DataFrame, languages: list[str]) -> DataFrame:
+    """How often each language's documents (lang, text) hold each n-gram."""
+    return (rows.mapInArrow(_count_grams(languages), "language long, gram long, n long")
+            .groupBy("language", "gram").agg(F.sum("n").alias("n")))
+
+
+def _estimated(languages: list[str], counts: DataFrame) -> Model | None:
+    """Models from the counts of n-grams that are not too rare, or None without any n-gram."""
+    totals = {r["language"]: r["n"] for r in counts.groupBy("language").agg(F.sum("n").alias("n")).collect()}
+    if not totals:
+        return None
+    least = F.array(*[F.lit(totals.get(i, 0) * LEAST_SHARE) for i in range(len(languages))])
+    kept = counts.filter(F.col("n") >= least[F.col("language").cast("int")]).toPandas()
+    return estimate(languages, kept["language"].to_numpy(), kept["gram"].to_numpy().view(np.uint64), kept["n"].to_numpy())
+
+
+def _unmeasured(languages: list[str]) -> tuple[tuple[float, ...], tuple[float, ...]]:
+    return (UNMEASURED[0],) * len(languages), (UNMEASURED[1],) * len(languages)
+
+
+def _calibrated(model: Model, rows: DataFrame) -> tuple[tuple[float, ...], tuple[float, ...]]:
+    """Mean and deviation of the bits per character in each language, from documents (lang, text).
+
+    Only documents whose language is recognised count. As few documents can be alike by chance, no
+    deviation is a smaller part of its mean than that within all languages together. A language
+    without any such document gets the mean and deviation of the one with the highest limit.
+    """
+    number = F.array_position(F.array(*map(F.lit, model.languages)), F.col("lang")) - 1
+    scored = (rows.select(number.alias("id"), "text")
+              .mapInArrow(_score(rows.sparkSession.sparkContext.broadcast(model)), _SCORED).filter("length >= 100")
+              .groupBy("id", "lang_pred").agg(F.count("bits").alias("n"), F.avg("bits").alias("mean"),
+                                              F.var_pop("bits").alias("variance")).collect())
+    own = {r["id"]: r for r in scored if model.languages[r["id"]] == r["lang_pred"]}
+    if not own:
+        return _unmeasured(model.languages)
+    free = sum(r["n"] - 1 for r in own.values())
+    part = sum(r["n"] * r["variance"] / r["mean"] ** 2 for r in own.values()) / free if free else (UNMEASURED[1] / UNMEASURED[0]) ** 2
+    found = {i: (r["mean"], max(part * r["mean"] ** 2, r["variance"] * r["n"] / max(1, r["n"] - 1)) ** 0.5) for i, r in own.items()}
+    widest = max(found.values(), key=lambda f: f[0] + REJECT_DEVIATIONS * f[1])
+    mean, deviation = zip(*[found.get(i, widest) for i in range(len(model.languages))], strict=True)
+    return mean, deviation
+
+
 def train(labelled: DataFrame) -> Model:
     """Models from all of ``labelled`` (text, lang).
 
     Rows without text or language are left out. Which documents calibrate depends only on
-    their texts.
+    their texts and on how many their language has.
     """
-    spark = labelled.sparkSession
     rows = labelled.select("lang", "text").filter("lang is not null and text is not null")
-    languages = sorted(r["lang"] for r in rows.select("lang").distinct().collect())
+    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    languages = sorted(sizes)
     if not languages:
         return Model([], [], [], [], [])
-    calibrates = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(CALIBRATION_SHARE * 1_000_000)
-    counts = checkpoint(rows.filter(~calibrates).mapInArrow(_count_grams(languages), "language long, gram long, n long")
-                        .groupBy("language", "gram").agg(F.sum("n").alias("n")))
-    totals = {r["language"]: r["n"] for r in counts.groupBy("language").agg(F.sum("n").alias("n")).collect()}
-    if not totals:
-        return Model([], [], [], [], [])
-    least = F.array(*[F.lit(totals.get(i, 0) * LEAST_SHARE) for i in range(len(languages))])
-    kept = counts.filter(F.col("n") >= least[F.col("language").cast("int")]).toPandas()
-    model = estimate(languages, kept["language"].to_numpy(), kept["gram"].to_numpy().view(np.uint64), kept["n"].to_numpy())
-    calibration = (rows.filter(calibrates).select(F.lit(0).cast("long").alias("id"), "text")
-                   .mapInArrow(_score(spark.sparkContext.broadcast(model)), _SCORED)
-                   .filter("length >= 100").agg(F.avg("bits"), F.stddev("bits")).first())
-    return model._replace(mean=calibration[0] or 8.0, deviation=calibration[1] or 1.0)
+    shares = {x: max(CALIBRATION_SHARE, min(0.5, CALIBRATION_DOCUMENTS / sizes[x])) for x in languages}
+    rare = [x for x in languages if shares[x] > CALIBRATION_SHARE]
+    share = F.lit(CALIBRATION_SHARE)
+    if rare:
+        own = F.create_map(*[F.lit(v) for x in rare for v in (x, shares[x])])
+        share = F.coalesce(own[F.col("lang")], share)
+    calibrates = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000
+    counts = checkpoint(_gram_counts(rows.filter(~calibrates), languages))
+    model = _estimated(languages, counts)
+    mean, deviation = _calibrated(model, rows.filter(calibrates)) if model else _unmeasured(languages)
+    if rare:
+        more = _gram_counts(rows.filter(calibrates & F.col("lang").isin(rare)), languages)
+        counts = checkpoint(counts.unionByName(more).groupBy("language", "gram").agg(F.sum("n").alias("n")))
+        model = _estimated(languages, counts)
+    return model._replace(mean=mean, deviation=deviation) if model else Model([], [], [], [], [])
 
 
 def _rejected(model: Model) -> Column:
-    """Too many bits per character; short texts vary more, so they get a wider limit."""
-    spread = model.deviation * F.greatest(F.lit(1.0), F.sqrt(F.lit(1000.0) / F.greatest("length", F.lit(1))))
-    return (F.col("lang_pred") == UNKNOWN) | (F.col("bits") > model.mean + REJECT_DEVIATIONS * spread)
+    """Too many bits per character for the predicted language.
+
+    Short texts vary more, so they get a wider limit, but never more bits than letters take without a model.
+    """
+    if not model.languages:
+        return F.lit(True)
+    place = F.array_position(F.array(*map(F.lit, model.languages)), F.col("lang_pred")).cast("int")
+    mean, deviation = (F.get(F.array(*map(F.lit, values)), place - 1) for values in (model.mean, model.deviation))
+    spread = deviation * F.greatest(F.lit(1.0), F.sqrt(F.lit(1000.0) / F.greatest("length", F.lit(1))))
+    limit = F.least(mean + REJECT_DEVIATIONS * spread, F.lit(16.0))
+    return (F.col("lang_pred") == UNKNOWN) | (F.col("bits") > limit)
 
 
 def identify(documents: DataFrame, model: Model) -> DataFrame:
