@@ -44,6 +44,17 @@ def test_one_of_each_group_stays(make):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2, 3, 4]
 
 
+def test_repeated_rows_do_not_add_to_the_overlap(make):
+    base = prose(5, 120)
+    texts = [base, changed(base, [10, 30, 50, 70, 90]), prose(6)]
+    first, second = ({tuple(t.split()[i:i + 5]) for i in range(116)} for t in texts[:2])
+    assert 0.5 < len(first & second) / len(first | second) < 0.7
+    docs = make(texts)
+    twice = docs.unionByName(docs.filter("doc_id < 2"))
+    assert {tuple(r) for r in near_duplicate_groups(twice).select("doc_id", "component_id").collect()} == {(0, 0), (1, 1), (2, 2)}
+    assert sorted(r["doc_id"] for r in keep_one_per_group(twice).collect()) == [0, 1, 2]
+
+
 def test_no_documents(make, spark):
     empty = make([prose(1)]).limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")

@@ -83,6 +83,20 @@ def _distinct(places: np.ndarray) -> np.ndarray:
     return places[np.append(True, places[1:] != places[:-1])] if len(places) else places
 
 
+def _row_key(document_id: str) -> Column:
+    """The same for rows that repeat both id and text, and only for those; ids may be null."""
+    return F.xxhash64(F.col(document_id).cast("long"), "text").alias("row_key")
+
+
+def _one_row_each(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """One of the rows (with a ``row_key``) for each of the keys, a table of (row_key, n) with n rows each."""
+    repeated = checkpoint(keys.filter("n > 1").select("row_key"))
+    once = rows.join(small(checkpoint(keys.filter("n = 1").select("row_key"))), "row_key", "left_semi")
+    if repeated.isEmpty():
+        return once
+    return once.unionByName(rows.join(small(repeated), "row_key", "left_semi").dropDuplicates(["row_key"]))
+
+
 def _describe(words: int, order):
     """Size and hash of every document's set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,8 +105,8 @@ def _describe(words: int, order):
             for _, sets, hashes in _sets(batch, words, order.value):
                 sizes += map(len, sets)
                 nodes.append(hashes)
-            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.concatenate(nodes))],
-                                  ["id", "n", "node"])
+            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.concatenate(nodes)),
+                                   batch.column(2)], ["id", "n", "node", "row_key"])
     return run
 
 
@@ -188,8 +202,9 @@ def _across_groups(shared: DataFrame, groups: DataFrame, tested: DataFrame, perc
 def _links(texts: DataFrame, described: DataFrame, pairs: DataFrame, words: int, percent: int, order) -> DataFrame:
     """The pairs that are similar enough: overlaps counted per fragment, then summed per pair."""
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    ids = checkpoint(described.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("id").alias("id")).select("id"))
-    wanted = texts.join(small(ids), "id", "left_semi")
+    keys = checkpoint(described.join(nodes, "node", "left_semi").groupBy("node", "row_key").agg(F.count(F.lit(1)).alias("n"))
+                      .groupBy("node").agg(F.min(F.struct("n", "row_key")).alias("k")).select("k.row_key", "k.n"))
+    wanted = _one_row_each(texts.select("id", "text", _row_key("id")), keys).select("id", "text")
     fragments = checkpoint(wanted.mapInArrow(_fragments(words, order), "node long, part int, places array<long>"))
     first = fragments.select(F.col("node").alias("a"), "part", F.col("places").alias("x"))
     second = fragments.select(F.col("node").alias("b"), "part", F.col("places").alias("y"))
@@ -200,21 +215,11 @@ def _links(texts: DataFrame, described: DataFrame, pairs: DataFrame, words: int,
                       .filter(F.col("overlap") * 100 >= (F.col("sizes") - F.col("overlap")) * percent).select("a", "b"))
 
 
-def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                          words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """One row per document: its id, ``n_shingles`` and ``component_id``.
-
-    Texts are lower-cased (A-Z) and split at ASCII white space. A document's set holds its
-    distinct runs of ``words`` words, or its whole sequence if it is shorter. Documents
-    are linked when the shared shingles are at least ``percent`` per cent of the union;
-    ``component_id`` is the smallest id reachable by links. A null text or one without words has
-    an empty set and links with nothing. Repeated rows and ids stay as they are; an empty
-    table gives an empty one. Other columns are ignored. Sets are compared by 64-bit hashes.
-    """
-    spark = documents.sparkSession
-    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    order = spark.sparkContext.broadcast(_bucket_order(texts, words))
-    described = checkpoint(texts.mapInArrow(_describe(words, order), "id long, n long, node long"))
+def _grouped(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """One row per row of ``texts`` (id, text): id, n, row_key, and its group g, or null for an empty set."""
+    order = texts.sparkSession.sparkContext.broadcast(_bucket_order(texts, words))
+    described = checkpoint(texts.select("id", "text", _row_key("id"))
+                           .mapInArrow(_describe(words, order), "id long, n long, node long, row_key long"))
 
     prefixes = texts.mapInArrow(_prefixes(words, percent, order), "key long, node long, n int, later int")
     repeated = checkpoint(prefixes.groupBy("key").agg(F.count(F.lit(1)).alias("c")).filter("c > 1").select("key"))
@@ -228,10 +233,27 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
         groups = connected_components(links.unionByName(_links(texts, described, rest, words, percent, order)))
 
     placed = (described.filter("n > 0").join(groups, "node", "left")
-              .select("id", "n", F.coalesce("component", "node").alias("g")))
+              .select("id", "n", "row_key", F.coalesce("component", "node").alias("g")))
+    return placed.unionByName(described.filter("n = 0").select("id", "n", "row_key", F.lit(None).cast("long").alias("g")))
+
+
+def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                          words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """One row per document: its id, ``n_shingles`` and ``component_id``.
+
+    Texts are lower-cased (A-Z) and split at ASCII white space. A document's set holds its
+    distinct runs of ``words`` words, or its whole sequence if it is shorter. Documents
+    are linked when the shared shingles are at least ``percent`` per cent of the union;
+    ``component_id`` is the smallest id reachable by links. A null text or one without words has
+    an empty set and links with nothing. Repeated rows and ids stay as they are; an empty
+    table gives an empty one. Other columns are ignored. Sets and rows are compared by 64-bit hashes.
+    """
+    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    rows = _grouped(texts, words, percent)
+    placed = rows.filter("g is not null")
     least = placed.groupBy("g").agg(F.min("id").alias("component_id"))
     out = placed.join(least, "g").select("id", "n", "component_id")
-    empty = described.filter("n = 0").select("id", "n", F.col("id").alias("component_id"))
+    empty = rows.filter("g is null").select("id", "n", F.col("id").alias("component_id"))
     return out.unionByName(empty).select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), "component_id")
 
 
