@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from made_documents import make, prose
 from tillroll.llm.decontamination import find_passages, without_contaminated
 from tillroll.llm.jaccard import keep_one_per_group, near_duplicate_groups
@@ -55,6 +57,16 @@ def test_repeated_rows_do_not_add_to_the_overlap(make):
     assert sorted(r["doc_id"] for r in keep_one_per_group(twice).collect()) == [0, 1, 2]
 
 
+def test_texts_stay_whatever_their_id_is(make):
+    base = prose(7, 120)
+    texts = [base, changed(base, [60]), prose(8), prose(8), prose(9), prose(10), prose(11), prose(11), None, None]
+    ids = F.element_at(F.array(*[F.lit(x).cast("long") for x in (None, None, None, 3, 5, 5, None, None, None, 5)]),
+                       (F.col("doc_id") + 1).cast("int"))
+    kept = [(r["doc_id"], r["text"]) for r in keep_one_per_group(make(texts).withColumn("doc_id", ids)).collect()]
+    assert len(kept) == 7 and len({(None, base), (None, texts[1])} & set(kept)) == 1
+    assert {(3, prose(8)), (5, prose(9)), (5, prose(10)), (None, prose(11)), (None, None), (5, None)} < set(kept)
+
+
 def test_no_documents(make, spark):
     empty = make([prose(1)]).limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")

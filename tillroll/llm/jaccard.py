@@ -263,13 +263,16 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_per_group(documents: DataFrame) -> DataFrame:
-    """The documents without near copies: of each group, the one with the smallest id stays.
+    """The documents without near copies: of each group, a row with the smallest id stays.
 
-    Columns stay as they are. Rows that repeat an id count as copies, so one of them stays.
-    A document without words has no copies and stays.
+    Columns stay as they are. Only texts decide what is a copy: one row of each group stays even if
+    its id is null or also stands at another text. A document without words has no copies and stays.
     """
-    groups = near_duplicate_groups(documents).filter("doc_id = component_id")
-    kept = checkpoint(groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")))
-    once, repeated = (documents.join(small(kept.filter(rows).select("doc_id")), "doc_id", "left_semi")
-                      for rows in ("n = 1", "n > 1"))
-    return once.unionByName(repeated.dropDuplicates(["doc_id"])).select(*documents.columns)
+    texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
+    rows = checkpoint(_grouped(texts, SHINGLE_WORDS, SIMILARITY_PERCENT))
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row_key", "n")).alias("k")
+    kept = (rows.filter("g is not null").groupBy("g", "id", "row_key").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("g").agg(first).select("k.row_key", "k.n"))
+    empty = rows.filter("g is null").select("row_key", F.lit(1).cast("long").alias("n")).distinct()
+    found = documents.select(F.struct("*").alias("row"), _row_key("doc_id"))
+    return _one_row_each(found, kept.unionByName(empty)).select("row.*")
