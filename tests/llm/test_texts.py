@@ -71,6 +71,19 @@ def test_licences_whole_and_quoted(make):
     assert [found[i] for i in range(5)] == [("MIT", ["MIT"]), (None, ["MIT"]), (None, []), (None, []), ("Apache-2.0", ["Apache-2.0"])]
 
 
+def test_full_licences_are_found_alone_and_inside_other_texts(make):
+    full = {licence: text for licence, text in reversed(licences.KNOWN)}
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "CC0-1.0"]
+    texts = dict(licences._full_texts()[::-1])
+    whole = [texts.get(name, full[name]) for name in names]
+    mit = licences.KNOWN[0][1].replace("conditions: ", "conditions:\n\n").replace("Software. THE", "Software.\n\nTHE")
+    header = "# " + licences._APACHE_HEADER.replace("\n", "\n# ").replace("LICENSE-2.0\n# ", "LICENSE-2.0\n#\n# ")
+    docs = make([*whole, f"A tool.\n\n{mit}\n\nThe end.", f"{header}\nimport this", f"Read me.\n\n{texts['Apache-2.0']}\nBye."])
+    found = {r["doc_id"]: (r["licence_of_whole"], r["licences"]) for r in licences.find_licences(docs).collect()}
+    assert [found[i] for i in range(7)] == [(name, [name]) for name in names]
+    assert [found[i] for i in range(7, 10)] == [(None, ["MIT"]), (None, ["Apache-2.0"]), (None, ["Apache-2.0"])]
+
+
 def test_edits_give_the_counts_of_encoding_anew(make):
     ranks, draw = token_counts.read_ranks(), random.Random(5)
     count = token_counts.counter(ranks)

@@ -2,13 +2,15 @@
 
 Texts are brought to one form first: lower case, without copyright lines, punctuation
 and line breaks, and with one spelling for words that licences spell differently. Their
-digests are then joined with those of the known licences. A document is looked up whole,
-paragraph by paragraph and line by line, so a notice inside a longer text is found too.
-Everything is built from DataFrame functions.
+digests are then joined with those of the known licences. Every run of whole lines that begins
+like a known text and is as long as one is looked up, so a licence inside a longer text is found
+too, however its lines are broken. Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 SPELLINGS = {
     "licence": "license", "licenced": "licensed", "sublicence": "sublicense", "organisation": "organization",
     "authorised": "authorized", "merchantibility": "merchantability", "noninfringement": "non infringement",
-    "per cent": "percent", "copyright holder": "copyright owner", "copyright holders": "copyright owners",
+    "percent": "per cent", "holder": "owner", "holders": "owners",
     "https": "http", "favour": "favor", "v2": "version 2", "v3": "version 3",
 }
 
@@ -38,6 +40,46 @@ ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVE
 DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN
 CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
+_BSD_TERMS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice,
+this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above
+copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials
+provided with the distribution. """
+_BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission. """
+_BSD_WARRANTY = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
+INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+_APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on
+an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
+specific language governing permissions and limitations under the License."""
+_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+
+
+def _gnu_header(program: str, name: str, version: str) -> str:
+    """The first paragraph of the notice that the GNU licences ask for."""
+    return f"""This {program} is free software; you can redistribute it and/or modify it under the terms of the GNU {name}
+    as published by the Free Software Foundation; either version {version} of the License, or (at your option) any later
+    version."""
+
+
+def _full_texts() -> list[tuple[str, str]]:
+    """Licences from the files beside this module, each with and without what follows its terms."""
+    found = []
+    for path in sorted((Path(__file__).parent / "licence_texts").glob("*.txt")):
+        text = path.read_text(encoding="utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        found += [(path.stem, text), *([(path.stem, terms + end), (path.stem, terms)] if end else [])]
+    return found
+
+
 #: Texts and notices by licence id. More can be passed to ``find_licences``.
 KNOWN = [
     ("MIT", _MIT),
@@ -55,44 +97,70 @@ KNOWN = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("BSD-2-Clause", _BSD_TERMS + _BSD_WARRANTY),
+    ("BSD-3-Clause", _BSD_TERMS + _BSD_NAMES + _BSD_WARRANTY),
+    ("Apache-2.0", _APACHE_HEADER),
+    ("MPL-2.0", _MPL_HEADER),
+    ("GPL-2.0-or-later", _gnu_header("program", "General Public License", "2")),
+    ("GPL-3.0-or-later", _gnu_header("program", "General Public License", "3")),
+    ("LGPL-2.1-or-later", _gnu_header("library", "Lesser General Public License", "2.1")),
+    *_full_texts(),
 ]
 
 #: Every known text has one of these words, so texts without them need no digest.
-MARKS = r"(?i)licen[cs]e|permission"
+MARKS = r"(?i)licen[cs]e|permission|permitted"
+#: Words at the start of a known text by which its possible places are found.
+FIRST_WORDS = 4
 
 
-def canonical(text: Column) -> Column:
-    """The form in which licence texts are compared."""
-    no_owner = F.regexp_replace(text, r"(?im)^[^\p{L}\p{N}(©]*(?:copyright\s*(?:\(c\)|©|[0-9])|\(c\)|©).*$", "")
-    words = F.concat(F.lit(" "), F.regexp_replace(F.lower(no_owner), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+def _lines(text: Column) -> Column:
+    """The words that are compared, with a line break or a space between two of them."""
+    no_owner = F.regexp_replace(text, r"(?im)^[^\p{L}\p{N}(©\n]*(?:copyright\s*(?:\(c\)|©|[0-9])|\(c\)|©).*$", "")
+    words = F.regexp_replace(F.lower(no_owner), r"[^\p{L}\p{N}\n]+", " ")
+    words = F.btrim(F.regexp_replace(words, r" ?\n[ \n]*", "\n"), F.lit(" \n"))
     for spelling, usual in SPELLINGS.items():
-        words = F.replace(words, F.lit(f" {spelling} "), F.lit(f" {usual} "))
-    return F.trim(words)
+        words = F.regexp_replace(words, rf"(?<![^ \n]){spelling}(?![^ \n])", usual)
+    return words
 
 
-def _digest(text: Column) -> Column:
-    return F.sha2(canonical(text), 256)
+def canonical(text: Column) -> Column:
+    """The form in which licence texts are compared."""
+    return F.translate(_lines(text), "\n", " ")
 
 
 def find_licences(documents: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """One row per document: ``doc_id``, ``licence_of_whole`` and ``licences`` (ids, ascending).
 
-    ``licence_of_whole`` is set if the document is nothing but a licence text. ``known`` has
-    ``licence`` and ``text``, by default KNOWN; each of its texts must hold one of MARKS. A null text
-    has no licence. Repeated rows of one id all get what any of them holds.
+    ``licence_of_whole`` is set if the document is nothing but a licence text; notices that this text
+    quotes are then left out. ``known`` has ``licence`` and ``text``, by default KNOWN; each of its texts
+    must hold one of MARKS. A null text has no licence. Repeated rows of one id all get what any of them holds.
     """
     spark = documents.sparkSession
     known = known if known is not None else spark.createDataFrame(KNOWN, "licence string, text string")
-    known = known.select("licence", _digest(F.col("text")).alias("digest")).distinct()
+    forms = [(r["licence"], r["form"]) for r in known.select("licence", canonical(F.col("text")).alias("form")).distinct().collect()
+             if r["form"]]
     texts = documents.select("doc_id", "text")
-    text = F.col("text")
-    parts = F.array_distinct(F.concat(F.array(text), F.split(text, r"\n\s*\n"), F.split(text, r"\r?\n")))
-    marked = F.filter(parts, lambda part: part.rlike(MARKS))
-    pieces = (texts.filter(text.rlike(MARKS)).select("doc_id", text, F.explode(marked).alias("piece"))
-              .select("doc_id", (F.col("piece") == text).alias("whole"), _digest(F.col("piece")).alias("digest")))
-    found = pieces.join(known, "digest").groupBy("doc_id").agg(
+    digests = spark.createDataFrame(forms, "licence string, form string").select("licence", F.sha2("form", 256).alias("digest"))
+    lengths = F.array(*map(F.lit, sorted({len(form) for _, form in forms}))).cast("array<int>")
+    longest = {}
+    for _, form in forms:
+        start = "[ \\n]".join(form.split(" ")[:FIRST_WORDS])
+        longest[start] = max(longest.get(start, 0), len(form))
+    begun = "|".join(rf"{start}(?![^ \n])(?s:.{{0,{longest[start]}}})" for start in sorted(longest, key=longest.get, reverse=True))
+    place = rf"(?<![^\n])(?=({begun}))"
+    marked = texts.filter(F.col("text").rlike(MARKS)).select("doc_id", _lines(F.col("text")).alias("lines"))
+    rests = marked.select("doc_id", F.length("lines").alias("size"), F.explode(F.array_distinct(
+        F.regexp_extract_all("lines", F.lit(place), F.lit(1)))).alias("rest"))
+    pieces = (rests.select("doc_id", "size", "rest", F.explode(lengths).alias("length"))
+              .filter((F.length("rest") == F.col("length")) | (F.expr("substring(rest, length + 1, 1)") == "\n"))
+              .select("doc_id", (F.col("size") == F.col("length")).alias("whole"),
+                      F.sha2(F.translate(F.expr("substring(rest, 1, length)"), "\n", " "), 256).alias("digest")))
+    found = pieces.join(F.broadcast(digests), "digest").groupBy("doc_id").agg(
         F.min(F.when(F.col("whole"), F.col("licence"))).alias("licence_of_whole"),
+        F.array_sort(F.collect_set(F.when(F.col("whole"), F.col("licence")))).alias("of_whole"),
         F.array_sort(F.collect_set("licence")).alias("licences"))
+    found = found.select("doc_id", "licence_of_whole",
+                         F.when(F.size("of_whole") > 0, F.col("of_whole")).otherwise(F.col("licences")).alias("licences"))
     return (texts.select("doc_id").join(found, "doc_id", "left")
             .select("doc_id", "licence_of_whole", F.coalesce("licences", F.array().cast("array<string>")).alias("licences")))
 
