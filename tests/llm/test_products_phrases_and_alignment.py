@@ -93,7 +93,7 @@ def test_automata_keep_and_add_counts():
     for labels in ("abcde", "cdefgh", "xyz"):
         codes = draw.integers(0, len(labels), size=(400, 3))
         codes[np.arange(400) % 3 == 0, 2] = -1
-        built.append(automata.build(pa.array(list(labels)), codes, np.ones(400, np.int64)))
+        built.append(automata.build(pa.array(list(labels)), *automata.sorted_sums(codes, np.ones(400, np.int64))))
         expected.update(tuple(labels[c] for c in row if c >= 0) for row in codes)
     whole = automata.from_row(pa.table(automata.to_columns([automata.union(built)]), automata.COLUMNS), 0)
     codes, counts = automata.sequences(whole)

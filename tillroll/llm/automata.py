@@ -15,9 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Columns of a table that holds one automaton a row.
-SCHEMA = ("labels array<string>, first array<array<int>>, label array<array<int>>, "
-          "weight array<array<long>>, target array<array<int>>")
-COLUMNS = ["labels", "first", "label", "weight", "target"]
+SCHEMA = "labels array<string>, arrays array<binary>"
+COLUMNS = ["labels", "arrays"]
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -37,14 +36,29 @@ class Automaton(NamedTuple):
     levels: list[Level]
 
 
-def _sorted_sums(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _keys(codes: np.ndarray) -> list[np.ndarray]:
+    """The rows as numbers in the same order: as few for each row as hold all its places."""
+    keys, room = [], 0
+    for place in codes.T:
+        base = int(place.max(initial=-1)) + 2
+        if keys and room * base < 1 << 63:
+            keys[-1] = keys[-1] * base + (place + 1)
+            room *= base
+        else:
+            keys.append(place.astype(np.int64) + 1)
+            room = base
+    return keys
+
+
+def sorted_sums(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct rows in order, with the sum of their counts."""
-    # Two places fit one number, with 0 for a missing label.
-    places = (codes.T + 1).astype(np.int64)
-    pairs = [places[i] << 32 | (places[i + 1] if i + 1 < len(places) else 0) for i in range(0, len(places), 2)]
-    order = np.lexsort(pairs[::-1])
+    keys = _keys(codes)
+    order = np.argsort(keys[0], kind="stable") if len(keys) == 1 else np.lexsort(keys[::-1])
     new = np.ones(len(order), dtype=bool)
-    new[1:] = np.any([p[order][1:] != p[order][:-1] for p in pairs], axis=0)
+    new[1:] = False
+    for key in keys:
+        ordered = key[order]
+        new[1:] |= ordered[1:] != ordered[:-1]
     at = np.flatnonzero(new)
     return codes[order[at]], np.add.reduceat(counts[order], at) if len(at) else counts[:0]
 
@@ -84,9 +98,8 @@ def renumber(labels: pa.Array, codes: np.ndarray) -> tuple[pa.Array, np.ndarray]
 def build(labels: pa.Array, codes: np.ndarray, counts: np.ndarray) -> Automaton:
     """The automaton of sequences (rows of label numbers, -1 after their end) and their counts.
 
-    Repeated sequences are added up. ``labels`` must be in byte order.
+    The sequences must be distinct and in order, and ``labels`` in byte order.
     """
-    codes, counts = _sorted_sums(codes, counts)
     depth = codes.shape[1]
     length = (codes >= 0).sum(axis=1)
     new = np.zeros(len(codes), dtype=bool)
@@ -132,23 +145,28 @@ def sequences(automaton: Automaton) -> tuple[np.ndarray, np.ndarray]:
 
 
 def restrict(automaton: Automaton, least: int) -> Automaton:
-    """Only the sequences counted at least so often, with the labels they use."""
+    """Only the sequences counted at least so often, with the labels they use; those of one label all stay."""
     codes, counts = sequences(automaton)
-    codes, counts = codes[counts >= least], counts[counts >= least]
+    kept = (counts >= least) | (codes[:, 1] < 0)
+    codes, counts = sorted_sums(codes[kept], counts[kept])
     return build(*renumber(automaton.labels, codes), counts)
 
 
 def union(automata: list[Automaton]) -> Automaton:
     """One automaton with the counts of all added up."""
-    labels = pa.chunked_array([a.labels for a in automata], pa.string()).unique()
-    labels = labels.take(pc.sort_indices(labels))
+    merged = pa.concat_arrays([a.labels for a in automata]).dictionary_encode()
+    order = pc.sort_indices(merged.dictionary).to_numpy()
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    number, start = place[merged.indices.to_numpy()], 0
     codes, counts = [], []
     for automaton in automata:
         own, count = sequences(automaton)
-        number = pc.index_in(automaton.labels, value_set=labels).to_numpy()
-        codes.append(np.append(number, -1)[own])
+        codes.append(np.append(number[start:start + len(automaton.labels)], -1)[own])
         counts.append(count)
-    return build(labels, np.concatenate(codes), np.concatenate(counts))
+        start += len(automaton.labels)
+    labels = merged.dictionary.take(pa.array(order))
+    return build(labels, *sorted_sums(np.concatenate(codes), np.concatenate(counts)))
 
 
 def weights(automaton: Automaton, columns: list[pa.Array]) -> np.ndarray:
@@ -169,22 +187,26 @@ def weights(automaton: Automaton, columns: list[pa.Array]) -> np.ndarray:
     return found
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 in as few bytes each as the largest needs, after that number of bytes."""
+    width = next(w for w in (1, 2, 4, 8) if int(values.max(initial=0)) < 1 << 8 * w)
+    return bytes([width]) + values.astype(f"<u{width}").tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, f"<u{packed[0]}", offset=1).astype(np.int64)
+
+
 def to_columns(automata: list[Automaton]) -> list[pa.Array]:
     """The columns named by COLUMNS, one automaton a row."""
-    kinds = {"first": pa.int32(), "label": pa.int32(), "weight": pa.int64(), "target": pa.int32()}
     ends = np.append(0, np.cumsum([len(a.labels) for a in automata])).astype(np.int32)
-    columns = [pa.ListArray.from_arrays(ends, pa.concat_arrays([a.labels for a in automata]))]
-    for name, kind in kinds.items():
-        parts = [getattr(level, name) for a in automata for level in a.levels]
-        flat = pa.array(np.concatenate(parts) if parts else [], kind)
-        inner = pa.ListArray.from_arrays(np.append(0, np.cumsum([len(p) for p in parts])).astype(np.int32), flat)
-        outer = np.append(0, np.cumsum([len(a.levels) for a in automata])).astype(np.int32)
-        columns.append(pa.ListArray.from_arrays(outer, inner))
-    return columns
+    packed = [[_pack(x) for level in a.levels for x in (np.diff(level.first), *level[1:])] for a in automata]
+    return [pa.ListArray.from_arrays(ends, pa.concat_arrays([a.labels for a in automata])),
+            pa.array(packed, pa.list_(pa.binary()))]
 
 
 def from_row(table: pa.Table | pa.RecordBatch, row: int) -> Automaton:
     """The automaton in one row of a table with the columns of COLUMNS."""
-    parts = [[x.values.to_numpy().astype(np.int64) for x in table[name][row]] for name in COLUMNS[1:]]
-    labels = table["labels"][row].values
-    return Automaton(pc.cast(labels, pa.string()), [Level(*arrays) for arrays in zip(*parts)])
+    arrays = [_unpack(x) for x in table["arrays"][row].as_py()]
+    levels = [Level(np.append(0, np.cumsum(arrays[i])), *arrays[i + 1:i + 4]) for i in range(0, len(arrays), 4)]
+    return Automaton(pc.cast(table["labels"][row].values, pa.string()), levels)

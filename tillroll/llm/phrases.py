@@ -30,7 +30,7 @@ PER_LANGUAGE = 2000
 NO_LANGUAGE = "und"
 
 #: Text of one shard, and of one range of sequences, in bytes.
-SHARD_BYTES, RANGE_BYTES = 1 << 23, 1 << 23
+SHARD_BYTES, RANGE_BYTES = 1 << 22, 1 << 23
 #: Ranges in each direction at least, so that small corpora are spread too.
 LEAST_SIDE = 4
 #: Copies of each range's automaton that share the lookups, as very common words are asked for a lot.
@@ -39,7 +39,6 @@ COPIES = 8
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _WORD = bytes(b not in _BREAKS + b" \t" for b in range(256))
 _BREAK = bytes(b in _BREAKS for b in range(256))
-_SPREAD = np.uint64(0xD6E8FEB86659FD93)
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
@@ -50,18 +49,33 @@ def _hashes(words: pa.Array) -> np.ndarray:
 def _ranges(codes: np.ndarray, hashes: np.ndarray, side: int) -> np.ndarray:
     """The range of each sequence (language, then words): a square of first and second words.
 
-    Single words are spread over all ranges; a language's own total is in the first.
+    Single words have a row of ranges of their own behind the square.
+    """
+    hashes = np.append(hashes, np.uint64(0)) * np.uint64(side) >> np.uint64(32)
+    hashes = hashes.astype(np.int64)
+    first = hashes[codes[:, 1]]
+    return np.where(codes[:, 2] < 0, side * side + first, first * side + hashes[codes[:, 2]])
+
+
+def _with_beginnings(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted sequences, and before them each one without its last place, counted as often as all that begin so."""
+    new = np.ones(len(codes), bool)
+    new[1:] = np.any(codes[1:, :-1] != codes[:-1, :-1], axis=1)
+    at = np.flatnonzero(new)
+    total = np.add.reduceat(counts, at) if len(at) else counts
+    ended = codes[at, -1] < 0
+    counts = counts.copy()
+    counts[at[ended]] = total[ended]
+    added = codes[at[~ended]]
+    added[:, -1] = -1
+    return np.insert(codes, at[~ended], added, axis=0), np.insert(counts, at[~ended], total[~ended])
+
+
+def _shard(run, languages: pa.Array, side: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Labels, and sorted sequences with their counts, of a run of texts, each text with its language.
+
+    The first place of a sequence is its range.
     """
-    hashes = np.append(hashes, np.uint64(0))
-    second = (hashes * _SPREAD >> np.uint64(32)) & np.uint64(0xFFFFFFFF)
-    down = hashes[codes[:, 1]]
-    across = np.where(codes[:, 2] < 0, second[codes[:, 1]], hashes[codes[:, 2]])
-    cut = np.uint64(32)
-    return ((down * np.uint64(side) >> cut) * np.uint64(side) + (across * np.uint64(side) >> cut)).astype(np.int64)
-
-
-def _shard(run, languages: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Labels, sequences and counts of a run of texts, each text with its language."""
     words = find_words(run, _WORD)
     text = np.repeat(np.arange(len(languages)), np.diff(words.first))
     _, like, number = np.unique(words.hash, return_index=True, return_inverse=True)
@@ -72,22 +86,31 @@ def _shard(run, languages: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     labels = labels.take(pc.sort_indices(labels))
     word = pc.index_in(own, value_set=labels).to_numpy()[number]
     language = pc.index_in(languages, value_set=labels).to_numpy()[text]
-    breaks = np.cumsum(np.frombuffer(run.data.tobytes().translate(_BREAK), np.uint8), dtype=np.int64)
+    breaks = np.cumsum(np.frombuffer(run.data.tobytes().translate(_BREAK), np.uint8), dtype=np.int32)
     piece = breaks[words.start]
-    joined = (text[1:] == text[:-1]) & (piece[1:] == piece[:-1])
-    rows = [np.column_stack([language, np.full((len(word), LONGEST), -1, np.int32)])]
+    joined = np.append((text[1:] == text[:-1]) & (piece[1:] == piece[:-1]), [False] * LONGEST)
+    # Every place of a text begins one sequence, as long as its piece allows.
+    codes = np.full((len(word), LONGEST + 1), -1, np.int32)
+    codes[:, 0], codes[:, 1] = language, word
     whole = np.ones(len(word), bool)
-    for length in range(1, LONGEST + 1):
-        if length > 1:
-            whole = whole[:-1] & joined[length - 2:]
+    for place in range(2, LONGEST + 1):
+        whole &= joined[place - 2:place - 2 + len(word)]
         at = np.flatnonzero(whole)
-        found = np.full((len(at), LONGEST + 1), -1, np.int32)
-        found[:, 0] = language[at]
-        for place in range(length):
-            found[:, place + 1] = word[at + place]
-        rows.append(found)
-    codes = np.concatenate(rows)
-    return labels, codes, np.ones(len(codes), np.int64)
+        codes[at, place] = word[at + place - 1]
+    hashes = _hashes(labels)
+
+    def ranged(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rows = np.column_stack([_ranges(rows, hashes, side).astype(np.int32), rows])
+        return automata.sorted_sums(rows, np.ones(len(rows), np.int64))
+
+    longer, counts = _with_beginnings(*ranged(codes[codes[:, 2] >= 0]))
+    codes[:, 2:] = -1
+    single, totals = ranged(codes)
+    # With the words of a range, their sum for the language.
+    short, totals = _with_beginnings(single[:, :3], totals)
+    single = np.full((len(short), LONGEST + 2), -1, np.int32)
+    single[:, :3] = short
+    return labels, np.concatenate([longer, single]), np.concatenate([counts, totals])
 
 
 def _shards(side: int):
@@ -96,12 +119,10 @@ def _shards(side: int):
         for batch in batches:
             languages = batch["lang"].fill_null(NO_LANGUAGE)
             for part in text_runs(batch["text"], SHARD_BYTES):
-                labels, codes, counts = _shard(part, languages[part.first:part.first + len(part.bounds) - 1])
-                place = _ranges(codes, _hashes(labels), side)
-                order = np.argsort(place, kind="stable")
-                found, at = np.unique(place[order], return_index=True)
-                for number, rows in zip(found.tolist(), np.split(order, at[1:])):
-                    built = automata.build(*automata.renumber(labels, codes[rows]), counts[rows])
+                labels, codes, counts = _shard(part, languages[part.first:part.first + len(part.bounds) - 1], side)
+                numbers, at = np.unique(codes[:, 0], return_index=True)
+                for number, low, high in zip(numbers.tolist(), at.tolist(), [*at[1:].tolist(), len(codes)]):
+                    built = automata.build(*automata.renumber(labels, codes[low:high, 1:]), counts[low:high])
                     yield pa.record_batch([pa.array([number], pa.int32()), *automata.to_columns([built])],
                                           ["range", *automata.COLUMNS])
     return run
@@ -118,8 +139,8 @@ def _unite(least: int):
 def frequent_sequences(documents: DataFrame, side: int, least: int = LEAST_COUNT) -> DataFrame:
     """One automaton for each ``range``, with all sequences counted at least ``least`` times.
 
-    A sequence is a language and up to three words of one piece of text; the language alone counts
-    all its words.
+    A sequence is a language and up to three words of one piece of text. A language alone counts the
+    words of its range.
     """
     rows = documents.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
     shards = rows.mapInArrow(_shards(side), f"range int, {automata.SCHEMA}")
@@ -210,17 +231,17 @@ def collocations(documents: DataFrame, least: int = LEAST_COUNT, top: int = PER_
                                                      for c, name in (("l", "l"), ("r", "r"), ("s", "score"))])
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     best = weakest.withColumn("rank", F.row_number().over(order).cast("long")).filter(F.col("rank") <= top)
-    return best.join(small(ranges.mapInArrow(_totals, "lang string, n long")), "lang").select(
-        "lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    totals = ranges.mapInArrow(_totals, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("n"))
+    return best.join(small(totals), "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The number of words of each language."""
+    """The number of words of each language in each range."""
     for batch in batches:
         for row in range(len(batch)):
             automaton = automata.from_row(batch, row)
             codes, counts = automata.sequences(automaton)
-            at = np.flatnonzero((codes >= 0).sum(axis=1) == 1)
+            at = np.flatnonzero(codes[:, 1] < 0)
             yield pa.record_batch([automaton.labels.take(pa.array(codes[at, 0])), pa.array(counts[at])], ["lang", "n"])
 
 
