@@ -6,14 +6,16 @@ import os
 
 import pytest
 
-from tillroll.operators import baskets, cleaning, concentration, customers, dimensions, marts, products, quality
+from tillroll.operators import (
+    baskets, cleaning, concentration, customers, dimensions, marts, products, quality, reconciliation, returns,
+)
 from tillroll.plans import feeds, reports
 from tillroll.sources import export_csv, landed, workbooks
 
 from conftest import duck_over, same_rows, sample
 
-MODULES = [cleaning, dimensions, marts, quality, concentration, customers, products, baskets,
-           export_csv, workbooks, landed]
+MODULES = [cleaning, dimensions, marts, quality, concentration, customers, products, baskets, reconciliation,
+           returns, export_csv, workbooks, landed]
 JOBS = [reports, feeds]
 
 CASES = []

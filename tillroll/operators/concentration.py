@@ -18,21 +18,18 @@ from tillroll.operators.numbering import rank_with_running_sum
 def revenue_concentration(summary: DataFrame, key: str, label: str, share: float = 0.8) -> DataFrame:
     """Rank rows by Revenue (largest first, ties to the smaller key) with shares of the total.
 
-    Revenues that only differ beyond the sixth decimal are ties, as sums of doubles may.
-
     InTopShare marks the shortest prefix of ranks whose cumulative share reaches ``share``:
-    a row is in it when the share before it is still below ``share``.
+    a row is in it when the row before it has a CumulativeShare still below ``share``.
     """
     rows = summary.select(key, label, "Revenue")
-    ranked = rank_with_running_sum(rows, [F.desc(F.round("Revenue", 6)), F.asc(key)], "Rank", "Revenue",
-                                   "_running", total_name="_total")
+    ranked = rank_with_running_sum(rows, [F.desc("Revenue"), F.asc(key)], "Rank", "Revenue",
+                                   "_running", total_name="_total", before_name="_before")
     total = F.col("_total")
-    before = F.col("_running") - F.col("Revenue")
     return ranked.select(
         key, label, "Revenue", "Rank",
         F.try_divide(F.col("Revenue"), total).alias("RevenueShare"),
         F.try_divide("_running", total).alias("CumulativeShare"),
-        (F.try_divide(before, total) < F.lit(share)).alias("InTopShare"),
+        (F.try_divide("_before", total) < F.lit(share)).alias("InTopShare"),
     )
 
 
@@ -50,13 +47,13 @@ def _concentration_sql(summary_sql: str, key: str, label: str, share: float = 0.
     return f"""
 WITH s AS (SELECT {key}, {label}, Revenue, Revenue AS r FROM ({summary_sql})),
 t AS (SELECT sum(r) AS total FROM s),
-k AS (SELECT s.*, CAST(row_number() OVER (ORDER BY round(Revenue, 6) DESC, {key}) AS BIGINT) AS Rank,
-             sum(r) OVER (ORDER BY round(Revenue, 6) DESC, {key} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running
+k AS (SELECT s.*, CAST(row_number() OVER (ORDER BY Revenue DESC, {key}) AS BIGINT) AS Rank,
+             sum(r) OVER (ORDER BY Revenue DESC, {key} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running
       FROM s)
 SELECT {key}, {label}, Revenue, Rank,
        Revenue / CAST(total AS DOUBLE) AS RevenueShare,
        CAST(running AS DOUBLE) / CAST(total AS DOUBLE) AS CumulativeShare,
-       CAST(running - r AS DOUBLE) / CAST(total AS DOUBLE) < {share} AS InTopShare
+       coalesce(lag(running) OVER (ORDER BY Rank), 0) / total < {share} AS InTopShare
 FROM k, t
 """
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import money_sum, sql_money_sum
+from tillroll.operators.cleaning import CLEAN_SALES_SQL
 from tillroll.operators.dimensions import SALES_ANALYSIS_SQL
 
 
@@ -32,6 +33,23 @@ def customer_rfm(wide: DataFrame) -> DataFrame:
                                "Frequency", "Monetary")
 
 
+def dim_customer_history(silver: DataFrame) -> DataFrame:
+    """Which country each customer had from when to when: one row per unbroken run of days with the same one.
+
+    A day's country is the one on most of the customer's lines that day, the smallest on a tie. Lines
+    without a country take no part. Lines are counted before the window, which then holds one row per
+    customer and purchase day.
+    """
+    days = (silver.where(F.col("Country").isNotNull())
+            .groupBy("CustomerID", F.to_date("InvoiceDate").alias("ValidFrom"), "Country")
+            .agg(F.count(F.lit(1)).alias("_lines"))
+            .groupBy("CustomerID", "ValidFrom")
+            .agg(F.min(F.struct((-F.col("_lines")).alias("lines"), "Country"))["Country"].alias("Country")))
+    in_time = Window.partitionBy("CustomerID").orderBy("ValidFrom")
+    changes = days.withColumn("_before", F.lag("Country").over(in_time)).where(~F.col("Country").eqNullSafe(F.col("_before")))
+    return changes.select("CustomerID", "ValidFrom", F.date_sub(F.lead("ValidFrom").over(in_time), 1).alias("ValidTo"), "Country")
+
+
 def _customer_months(wide: DataFrame, customer: str) -> DataFrame:
     """One row per (customer, month with a purchase), with the month's revenue as a decimal."""
     return (wide.where(F.col(customer).isNotNull() & F.col("Date").isNotNull())
@@ -162,3 +180,12 @@ g AS (SELECT CustomerKey, Date, lag(Date) OVER (PARTITION BY CustomerKey ORDER B
 SELECT CustomerKey, Date, PrevDate, CAST(date_diff('day', PrevDate, Date) AS INTEGER) AS GapDays
 FROM g WHERE PrevDate IS NOT NULL
 """
+
+DIM_CUSTOMER_HISTORY_SQL = f"""
+WITH n AS (SELECT CustomerID, CAST(InvoiceDate AS DATE) AS d, Country, count(*) AS n FROM ({CLEAN_SALES_SQL})
+           WHERE Country IS NOT NULL GROUP BY ALL),
+days AS (SELECT CustomerID, d, arg_min(Country, (-n, Country)) AS Country FROM n GROUP BY ALL),
+b AS (SELECT *, lag(Country) OVER (PARTITION BY CustomerID ORDER BY d) AS before FROM days)
+SELECT CustomerID, d AS ValidFrom, CAST(lead(d) OVER (PARTITION BY CustomerID ORDER BY d) - 1 AS DATE) AS ValidTo, Country
+FROM b WHERE Country IS DISTINCT FROM before
+"""

@@ -175,8 +175,7 @@ def sales_analysis(star: Star, dimensions: tuple[str, ...] = ALL_DIMENSIONS) ->
         wide = wide.join(broadcast_if_small(star.dim_customer), "CustomerKey", "left")
         cols += ["CustomerID", "Country"]
     if "date" in dimensions:
-        # The calendar has one row per day between the first and last sale: always small.
-        wide = wide.join(F.broadcast(star.dim_date), "DateKey", "left")
+        wide = wide.join(broadcast_if_small(star.dim_date), "DateKey", "left")
         cols += DIM_DATE_COLUMNS[1:]
     return wide.select(*cols)
 

@@ -2,7 +2,8 @@
 
 Every report is one grouped aggregation (partial aggregation on the map side, one
 shuffle on the group key), sorted only when its result is small. Distinct counts
-are exact and skip nulls. Money is summed exactly (see ``tillroll.functions.money``).
+are exact and skip nulls. Sums of money don't depend on the order of rows (see
+``tillroll.functions.money``).
 """
 
 from __future__ import annotations

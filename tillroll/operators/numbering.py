@@ -98,9 +98,11 @@ def number_rows(df: DataFrame, order_by: list[Column], name: str,
 
 def rank_with_running_sum(df: DataFrame, order_by: list[Column], rank_name: str,
                           value: str, running_name: str, total_name: str | None = None,
-                          partitions: int | None = None) -> DataFrame:
+                          partitions: int | None = None, before_name: str | None = None) -> DataFrame:
     """Add a 1..N rank and the running sum of ``value`` along ``order_by``.
 
+    ``before_name`` adds the running sum of the row before (0 on the first), bit for bit as that row has it.
+
     Within a partition a window over the partition index gives the local running sum;
     the counts and totals of the partitions before it (one row per partition, brought
     to the driver) supply the offsets. The grand total is the last running sum itself, so
@@ -110,6 +112,9 @@ def rank_with_running_sum(df: DataFrame, order_by: list[Column], rank_name: str,
     local_order = Window.partitionBy(_PART).orderBy(*order_by) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranged = ranged.withColumn("_local_sum", F.sum(value).over(local_order))
+    if before_name:
+        previous = F.lag("_local_sum").over(Window.partitionBy(_PART).orderBy(*order_by))
+        ranged = ranged.withColumn(before_name, previous)
     totals = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_rows"),
                                        F.max_by("_local_sum", _LOCAL).alias("_total")).collect()
     row_offsets, _ = _prefix_offsets({r[_PART]: r["_rows"] for r in totals})
@@ -118,6 +123,9 @@ def rank_with_running_sum(df: DataFrame, order_by: list[Column], rank_name: str,
     out = (ranged
            .withColumn(rank_name, (_lookup(row_offsets, F.col(_PART)) + F.col(_LOCAL)).cast("long"))
            .withColumn(running_name, (F.col("_local_sum") + _lookup(sum_offsets, F.col(_PART))).cast(value_type)))
+    if before_name:
+        earlier = F.coalesce(F.col(before_name), F.lit(0)) + _lookup(sum_offsets, F.col(_PART))
+        out = out.withColumn(before_name, earlier.cast(value_type))
     if total_name:
         out = out.withColumn(total_name, F.lit(grand_total).cast(value_type))
     return out.drop(_PART, _LOCAL, "_local_sum")

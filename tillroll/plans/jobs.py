@@ -7,6 +7,8 @@ checks it, saves the wide view and four summaries, and returns the KPIs.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -56,6 +58,8 @@ def build_gold(spark: SparkSession, raw: DataFrame, root: str, set_aside_unkeyed
     _report(quality.customer_country_conflicts(silver), root, "customer_country_conflicts")
 
     star = dimensions.build_star(silver)
+    # The fact is read for the checks, for choosing file bounds and for the write.
+    star = replace(star, fact_sales=layers.staged(star.fact_sales, "fact"))
     checks = quality.validate_star(silver, star, silver_rows=kept)
     _report(checks, root, "validate_star")
     quality.raise_on_failure(checks, "validate_star")

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import (
     approx, baskets, cleaning, concentration, customers, dimensions, forecast, marts, products, quality,
+    reconciliation, returns,
 )
 from tillroll.operators.dimensions import Star
-from tillroll.sources.tables import read_invoice_lines
+from tillroll.sources.tables import read_invoice_lines, read_table
 
 
 def raw_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -285,3 +286,32 @@ def monthly_revenue_growth(spark: SparkSession, root: str) -> DataFrame:
 
 def country_attribution_shift(spark: SparkSession, root: str) -> DataFrame:
     return marts.country_attribution_shift(silver_lines(spark, root), wide_view(spark, root, ("customer",)))
+
+
+# Returns, customer history and reconciliation.
+
+def invoice_cancellation_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return returns.invoice_cancellation_pairs(raw_lines(spark, root), silver_lines(spark, root))
+
+
+def returns_at_price_in_force(spark: SparkSession, root: str) -> DataFrame:
+    return returns.returns_at_price_in_force(raw_lines(spark, root), silver_lines(spark, root))
+
+
+def dim_customer_history(spark: SparkSession, root: str) -> DataFrame:
+    return customers.dim_customer_history(silver_lines(spark, root))
+
+
+def file_control_totals(spark: SparkSession, root: str) -> DataFrame:
+    return reconciliation.file_control_totals(raw_lines(spark, root))
+
+
+def reconcile_warehouse_sales(spark: SparkSession, root: str) -> DataFrame:
+    return reconciliation.reconcile_sales(star_schema(spark, root).fact_sales, read_table(spark, root, "wh_sales"))
+
+
+def warehouse_row_differences(spark: SparkSession, root: str) -> DataFrame:
+    star = star_schema(spark, root)
+    gold = reconciliation.described_sales(star.fact_sales, star.dim_product, star.dim_customer)
+    held = reconciliation.described_sales(*(read_table(spark, root, t) for t in ("wh_sales", "wh_product", "wh_customer")))
+    return reconciliation.row_differences(gold, held)

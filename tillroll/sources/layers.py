@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.dimensions import Star
 from tillroll.schemas import GOLD_TABLES
+from tillroll.session import scratch_path
 
 
 def layer_path(root: str, layer: str, table: str) -> str:
@@ -33,6 +34,13 @@ def read_table(spark: SparkSession, path: str, columns: list[str] | None = None)
     return df.select(*columns) if columns else df
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Compute a table once: written to the shared scratch folder and read back in the same order each time."""
+    path = scratch_path(df.sparkSession, name)
+    write_table(df, path)
+    return read_table(df.sparkSession, path, df.columns)
+
+
 def write_bronze(raw: DataFrame, root: str) -> str:
     """Raw rows unchanged."""
     path = layer_path(root, "bronze", "invoice_lines")
@@ -54,7 +62,8 @@ def sorted_for_publish(star: Star, partitions: int | None = None) -> dict[str, D
     sorted files let readers skip row groups by date. Rows equal in (DateKey, InvoiceNo)
     may come in any order, so the row's position in its input split is added as a last
     range key: one huge invoice, or a mass of identical repeated lines, is then cut
-    across several files instead of landing in one task.
+    across several files instead of landing in one task. The fact should be a stored table, as
+    a retried task must find its rows in the same positions.
     """
     n = partitions or int(star.fact_sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = ["DateKey", "InvoiceNo"]
