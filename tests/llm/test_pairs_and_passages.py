@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from made_documents import make, prose
+from tillroll.llm import slots
 from tillroll.llm.decontamination import find_passages, without_contaminated
 from tillroll.llm.jaccard import keep_one_per_group, near_duplicate_groups
 
@@ -88,3 +90,12 @@ def test_passages_equal_brute_force(make, spark):
     assert found[3]["n_words"] == 0
     clean = without_contaminated(make(texts), benchmark)
     assert sorted(r["doc_id"] for r in clean.collect()) == [0, 2, 3, 4]
+
+
+def test_filter_never_stops_a_key_it_holds(spark):
+    keys = np.random.default_rng(2).integers(0, 1 << 64, size=5000, dtype=np.uint64)
+    table = slots.slot_table(spark.createDataFrame([(k,) for k in keys.view(np.int64).tolist()], "key long"))
+    assert slots.may_hold(table, keys).all()
+    others = np.random.default_rng(3).integers(0, 1 << 64, size=5000, dtype=np.uint64)
+    assert slots.may_hold(table, others).mean() < 0.1
+    assert not slots.may_hold(slots.slot_table(spark.createDataFrame([], "key long")), keys).any()

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
+from tillroll.llm.slots import may_hold, slot_table
 from tillroll.llm.tables import small
 from tillroll.llm.words import NOT_SPACE, find_words, mix, shingles, text_runs
 from tillroll.session import checkpoint
@@ -110,10 +111,11 @@ def _describe(words: int, order):
     return run
 
 
-def _prefixes(words: int, percent: int, order):
+def _prefixes(words: int, percent: int, order, wanted=None):
     """The first places of each set: sets that are similar enough share at least one of these.
 
-    ``later`` counts the places from this one on, itself included.
+    ``later`` counts the places from this one on, itself included. A filter of ``wanted`` places leaves
+    out most others.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,11 +130,12 @@ def _prefixes(words: int, percent: int, order):
                         sizes.append(len(s))
                         later.append(np.arange(len(s), len(s) - len(keys[-1]), -1, dtype=np.int32))
                 if keys:
-                    lengths = [len(k) for k in keys]
-                    yield pa.record_batch([pa.array(np.concatenate(keys).view(np.int64)),
-                                           pa.array(np.repeat(np.array(nodes, np.int64), lengths)),
-                                           pa.array(np.repeat(np.array(sizes, np.int32), lengths)),
-                                           pa.array(np.concatenate(later))], ["key", "node", "n", "later"])
+                    lengths, places = [len(k) for k in keys], np.concatenate(keys)
+                    kept = slice(None) if wanted is None else may_hold(wanted.value, places)
+                    yield pa.record_batch([pa.array(places.view(np.int64)[kept]),
+                                           pa.array(np.repeat(np.array(nodes, np.int64), lengths)[kept]),
+                                           pa.array(np.repeat(np.array(sizes, np.int32), lengths)[kept]),
+                                           pa.array(np.concatenate(later)[kept])], ["key", "node", "n", "later"])
     return run
 
 
@@ -221,9 +224,13 @@ def _grouped(texts: DataFrame, words: int, percent: int) -> DataFrame:
     described = checkpoint(texts.select("id", "text", _row_key("id"))
                            .mapInArrow(_describe(words, order), "id long, n long, node long, row_key long"))
 
-    prefixes = texts.mapInArrow(_prefixes(words, percent, order), "key long, node long, n int, later int")
+    columns = "key long, node long, n int, later int"
+    prefixes = texts.mapInArrow(_prefixes(words, percent, order), columns)
     repeated = checkpoint(prefixes.groupBy("key").agg(F.count(F.lit(1)).alias("c")).filter("c > 1").select("key"))
-    shared = checkpoint(prefixes.join(small(repeated), "key", "left_semi").distinct())
+    # Most places stand in one set only. They go before the shuffle, and the join drops what is left of them.
+    wanted = texts.sparkSession.sparkContext.broadcast(slot_table(repeated))
+    likely = texts.mapInArrow(_prefixes(words, percent, order, wanted), columns)
+    shared = checkpoint(likely.join(small(repeated), "key", "left_semi").distinct())
 
     pairs = checkpoint(_with_partners(shared, percent))
     links = _links(texts, described, pairs, words, percent, order)
