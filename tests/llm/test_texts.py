@@ -20,6 +20,13 @@ def test_languages_of_unseen_texts(make):
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
+def test_letters_beyond_the_basic_plane_are_letters(make):
+    learnt = language_id.train(make([prose(i, 80, la) for i in range(60) for la in ("en", "fr")], ["en", "fr"] * 60))
+    texts = ["\U00010428\U00010429 \U0001042A", "\U00020001\U00020002", "\U0001F642 \U0001F643 1"]
+    found = {r["doc_id"]: r["lang_pred"] for r in language_id.identify(make(texts), learnt).collect()}
+    assert found[0] in ("en", "fr") and found[1] in ("en", "fr") and found[2] == "und"
+
+
 def test_rare_language_with_many_characters_is_known(make):
     # The texts are made up: random characters, a few of them frequent.
     def signs(seed: int, first: int = 0x4E00) -> str:

@@ -23,6 +23,8 @@ from tillroll.llm.words import ALPHANUMERIC, find_words, text_runs
 from tillroll.session import checkpoint
 
 WINDOW_WORDS = 10
+#: Benchmark items without an id are numbered from here while they are searched for.
+NAMELESS, NAMELESS_ITEMS = -1 << 63, 1 << 40
 #: Benchmark words held in memory at once; larger benchmarks are searched block after block.
 BLOCK_WORDS = 2_000_000
 #: A shard is indexed when its stretches hold so many words.
@@ -53,13 +55,14 @@ def _phrases(items: list[tuple[int, np.ndarray]], size: int) -> Phrases:
 
 
 def phrase_blocks(benchmark: DataFrame, size: int) -> Iterator[Phrases]:
-    """The windows of all items, in blocks of bounded size."""
-    items, total = [], 0
+    """The windows of all items, in blocks of bounded size; items without an id get numbers from NAMELESS on."""
+    items, total, nameless = [], 0, NAMELESS
     for item, text in benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator():
         for run in text_runs(pa.array([text], pa.string())):
             hashes = find_words(run, ALPHANUMERIC).hash
-            if item is not None and len(hashes):
-                items.append((item, hashes))
+            if len(hashes):
+                items.append((nameless if item is None else item, hashes))
+                nameless += item is None
                 total += len(hashes)
         if total >= BLOCK_WORDS:
             yield _phrases(items, size)
@@ -168,8 +171,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW
     Words are lower-cased (A-Z) runs of ASCII letters, digits and characters beyond ASCII. A
     phrase is ``size`` consecutive words of a benchmark item, or all of a shorter one.
     ``spans`` holds the places of phrases, merged, as word positions (end exclusive);
-    ``items`` the ids of the items they come from, ascending. A null text has no words; items
-    without id or words hold no phrase; repeated rows stay as they are. Other columns are
+    ``items`` the ids of the items they come from, ascending, with a null for each item without
+    one. A null text has no words; items without words hold no phrase; repeated rows stay as they are. Other columns are
     ignored.
     """
     spark = documents.sparkSession
@@ -182,7 +185,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW
     schema = "id long, text string, n_words long, spans array<struct<start:long,end:long>>, items array<long>"
     for number, block in enumerate(blocks, 1):
         found = found.select("id", "text", "spans", "items").mapInArrow(_search(block, number < len(blocks)), schema)
-    return found.select(F.col("id").alias("doc_id"), "n_words", "spans", "items")
+    named = F.transform("items", lambda i: F.when(i >= NAMELESS + NAMELESS_ITEMS, i))
+    return found.select(F.col("id").alias("doc_id"), "n_words", "spans", named.alias("items"))
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ isn't.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -41,6 +42,8 @@ REJECT_DEVIATIONS = 8.0
 EVIDENCE_CHARACTERS = 50
 UNKNOWN = "und"
 
+_BEYOND = re.compile("[\U00010000-\U0010FFFF]")
+
 _MASK = [np.uint64((1 << 16 * k) - 1) for k in range(ORDER)] + [np.uint64(0xFFFFFFFFFFFFFFFF)]
 
 
@@ -51,16 +54,24 @@ def _letter_table() -> np.ndarray:
         if chr(code).isalpha():
             low = chr(code).lower()
             out[code] = ord(low) if len(low) == 1 else code
+    # Halves of characters beyond the basic plane; those that are no letters are blanked out before.
+    out[0xD800:0xE000] = np.arange(0xD800, 0xE000)
     return out
 
 
+def _utf16(text: bytes) -> bytes:
+    """A text's UTF-16 units, with a space for each character beyond the basic plane that is no letter."""
+    found = _BEYOND.sub(lambda m: m[0] if m[0].isalpha() else " ", text.decode("utf-8", "replace"))
+    return found.encode("utf-16-le", "surrogatepass")
+
+
 def _grams(data: np.ndarray, bounds: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Packed n-grams that end in each character of each text, and the texts' bounds in them.
 
     Between words and at a text's start stands a single 0. Letters beyond the basic
     plane count as the two halves they are written in.
     """
-    texts = [data[a:b].tobytes().decode("utf-8", "replace").encode("utf-16-le", "surrogatepass")
+    texts = [_utf16(data[a:b].tobytes())
              for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
     units = letters[np.frombuffer(b"".join(b"\0\0" + t + b"\0\0" for t in texts), dtype=np.uint16)]
     ends = np.append(0, np.cumsum([len(t) // 2 + 2 for t in texts]))
