@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -49,6 +50,22 @@ def test_order_value_quantiles_rank_within_one_percent(spark, root):
             assert closest <= 0.01 * n + 1e-9, (country, name)
 
 
+def test_active_customers_of_any_period(spark, root):
+    silver = reports.silver_lines(spark, root)
+    days = silver.select(F.to_date("InvoiceDate").alias("d"), "CustomerID").distinct().toPandas()
+    found = reports.rolling_active_customers(spark, root).toPandas()
+    assert len(found) == 4 * ((days["d"].max() - days["d"].min()).days + 1)
+    off = []
+    for date, length, customers in found.sample(400, random_state=1).itertuples(index=False):
+        exact = days[(days["d"] <= date) & (days["d"] > date - dt.timedelta(int(length)))]["CustomerID"].nunique()
+        assert customers == 0 if exact == 0 else customers > 0
+        off.append(abs(customers - exact) / max(exact, 1))
+    assert max(off) <= 0.10 and np.mean(np.array(off) <= 0.05) >= 0.95
+    first, last = days["d"].min(), days["d"].min() + dt.timedelta(45)
+    exact = days[days["d"] <= last]["CustomerID"].nunique()
+    assert abs(approx.customers_between(approx.daily_customers(silver), first, last) - exact) <= 0.05 * exact
+
+
 def test_heavy_hitters_respect_threshold(spark, root):
     silver = reports.silver_lines(spark, root)
     exact = {r["StockCode"]: r["count"] for r in silver.groupBy("StockCode").count().collect()}

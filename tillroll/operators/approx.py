@@ -6,10 +6,13 @@ sketches: each task summarises its rows and only the small sketches shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import money_sum
+from tillroll.operators.dimensions import date_spine
 from tillroll.session import checkpoint
 
 QUANTILES = [("P25", 0.25), ("P50", 0.5), ("P75", 0.75), ("P99", 0.99)]
@@ -47,3 +50,38 @@ def approx_top_products(silver: DataFrame, phi: float = 0.01) -> DataFrame:
                           .groupBy("StockCode").agg(F.count(F.lit(1)).alias("Lines")))
     total = per_code.agg(F.sum("Lines")).first()[0] or 0
     return per_code.where(F.col("Lines") >= F.lit(phi * total))
+
+
+#: A day's summary has 2**12 registers: about 1.6 % standard error, 4 KB at most.
+SUMMARY_BITS = 12
+ACTIVE_DAYS = (7, 30, 90, 365)
+
+
+def daily_customers(silver: DataFrame) -> DataFrame:
+    """A summary of each sale day's customers. Summaries of any days can be merged into one for all of them."""
+    return silver.groupBy(F.to_date("InvoiceDate").alias("Date")).agg(
+        F.hll_sketch_agg("CustomerID", F.lit(SUMMARY_BITS)).alias("Customers"))
+
+
+def customers_between(daily: DataFrame, first: dt.date, last: dt.date) -> int:
+    """About how many customers bought from ``first`` to ``last``, both included, from the daily summaries alone."""
+    merged = daily.where(F.col("Date").between(first, last)).agg(F.hll_sketch_estimate(F.hll_union_agg("Customers")))
+    return merged.first()[0] or 0
+
+
+def rolling_active_customers(daily: DataFrame, periods: tuple[int, ...] = ACTIVE_DAYS) -> DataFrame:
+    """For every day from the first to the last sale, about how many customers bought in the days up to it.
+
+    The window holds one summary for each calendar day, however many lines and customers there are.
+    """
+    first, last = daily.agg(F.min("Date"), F.max("Date")).first()
+    if first is None:
+        return daily.select("Date", F.lit(0).alias("Days"), F.lit(0).cast("long").alias("Customers"))
+    calendar = date_spine(daily.sparkSession, first, last).join(daily, "Date", "left")
+
+    def active(days: int) -> Column:
+        merged = F.hll_union_agg("Customers").over(Window.orderBy("Date").rowsBetween(1 - days, 0))
+        return F.struct(F.lit(days).alias("Days"), F.coalesce(F.hll_sketch_estimate(merged), F.lit(0)).alias("Customers"))
+
+    counted = calendar.select("Date", *[active(d).alias(f"d{d}") for d in periods])
+    return counted.select("Date", F.inline(F.array(*[f"d{d}" for d in periods])))

@@ -14,6 +14,7 @@ from tillroll.operators import (
     reconciliation, returns,
 )
 from tillroll.operators.dimensions import Star
+from tillroll.sources.layers import staged
 from tillroll.sources.tables import read_invoice_lines, read_table
 
 
@@ -302,6 +303,11 @@ def dim_customer_history(spark: SparkSession, root: str) -> DataFrame:
     return customers.dim_customer_history(silver_lines(spark, root))
 
 
+def rolling_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Active customers of the days up to each day, from daily summaries that are saved first."""
+    return approx.rolling_active_customers(staged(approx.daily_customers(silver_lines(spark, root)), "daily-customers"))
+
+
 def file_control_totals(spark: SparkSession, root: str) -> DataFrame:
     return reconciliation.file_control_totals(raw_lines(spark, root))
 

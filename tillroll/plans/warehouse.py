@@ -5,11 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import warehouse
-from tillroll.plans import reports
 from tillroll.plans.reports import star_schema
-from tillroll.session import scratch_path
-from tillroll.sources.layers import layer_path, write_table
-from tillroll.sources.layers import read_table as read_saved
 from tillroll.sources.tables import read_table
 
 
@@ -24,25 +20,6 @@ def check_warehouse_key_mapping(spark: SparkSession, root: str) -> DataFrame:
                                                  read_table(spark, root, "wh_customer"))
 
 
-def _saved(merged: DataFrame, table: str) -> DataFrame:
-    """Write a merged dimension as the warehouse's next version of it, and read that back."""
-    path = layer_path(scratch_path(merged.sparkSession, "merged"), "warehouse", table)
-    write_table(merged, path)
-    return read_saved(merged.sparkSession, path)
-
-
-def merge_product_keys(spark: SparkSession, root: str) -> DataFrame:
-    merged = warehouse.merge_dimension_keys(reports.dim_product(spark, root), read_table(spark, root, "wh_product"),
-                                            "dim_product", "Description")
-    return _saved(merged, "dim_product")
-
-
-def merge_customer_keys(spark: SparkSession, root: str) -> DataFrame:
-    merged = warehouse.merge_dimension_keys(reports.dim_customer(spark, root), read_table(spark, root, "wh_customer"),
-                                            "dim_customer", "Country")
-    return _saved(merged, "dim_customer")
-
-
 def fact_sales_warehouse_keys(spark: SparkSession, root: str) -> DataFrame:
     star = star_schema(spark, root)
     products = warehouse.merge_dimension_keys(star.dim_product, read_table(spark, root, "wh_product"),
