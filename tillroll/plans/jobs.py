@@ -103,7 +103,7 @@ def build_gold_all_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Build gold from the landed lines, CSV exports and workbooks in ``root`` together; returns the fact."""
     work = scratch_path(spark, "gold-all-feeds")
     layers.write_table(feeds.quarantine_export_lines(spark, root), layers.layer_path(work, "bronze", "unparsed_export_lines"))
-    build_gold(spark, feeds.union_raw_sources(spark, root), work, set_aside_unkeyed=True)
+    build_gold(spark, feeds.all_feeds(spark, root), work, set_aside_unkeyed=True)
     return layers.read_gold(spark, work).fact_sales
 
 

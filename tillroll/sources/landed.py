@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.dimensions import broadcast_if_small
 from tillroll.schemas import RAW_COLUMNS, SOURCE_COLUMNS, SOURCE_TYPES
 from tillroll.session import checkpoint
 from tillroll.sources.export_csv import INGEST_CSV_SQL
+from tillroll.sources.layers import layer_path
+from tillroll.sources.ledger import DELIVERY, lines_of, read_if_there, unprocessed
 from tillroll.sources.workbooks import INGEST_WORKBOOKS_SQL
 
 
@@ -30,6 +32,30 @@ def merge_landed_files(raw: DataFrame) -> DataFrame:
     return raw.join(latest, ["SourceFile", "LoadedAt"], "left_semi").select(*RAW_COLUMNS)
 
 
+def merge_into_bronze(landed: DataFrame, root: str) -> None:
+    """Bring the bronze table of landed files up to date: a file's latest delivery replaces its earlier rows.
+
+    The table has one partition for each source file, and only partitions of files that landed anew are
+    replaced. Processed deliveries are recorded afterwards, so a run that stops in between replaces the same
+    partitions again with the same rows. ``landed`` may hold recorded deliveries; they are skipped.
+    """
+    spark = landed.sparkSession
+    ledger = read_if_there(spark, layer_path(root, "bronze", "deliveries"))
+    new = unprocessed(landed, ledger)
+    if new.isEmpty():
+        return
+    latest = latest_deliveries(new if ledger is None else new.unionByName(ledger.select(*DELIVERY)))
+    rows = lines_of(landed, new.join(latest, DELIVERY, "left_semi")).select(*RAW_COLUMNS, F.sha2("SourceFile", 256).alias("File"))
+    (rows.hint("rebalance", F.col("File")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("File")
+     .parquet(layer_path(root, "bronze", "landed_files")))
+    new.write.mode("append").parquet(layer_path(root, "bronze", "deliveries"))
+
+
+def bronze_of_landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """The bronze table that ``merge_into_bronze`` keeps."""
+    return spark.read.parquet(layer_path(root, "bronze", "landed_files")).select(*RAW_COLUMNS)
+
+
 def _as_bronze(df: DataFrame, source: str, origin: str) -> DataFrame:
     typed = [F.col(c).cast(t).alias(c) for c, t in SOURCE_TYPES.items()]
     return df.select(*typed, F.lit(source).alias("Source"), F.col(origin).alias("Origin"))
