@@ -9,7 +9,7 @@ import pytest
 
 from tillroll.operators.cleaning import clean_sales
 from tillroll.sources.landed import merge_landed_files
-from tillroll.streaming import clean, late_cutoff, merge, totals
+from tillroll.streaming import clean, complete_invoices, late_cutoff, merge, totals
 
 from conftest import same_rows
 from edge_rows import EDGE, RAW_SCHEMA, edge_lines
@@ -113,5 +113,34 @@ def test_closed_hours_are_complete_when_a_delivery_is_split(spark, files_per_tri
     assert sorted(tuple(r) for r in job.hourly_revenue(spark).collect()) == [(nine, 4.0, 2), (ten, 4.0, 2)]
 
 
+@pytest.mark.parametrize("files_per_trigger", [1, 1000])
+@pytest.mark.parametrize("restarts", [False, True])
+def test_invoices_are_handed_on_once_after_a_quiet_day(spark, files_per_trigger, restarts):
+    work = tempfile.mkdtemp(prefix="tillroll-stream-")
+
+    def line(invoice, day, hour, price=2.0, second=0):
+        return (invoice, "10", "mug", 1, dt.datetime(2011, 1, 1), price, "9", "France", "f.csv",
+                dt.datetime(2011, 1, day, hour, 0, second))
+
+    deliveries = [
+        [line("A", 1, 0), line("B", 1, 0), line("B", 1, 0), line(None, 1, 0)],
+        [line("A", 2, 0, 0.1)],                    # exactly a day later: still in time
+        [line("B", 2, 0, 5.0, second=1)],          # a second more than a day later: late
+        [line("B", 2, 6, 7.0), line("C", 2, 6)],   # soon after a late line, yet late too
+        [line("D", 3, 6, -1.0)],                   # dropped by cleaning, yet moves the feed: A is complete, C is not
+    ]
+    job = complete_invoices.CompleteInvoices(f"{work}/out")
+    for rows in deliveries:
+        land(spark, rows, f"{work}/landing")
+        if restarts:
+            run(job.start(spark, f"{work}/landing", f"{work}/cp", files_per_trigger))
+    for _ in range(2):
+        run(job.start(spark, f"{work}/landing", f"{work}/cp", files_per_trigger))
+    first, second = dt.datetime(2011, 1, 1), dt.datetime(2011, 1, 2)
+    assert sorted(tuple(r) for r in job.complete(spark).collect()) == [("A", first, second, 2, 2, 2.1), ("B", first, first, 2, 2, 4.0)]
+    assert sorted(tuple(r) for r in job.late_lines(spark).collect()) == [
+        ("B", second.replace(second=1), 1, 1, 5.0), ("B", second.replace(hour=6), 1, 1, 7.0)]
+
+
 def test_edge_lines_helper_is_consistent(spark):
     assert edge_lines(spark).count() == len(EDGE)

@@ -22,25 +22,32 @@ PLACES = (-72, -48, -24, 0, 24)
 EXACT_PLACES = (-144, -120, -96, *PLACES)
 
 
-def digit_sums(amount: Column | str, places: tuple[int, ...] = PLACES) -> list[Column]:
-    """The sum of the amounts' digits at each place, as whole numbers; null over no rows.
-
-    An amount that is NaN or infinite is an error, and so are more than 5e11 rows of full digits.
-    """
+def digits(amount: Column | str, places: tuple[int, ...] = PLACES) -> list[Column]:
+    """One amount's digit at each place, as whole numbers. An amount that is NaN or infinite is an error."""
     value = F.col(amount) if isinstance(amount, str) else amount
     value = value.cast("double")
     lower = [value * F.lit(2.0 ** -p) % F.lit(2.0 ** DIGIT_BITS) for p in places[:-1]]
-    return [F.sum(digit.cast("long")) for digit in [*lower, value * F.lit(2.0 ** -places[-1])]]
+    return [digit.cast("long") for digit in [*lower, value * F.lit(2.0 ** -places[-1])]]
 
 
-def money_sum(amount: Column | str) -> Column:
-    """Sum of amounts as a double (null over no rows), the same to the last bit in every run."""
+def digit_sums(amount: Column | str, places: tuple[int, ...] = PLACES) -> list[Column]:
+    """The sum of the amounts' digits at each place; null over no rows. More than 5e11 rows of full digits are an error."""
+    return [F.sum(digit) for digit in digits(amount, places)]
+
+
+def total_of(sums: list[Column]) -> Column:
+    """The total as a double, from digit sums at PLACES."""
     total = F.lit(0.0)
-    for place, digit in zip(PLACES, digit_sums(amount)):
+    for place, digit in zip(PLACES, sums, strict=True):
         total = total + digit.cast("double") * F.lit(2.0 ** place)
     return total
 
 
+def money_sum(amount: Column | str) -> Column:
+    """Sum of amounts as a double (null over no rows), the same to the last bit in every run."""
+    return total_of(digit_sums(amount))
+
+
 @F.pandas_udf(DoubleType())
 def nearest_total(digits: pd.Series) -> pd.Series:
     """The double nearest to the exact total, from arrays of digit sums at EXACT_PLACES."""
