@@ -106,3 +106,15 @@ def test_edits_give_the_counts_of_encoding_anew(make):
         for at, removed, inserted in edits[i]:
             text = text[:at] + inserted + text[at + removed:]
         assert (found[i]["n_tokens"], found[i]["n_chars"]) == (count(text), len(text))
+
+
+def test_quality_of_odd_tables(make, spark):
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+    texts = [prose(i) if i % 2 else f"{prose(i, 1)} " * 30 for i in range(60)]
+    docs = make(texts)
+    assert quality.score(make([]), quality.train(make([]), labels)).collect() == []
+    assert {r["score"] for r in quality.score(docs, quality.train(docs, labels.limit(0))).collect()} == {0.5}
+    learnt = quality.train(docs.union(docs.limit(7)), labels)
+    odd = make(["", " \n", prose(1, 200_000), prose(3), prose(3)])
+    scores = [r["score"] for r in quality.score(odd, learnt).orderBy("doc_id").collect()]
+    assert all(0 <= s <= 1 for s in scores) and scores[0] == scores[1] and scores[3] == scores[4]

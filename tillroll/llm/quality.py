@@ -1,10 +1,12 @@
 """Score text quality with random-indexing word vectors and a small neural network.
 
-Every word falls into one of a fixed number of buckets with a random index vector. A
-bucket's word vector adds up the index vectors of the words seen next to it. A document
-is the average of its words' vectors, once over all words and once over its different
-words, beside a few counts of its form. A two-layer network turns that into a
-probability, calibrated by a temperature on documents it didn't learn from.
+Two rows of tokens describe a text: its words, and the patterns of those words (runs of capitals,
+small letters and digits count as one sign each, marks stand for themselves, and a word that
+repeats the one before it has a pattern of its own). Every token falls into one of many buckets
+with a random index vector. A bucket's vector adds up the index vectors of the tokens seen next to its own,
+over the whole corpus. A document is the average of its words' vectors beside the average of its patterns'
+vectors. A two-layer network turns that into a probability, calibrated by a temperature on
+documents it didn't learn from.
 """
 
 from __future__ import annotations
@@ -17,59 +19,50 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.words import NOT_SPACE, Run, find_words, text_runs
+from tillroll.llm.words import NOT_SPACE, Run, find_words, hash_spans, mix, text_runs
 
-BUCKETS = 1 << 14
+BUCKETS = 1 << 17
 WIDTH = 32
-#: Labelled documents that vectors and network are learnt from, on average.
+#: Labelled documents that the network is learnt from, on average. The vectors are learnt from all texts.
 SAMPLE_ROWS = 20_000
 HIDDEN = 24
 EPOCHS = 60
 THRESHOLD = 0.3
 
-_UPPER = bytes(65 <= b <= 90 for b in range(256))
-_MARK = bytes(33 <= b < 127 and not chr(b).isalnum() for b in range(256))
-FORM = 7
+#: Neighbouring tokens added up at a time.
+PIECE = 1 << 16
+_SIGNS = bytes(65 if 65 <= b <= 90 else 48 if 48 <= b <= 57 else 97 if b >= 128 or 97 <= b <= 122 else b for b in range(256))
+_REPEATED, _PATTERN = np.uint64(0xA5A5A5A5), np.uint64(0x5A5A5A5A5A5A)
 
 
 def index_vectors() -> np.ndarray:
     """One sparse random vector of -1, 0 and 1 per bucket."""
-    return np.random.default_rng(7).choice([-1.0, 0.0, 1.0], p=[0.1, 0.8, 0.1], size=(BUCKETS, WIDTH)).astype(np.float32)
+    return np.random.default_rng(7).choice(np.array([-1, 0, 1], np.int8), p=[0.1, 0.8, 0.1], size=(BUCKETS, WIDTH))
 
 
-def _share(run: Run, table: bytes) -> np.ndarray:
-    """The share of each text's bytes that a table marks."""
-    marked = np.append(0, np.cumsum(np.frombuffer(run.data.tobytes().translate(table), np.uint8), dtype=np.int64))
-    return np.diff(marked[run.bounds]) / np.maximum(np.diff(run.bounds), 1)
-
-
-def _words(run: Run) -> tuple[np.ndarray, np.ndarray]:
+def tokens(run: Run) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Buckets of the words and of their patterns, and the first word of each text (one more at the end)."""
     words = find_words(run, NOT_SPACE, lower=False)
-    return (words.hash % np.uint64(BUCKETS)).astype(np.int64), words.first
-
-
-def _averages(vectors: np.ndarray, rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    total = np.zeros((len(rows) + 1, WIDTH))
-    np.cumsum(vectors[rows], axis=0, dtype=np.float64, out=total[1:])
-    return np.diff(total[bounds], axis=0) / np.maximum(np.diff(bounds), 1)[:, None]
+    signs = np.frombuffer(run.data.tobytes().translate(_SIGNS), np.uint8)
+    new = np.ones(len(signs), dtype=bool)
+    new[1:] = signs[1:] != signs[:-1]
+    new[words.start] = True
+    place = np.append(0, np.cumsum(new))
+    pattern = hash_spans(signs[new], place[words.start], place[words.end])
+    again = np.zeros(len(pattern), dtype=bool)
+    again[1:] = words.hash[1:] == words.hash[:-1]
+    again[words.first[:-1][words.first[:-1] < len(again)]] = False
+    pattern = mix(np.where(again, pattern ^ _REPEATED, pattern) ^ _PATTERN)
+    return *((h % np.uint64(BUCKETS)).astype(np.int64) for h in (words.hash, pattern)), words.first
 
 
 def describe(run: Run, vectors: np.ndarray) -> np.ndarray:
-    """The network's input for each text of a run."""
-    bucket, bounds = _words(run)
-    count = np.diff(bounds)
+    """The network's input for each text of a run; ``vectors`` has one row per dimension."""
+    *rows, first = tokens(run)
+    count = np.diff(first)
     owner = np.repeat(np.arange(len(count)), count)
-    different = np.unique(owner * BUCKETS + bucket)
-    different_bounds = np.searchsorted(different, np.arange(len(count) + 1) * BUCKETS)
-    kinds = np.diff(different_bounds)
-    pairs = np.unique((owner[1:] * BUCKETS + bucket[:-1]) * BUCKETS + bucket[1:])
-    pair_kinds = np.diff(np.searchsorted(pairs, np.arange(len(count) + 1) * BUCKETS * BUCKETS))
-    length = np.diff(run.bounds)
-    form = np.stack([np.log1p(count), kinds / np.maximum(count, 1), pair_kinds / np.maximum(count, 1),
-                     _share(run, _UPPER), _share(run, _MARK), length / np.maximum(count, 1) / 10,
-                     np.minimum(count, 1)], axis=1)
-    return np.hstack([_averages(vectors, bucket, bounds),
-                      _averages(vectors, different % BUCKETS, different_bounds), form]).astype(np.float32)
+    sums = [np.bincount(owner, dimension[row], len(count)) for row in rows for dimension in vectors]
+    return (np.stack(sums, axis=1) / np.maximum(count, 1)[:, None]).astype(np.float32)
 
 
 class Network(NamedTuple):
@@ -122,27 +115,42 @@ def fit(rows: np.ndarray, labels: np.ndarray) -> Network:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of the index vectors of the words next to each bucket's words, one row per bucket."""
-    index, total = index_vectors(), np.zeros((BUCKETS, WIDTH))
+    """Sums of the index vectors of the tokens next to each bucket's tokens, one row per bucket."""
+    index, total = index_vectors(), np.zeros((BUCKETS, WIDTH), dtype=np.int32)
+
+    def add(to: np.ndarray, seen: np.ndarray) -> None:
+        order = np.argsort(to, kind="stable")
+        to, seen = to[order], seen[order]
+        start = np.flatnonzero(np.append(True, to[1:] != to[:-1]))
+        total[to[start]] += np.add.reduceat(index[seen], start, axis=0, dtype=np.int32)
+
     for batch in batches:
         for run in text_runs(batch.column(0)):
-            bucket, bounds = _words(run)
-            same = np.ones(len(bucket), dtype=bool)
-            same[bounds[:-1][bounds[:-1] < len(bucket)]] = False
-            left, right = bucket[:-1][same[1:]], bucket[1:][same[1:]]
-            for k in range(WIDTH):
-                total[:, k] += np.bincount(left, index[right, k], BUCKETS) + np.bincount(right, index[left, k], BUCKETS)
+            *rows, first = tokens(run)
+            same = np.ones(len(rows[0]), dtype=bool)
+            same[first[:-1][first[:-1] < len(same)]] = False
+            for row in rows:
+                left, right = row[:-1][same[1:]], row[1:][same[1:]]
+                for i in range(0, len(left), PIECE):
+                    add(left[i:i + PIECE], right[i:i + PIECE])
+                    add(right[i:i + PIECE], left[i:i + PIECE])
     used = np.flatnonzero(total.any(axis=1))
-    yield pa.record_batch([pa.array(used), pa.array(list(total[used]), pa.list_(pa.float64()))], ["bucket", "vector"])
+    sums = pa.ListArray.from_arrays(pa.array(np.arange(len(used) + 1, dtype=np.int32) * WIDTH), pa.array(total[used].ravel()))
+    yield pa.record_batch([pa.array(used), sums], ["bucket", "vector"])
 
 
 def word_vectors(texts: DataFrame) -> np.ndarray:
-    """Word vectors of unit length from a column of texts; a bucket without neighbours keeps its index vector."""
+    """Vectors of unit length, one column per bucket, from a column of texts.
+
+    Every task sends at most one row per bucket, and the result has a fixed size. A bucket
+    without neighbours keeps its index vector.
+    """
     sums = [F.sum(F.col("vector")[k]).alias(f"v{k}") for k in range(WIDTH)]
-    rows = texts.mapInArrow(_neighbours, "bucket long, vector array<double>").groupBy("bucket").agg(*sums).toPandas()
+    rows = texts.mapInArrow(_neighbours, "bucket long, vector array<int>").groupBy("bucket").agg(*sums).toPandas()
     vectors = index_vectors().astype(np.float64)
     vectors[rows["bucket"].to_numpy(dtype=np.int64)] = rows.drop(columns="bucket").to_numpy(dtype=np.float64)
-    return (vectors / np.maximum(np.sqrt((vectors ** 2).sum(axis=1, keepdims=True)), 1e-9)).astype(np.float32)
+    length = np.sqrt((vectors ** 2).sum(axis=1, keepdims=True))
+    return np.ascontiguousarray((vectors / np.maximum(length, 1e-9)).T.astype(np.float32))
 
 
 def _inputs(vectors):
@@ -167,10 +175,10 @@ def _scores(model):
 
 
 def train(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, Network]:
-    """Word vectors and network from the labelled documents, sampled down to SAMPLE_ROWS.
+    """Vectors from all texts, and the network from the labelled ones, sampled down to SAMPLE_ROWS.
 
     ``documents`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``quality`` (0 or 1). Without
-    labelled texts every score is one half.
+    labelled texts every score is one half. A repeated row counts as often as it stands there.
     """
     spark = documents.sparkSession
     labels = labels.filter("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("label"))
@@ -178,10 +186,10 @@ def train(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, Network]
     chosen = labels.filter(draw < 1).select("doc_id", F.col("label").cast("double").alias("label"))
     sample = (documents.select("doc_id", "text").filter("text is not null").join(F.broadcast(chosen), "doc_id")
               .select("label", "text"))
-    vectors = word_vectors(sample.select("text"))
+    vectors = word_vectors(documents.select("text"))
     shared = spark.sparkContext.broadcast(vectors)
     rows = sample.mapInArrow(_inputs(shared), "label double, input array<float>").toPandas()
-    width = 2 * WIDTH + FORM
+    width = 2 * WIDTH
     if rows.empty:
         return vectors, Network(np.zeros(width), np.ones(width), np.zeros((width + 1, HIDDEN)), np.zeros(HIDDEN + 1), 1.0)
     inputs, labels = np.array(rows["input"].tolist(), dtype=np.float32), rows["label"].to_numpy()

@@ -101,11 +101,11 @@ def find_words(run: Run, word_bytes: bytes, lower: bool = True) -> Words:
     after[:-1] = inside
     after[bounds] = False
     end = np.flatnonzero(inside & ~after[1:]) + 1
-    return Words(np.searchsorted(start, bounds), start, end, _hashes(data, start, end, lower))
+    return Words(np.searchsorted(start, bounds), start, end, hash_spans(data, start, end, lower))
 
 
-def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool) -> np.ndarray:
-    """Polynomial hash of each word from one running sum; pieces keep that sum's arrays small."""
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Polynomial hash of each word (the bytes from ``start`` to ``end``) from one running sum; pieces keep that sum's arrays small."""
     out = np.zeros(len(start), dtype=np.uint64)
     i = 0
     while i < len(start):
