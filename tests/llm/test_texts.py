@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -61,6 +62,36 @@ def test_personal_data_is_found_and_redacted(make):
     assert clean[2]["text"] is None
 
 
+def test_long_texts_give_the_personal_data_of_a_plain_search(make):
+    # The addresses and numbers are made up for this test.
+    draw = random.Random(4)
+    kinds = ["a{0}@mail.example.com", "10.{0}.0.{0}", "+1 212 555 {0:04d}", "4111 1111 1111 1111", "x{0}", "é", "({0})", "[at]", "."]
+    texts = ["".join(draw.choice(kinds).format(draw.randint(0, 400)) + draw.choice([" ", ", ", "\n", "-", "", " word "])
+                     for _ in range(n)) for n in (0, 5, 400, 3000)] + [" ".join(f"ann{i}@b.example" for i in range(20_000))]
+
+    def luhn(digits: str) -> bool:
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    plain = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", lambda m: True),
+             "ip": (r"[0-9]+(?:\.[0-9]+){3}", lambda m: all(int(p) <= 255 for p in m.split("."))),
+             "card": (r"[0-9](?:[ -]?[0-9])+", lambda m: 14 <= len(d := re.sub("[^0-9]", "", m)) <= 19 and luhn(d)),
+             "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 10 <= len(re.sub("[^0-9]", "", m)) <= 15)}
+    found = {r["doc_id"]: [tuple(s) for s in r["base_spans"]] for r in personal_data.find_personal_data(make(texts)).collect()}
+    for i, text in enumerate(texts):
+        assert found[i] == sorted((m.start(), personal_data.KINDS.index(kind), m.end()) for kind, (pattern, fits) in plain.items()
+                                  for m in re.finditer(pattern, text) if fits(m.group()))
+    assert len(found[4]) == 20_000
+
+
+def test_redaction_keeps_other_columns_and_rows(make):
+    # The address is made up for this test.
+    docs = make(["to a.b@c.example", "to a.b@c.example", None]).withColumn("all_spans", F.lit(3)).withColumn("pieces", F.lit("p"))
+    rows = personal_data.redact(docs.union(docs)).collect()
+    assert sorted(str(r["text"]) for r in rows) == ["None"] * 2 + ["to [EMAIL]"] * 4
+    assert {(r["all_spans"], r["pieces"]) for r in rows} == {(3, "p")} and rows[0].__fields__ == docs.columns
+    assert personal_data.redact(docs.limit(0)).collect() == []
+
+
 def test_quality_tells_noise_from_prose(make, spark):
     texts = [prose(i) if i % 2 else f"{prose(i, 3)}!!! ".upper() * 20 for i in range(300)]
     labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
