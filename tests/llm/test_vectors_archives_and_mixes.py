@@ -26,6 +26,19 @@ def test_nearest_equal_brute_force(spark):
     assert len(found) == 30
 
 
+def test_one_block_of_queries_is_searched_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BLOCK_ROWS", 64)
+    values = np.random.default_rng(5).normal(size=(600, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)] * 2, "vec_id long, embedding array<double>")
+    tiles = nearest._tiles(table.filter("vec_id < 30"), table.dropDuplicates(["vec_id"]))
+    tasks = tiles.groupBy(F.spark_partition_id()).agg(F.sum(F.size("ids")).alias("n")).collect()
+    assert len(tasks) >= 4 and max(r["n"] for r in tasks) < 600 == sum(r["n"] for r in tasks)
+    assert len(nearest.nearest(table.filter("vec_id < 30"), table).collect()) == 150
+    few = table.filter("vec_id < 3")
+    assert len(nearest.nearest(few, few).collect()) == 6
+    assert nearest.nearest(few, table.limit(0)).collect() == [] == nearest.nearest(table.limit(0), few).collect()
+
+
 def test_audit_finds_each_damaged_record(spark):
     pages = spark.range(3000).select(F.col("id").alias("page_id"), F.concat(F.lit("http://x/"), "id").alias("url"),
                                      F.repeat(F.lit("page "), (F.col("id") % 50).cast("int")).alias("html"))

@@ -30,14 +30,25 @@ def _usable(vector: Column) -> Column:
 
 
 def _blocks(vectors: DataFrame) -> tuple[DataFrame, int]:
-    """Rows packed into blocks of about BLOCK_ROWS: (block, ids, values, size)."""
+    """Rows packed into blocks of about BLOCK_ROWS: (size, block, ids, values), spread over as many partitions."""
     count = max(1, -(-vectors.count() // BLOCK_ROWS))
     block = F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
-    packed = vectors.groupBy(F.size("embedding").alias("size"), block.alias("block")).agg(
+    placed = vectors.select("*", F.size("embedding").alias("size"), block.alias("block")).repartition(count, "size", "block")
+    packed = placed.groupBy("size", "block").agg(
         F.collect_list(F.struct(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))).alias("rows"))
     return packed.select("size", "block", F.col("rows.id").alias("ids"), F.flatten("rows.vector").alias("values")), count
 
 
+def _tiles(queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Every block of queries beside every block of candidates whose vectors have the same size."""
+    (asked, _), (given, count) = (_blocks(t) for t in (queries, candidates))
+    # Each block of candidates stays where it was packed, and a copy of every block of queries comes to it.
+    asked = checkpoint(asked.select("size", F.col("ids").alias("query_ids"), F.col("values").alias("queries")))
+    asked = asked.select("*", F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("block"))
+    return (asked.repartition(count, "size", "block").join(given.hint("merge"), ["size", "block"])
+            .select("size", "query_ids", "queries", "ids", "values"))
+
+
 def _matrix(values: pa.ListScalar, size: int) -> np.ndarray:
     return values.values.to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
 
@@ -93,16 +104,11 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = NEIGHBOURS) -> D
     Both tables have ``vec_id`` and ``embedding``. The score is the cosine in double precision;
     ties go to the smaller id. A query never finds its own id. Vectors that are null, all
     zero or hold null or non-finite parts take no part, and vectors only meet those of
-    their own size. Of rows that repeat an id, one is used.
+    their own size. Of rows that repeat an id, one is used. Empty tables give no rows.
     """
     clean = [t.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").filter("vec_id is not null")
              .filter(_usable(F.col("embedding"))).dropDuplicates(["vec_id"]) for t in (queries, candidates)]
-    (asked, n_asked), (given, _) = (_blocks(t) for t in clean)
-    asked = checkpoint(asked.select("size", F.col("block").alias("query_block"), F.col("ids").alias("query_ids"),
-                                    F.col("values").alias("queries")))
-    given = given.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_asked - 1))).alias("query_block"))
-    tiles = given.join(asked, ["size", "query_block"]).select("size", "query_ids", "queries", "ids", "values")
-    found = tiles.mapInArrow(_tile(k), "query_id long, vec_id long, score double")
+    found = _tiles(*clean).mapInArrow(_tile(k), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
