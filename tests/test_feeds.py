@@ -117,3 +117,12 @@ def test_export_file_without_a_needed_column_fails(spark, tmp_path):
     (tmp_path / "a.csv").write_text("InvoiceNo,StockCode\n501,10\n")
     with pytest.raises(Exception, match="no column Description"):
         export_csv.read_export_files(spark, str(tmp_path)).collect()
+
+
+def test_export_files_may_have_many_columns(spark, tmp_path):
+    others = [f"Extra{i}" for i in range(150)]
+    names = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
+    (tmp_path / "wide.csv").write_text(",".join(others + names) + "\n" + "," * 150 + "1,2,mug,3,1/2/2011 9:00,4.5,7,France\n")
+    (tmp_path / "plain.csv").write_text(",".join(names) + "\n5,2,mug,3,1/2/2011 9:00,4.5,7,France\n")
+    lines = export_csv.read_export_files(spark, str(tmp_path)).collect()
+    assert sorted((r["InvoiceNo"], r["LineNumber"], r["Country"]) for r in lines) == [("1", 2, "France"), ("5", 2, "France")]

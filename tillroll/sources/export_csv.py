@@ -71,8 +71,18 @@ def drop_stray_headers(lines: DataFrame) -> DataFrame:
     return lines.where(~F.coalesce(is_header, F.lit(False)))
 
 
-#: Fields read of each record; a needed column further right counts as missing.
-MAX_FIELDS = 64
+#: Fields read of each record where no header's first line has more.
+FEWEST_FIELDS = 64
+
+
+def _widest_header(spark: SparkSession, path: str, pattern: str) -> int:
+    """The largest number of fields that a file's first line can hold."""
+    lines = (spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", True).text(path)
+             .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                     F.monotonically_increasing_id().alias("id"), F.regexp_count("value", F.lit(",")).alias("commas"))
+             .where("commas > 0"))
+    first = lines.groupBy("file").agg(F.min_by("commas", F.struct("block", "id")).alias("commas"))
+    return (first.agg(F.max("commas")).first()[0] or 0) + 1
 
 
 def read_export_files(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
@@ -83,7 +93,7 @@ def read_export_files(spark: SparkSession, path: str, pattern: str = "*.csv") ->
     may hold commas and line breaks. LineNumber counts a file's records, its header being 1;
     blank lines don't count. Header records further down stay in, for ``ingest_csv`` to drop.
     """
-    fields = [f"f{i}" for i in range(MAX_FIELDS)]
+    fields = [f"f{i}" for i in range(max(FEWEST_FIELDS, _widest_header(spark, path, pattern)))]
     # A file with quoted line breaks is read by one task, so ids run on without gaps within it.
     records = (spark.read.schema(", ".join(f"{f} string" for f in fields))
                .option("multiLine", True).option("escape", '"')
