@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from made_documents import make, prose
-from tillroll.llm import slots
+from tillroll.llm import jaccard, slots
 from tillroll.llm.decontamination import find_passages, without_contaminated
 from tillroll.llm.jaccard import keep_one_per_group, near_duplicate_groups
 
@@ -99,3 +99,21 @@ def test_filter_never_stops_a_key_it_holds(spark):
     others = np.random.default_rng(3).integers(0, 1 << 64, size=5000, dtype=np.uint64)
     assert slots.may_hold(table, others).mean() < 0.1
     assert not slots.may_hold(slots.slot_table(spark.createDataFrame([], "key long")), keys).any()
+
+
+def test_only_pairs_close_enough_are_compared_in_full(spark, make, monkeypatch):
+    """Texts of all lengths that share a passage are told apart without shuffling their sets; copies never are."""
+    compared = []
+    whole = jaccard._not_ruled_out
+
+    def watched(*args):
+        compared.append(whole(*args))
+        return compared[-1]
+    monkeypatch.setattr(jaccard, "_not_ruled_out", watched)
+    texts = []
+    for i, words in enumerate([40, 90, 300, 3000]):
+        common = prose(900 + i, words // 2)
+        texts += [f"{common} {prose(1000 + 10 * i + k, words // 2)}" for k in range(4)]
+        texts.append(changed(texts[-1], [words // 4]))
+    assert sorted(tuple(r) for r in near_duplicate_groups(make(texts)).collect()) == brute_groups(texts)
+    assert sum(pairs.count() for pairs in compared) <= 8

@@ -2,8 +2,9 @@
 
 The shingles of the corpus get one global order, rare ones first. Two sets can only
 reach the wanted similarity if they share a shingle among the first few of each, so
-only those are shuffled. The order is then cut into fragments: the overlap of a
-candidate pair is counted in each fragment by itself, and the counts are summed.
+only those are shuffled. A small sketch of each set tells how many shingles two sets differ
+in at least, which rules out most candidate pairs. For the others the order is cut into
+fragments: the overlap of a pair is counted in each fragment by itself, and the counts are summed.
 
 Equal sets count as one node from the start. Within the documents that share a
 shingle, each is first compared with a few common partners. Only documents that this
@@ -98,16 +99,33 @@ def _one_row_each(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return once.unionByName(rows.join(small(repeated), "row_key", "left_semi").dropDuplicates(["row_key"]))
 
 
+def _sketches(sets: list[np.ndarray]) -> pa.ListArray:
+    """Each set's sketch: a bit or two per shingle, a power of two of them, as 64-bit numbers.
+
+    Every shingle flips one bit. Shingles that two sets share flip the same bits in both, so two
+    sketches differ in at most as many bits as there are shingles in only one of the sets.
+    """
+    lengths = np.array([len(s) for s in sets], dtype=np.int64)
+    bits = 1 << np.ceil(np.log2(np.maximum(lengths, 64))).astype(np.int64)
+    bounds = np.append(0, np.cumsum(bits))
+    places = np.concatenate(sets)
+    bit = (places & np.repeat(bits - 1, lengths).astype(np.uint64)).astype(np.int64) + np.repeat(bounds[:-1], lengths)
+    out = np.zeros(bounds[-1] // 8, np.uint8)
+    np.bitwise_xor.at(out, bit >> 3, np.left_shift(1, bit & 7).astype(np.uint8))
+    return pa.ListArray.from_arrays(pa.array((bounds // 64).astype(np.int32)), pa.array(out.view(np.int64)))
+
+
 def _describe(words: int, order):
-    """Size and hash of every document's set."""
+    """Size, hash and sketch of every document's set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes = [], [np.zeros(0, np.int64)]
+            sizes, nodes, sketches = [], [np.zeros(0, np.int64)], [pa.array([], pa.list_(pa.int64()))]
             for _, sets, hashes in _sets(batch, words, order.value):
                 sizes += map(len, sets)
                 nodes.append(hashes)
+                sketches.append(_sketches(sets))
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.concatenate(nodes)),
-                                   batch.column(2)], ["id", "n", "node", "row_key"])
+                                   batch.column(2), pa.concat_arrays(sketches)], ["id", "n", "node", "row_key", "sketch"])
     return run
 
 
@@ -202,9 +220,34 @@ def _across_groups(shared: DataFrame, groups: DataFrame, tested: DataFrame, perc
     return _pairs(met).join(tested, ["a", "b"], "left_anti")
 
 
+def _nodes(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+
+
+def _least_difference(x: Column, y: Column) -> Column:
+    """How many bits two sketches differ in, after the longer one is folded to the length of the other."""
+    short, long = F.when(F.size(x) <= F.size(y), x).otherwise(y), F.when(F.size(x) <= F.size(y), y).otherwise(x)
+
+    def differing(number: Column, i: Column) -> Column:
+        return F.bit_count(F.aggregate(F.sequence(i, F.size(long) - 1, F.size(short)), number,
+                                       lambda bits, j: bits.bitwiseXOR(F.get(long, j))))
+    return F.aggregate(F.transform(short, differing), F.lit(0), lambda total, n: total + n)
+
+
+def _not_ruled_out(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sketches are close enough for the wanted similarity."""
+    sketches = checkpoint(described.select("node", "sketch").join(_nodes(pairs), "node", "left_semi").dropDuplicates(["node"]))
+    sketched = (pairs.join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("x")), "a")
+                .join(sketches.select(F.col("node").alias("b"), F.col("sketch").alias("y")), "b"))
+    # The overlap is at most half of what the sizes leave after the shingles in only one of the sets.
+    shared = F.col("sizes") - _least_difference(F.col("x"), F.col("y"))
+    return checkpoint(sketched.filter(shared * (100 + percent) >= F.col("sizes") * (2 * percent)).select("a", "b", "sizes"))
+
+
 def _links(texts: DataFrame, described: DataFrame, pairs: DataFrame, words: int, percent: int, order) -> DataFrame:
     """The pairs that are similar enough: overlaps counted per fragment, then summed per pair."""
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    pairs = _not_ruled_out(pairs, described, percent)
+    nodes = _nodes(pairs)
     keys = checkpoint(described.join(nodes, "node", "left_semi").groupBy("node", "row_key").agg(F.count(F.lit(1)).alias("n"))
                       .groupBy("node").agg(F.min(F.struct("n", "row_key")).alias("k")).select("k.row_key", "k.n"))
     wanted = _one_row_each(texts.select("id", "text", _row_key("id")), keys).select("id", "text")
@@ -222,7 +265,7 @@ def _grouped(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """One row per row of ``texts`` (id, text): id, n, row_key, and its group g, or null for an empty set."""
     order = texts.sparkSession.sparkContext.broadcast(_bucket_order(texts, words))
     described = checkpoint(texts.select("id", "text", _row_key("id"))
-                           .mapInArrow(_describe(words, order), "id long, n long, node long, row_key long"))
+                           .mapInArrow(_describe(words, order), "id long, n long, node long, row_key long, sketch array<long>"))
 
     columns = "key long, node long, n int, later int"
     prefixes = texts.mapInArrow(_prefixes(words, percent, order), columns)
