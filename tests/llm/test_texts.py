@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from made_documents import make, prose
@@ -149,3 +151,16 @@ def test_quality_of_odd_tables(make, spark):
     odd = make(["", " \n", prose(1, 200_000), prose(3), prose(3)])
     scores = [r["score"] for r in quality.score(odd, learnt).orderBy("doc_id").collect()]
     assert all(0 <= s <= 1 for s in scores) and scores[0] == scores[1] and scores[3] == scores[4]
+
+
+def test_counting_grams_takes_little_memory():
+    text = " ".join(prose(i, 1000) for i in range(900))
+    batch = pa.record_batch([pa.array(["en"] * 8), pa.array([text[i::8] for i in range(8)])], ["lang", "text"])
+    tracemalloc.start()
+    try:
+        counted = sum(sum(rows.column(2).to_pylist()) for rows in language_id._count_grams(["en"])(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counted > 0.9 * len(text)
+    assert peak < 100 << 20

@@ -28,7 +28,9 @@ ORDER = 4
 #: at most 1 / LEAST_SHARE n-grams.
 LEAST_SHARE = 2e-6
 #: Counts that a task holds before it passes them on.
-HELD_COUNTS = 4_000_000
+HELD_COUNTS = 1_000_000
+#: Bytes of text whose n-grams a task lists at a time.
+COUNTED_BYTES = 1 << 20
 #: Share of a language's documents that only calibrates its rejection limit.
 CALIBRATION_SHARE = 0.1
 #: A language for which that share is fewer documents calibrates with up to half of its documents,
@@ -182,7 +184,7 @@ def _count_grams(languages: list[str]):
                                    ["language", "gram", "n"])
         for batch in batches:
             labels = np.array([number[x] for x in batch.column(0).to_pylist()], dtype=np.int64)
-            for texts in text_runs(batch.column(1), 4 << 20):
+            for texts in text_runs(batch.column(1), COUNTED_BYTES):
                 gram, bounds = _grams(texts.data, texts.bounds, letters)
                 owner = np.repeat(labels[texts.first:texts.first + len(bounds) - 1], np.diff(bounds))
                 for label in np.unique(owner):
