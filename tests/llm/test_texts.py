@@ -153,6 +153,13 @@ def test_quality_of_odd_tables(make, spark):
     assert all(0 <= s <= 1 for s in scores) and scores[0] == scores[1] and scores[3] == scores[4]
 
 
+def test_trees_learn_from_every_document(spark):
+    """A few telling documents among very many others are enough; the numbers are made up for the test."""
+    telling = [f"card 4111 1111 1111 {n} here" for n in range(1000, 1060)] + [f"host 10.0.{n}.{k} up" for n in range(4) for k in (7, 900)]
+    plain = spark.range(2_000_000).select(F.concat(F.lit("nothing "), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("text"))
+    assert personal_data.train(plain.unionByName(spark.createDataFrame([(t,) for t in telling], "text string"))) is not None
+
+
 def test_counting_grams_takes_little_memory():
     text = " ".join(prose(i, 1000) for i in range(900))
     batch = pa.record_batch([pa.array(["en"] * 8), pa.array([text[i::8] for i in range(8)])], ["lang", "text"])
