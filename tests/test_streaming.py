@@ -142,5 +142,27 @@ def test_invoices_are_handed_on_once_after_a_quiet_day(spark, files_per_trigger,
         ("B", second.replace(second=1), 1, 1, 5.0), ("B", second.replace(hour=6), 1, 1, 7.0)]
 
 
+def test_invoices_are_followed_in_groups(spark):
+    work = tempfile.mkdtemp(prefix="tillroll-stream-")
+    job = complete_invoices.CompleteInvoices(f"{work}/out", groups=8)
+
+    def line(invoice, day, hour=0):
+        return (str(invoice), "10", "mug", 1, dt.datetime(2011, 1, 1), 2.0, "9", "France", "f.csv", dt.datetime(2011, 1, day, hour))
+
+    # Number 7 goes on within a day, number 8 too late; the others end with their first delivery.
+    waves = [[line(n, 1) for n in range(200)], [line(7, 1, 20), line("last", 1, 20)], [line(8, 3), line("last", 3)],
+             [line("end", 5)]]
+    for rows in waves:
+        land(spark, rows, f"{work}/landing")
+        query = job.start(spark, f"{work}/landing", f"{work}/cp")
+        run(query)
+        assert query.lastProgress.stateOperators[0].numRowsTotal <= 8
+    found = {r["InvoiceNo"]: (r["LastLoadedAt"], r["Lines"]) for r in job.complete(spark).collect()}
+    first = dt.datetime(2011, 1, 1)
+    assert job.complete(spark).count() == len(found) == 201
+    assert found == {str(n): (first, 1) for n in range(200)} | {"7": (first.replace(hour=20), 2), "last": (first.replace(hour=20), 1)}
+    assert sorted(r["InvoiceNo"] for r in job.late_lines(spark).collect()) == ["8", "last"]
+
+
 def test_edge_lines_helper_is_consistent(spark):
     assert edge_lines(spark).count() == len(EDGE)

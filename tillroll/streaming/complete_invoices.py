@@ -2,9 +2,12 @@
 
 Lines are summed per invoice and delivery inside each task before they are shuffled, so an
 invoice with a large share of all lines sends few rows. Spark's state store keeps the sums
-of every invoice, and an event-time timer fires once the feed has moved on by the quiet period.
+of every open invoice, and an event-time timer fires once the feed has moved on by the quiet period.
 The feed's time is the latest LoadedAt of any line, also of lines that cleaning drops.
 
+Invoices are followed in groups, by a hash of their number: one call of the state function takes
+the new deliveries of a whole group as one table, as a call for each invoice costs far more than its sums.
+
 A line that lands more than the quiet period after its invoice's previous line is late, and so is every
 later line of that invoice. Late lines never change an invoice; their sums are kept apart.
 An invoice that was handed on leaves its number in the state, to know its late lines.
@@ -15,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,7 +36,8 @@ _DIGITS = [f"d{i}" for i in range(len(PLACES))]
 _SUMS = ["Lines", "Units", *_DIGITS]
 _SUM_TYPES = ", ".join(f"{name} long" for name in _SUMS)
 _DELIVERY = f"InvoiceNo string, Loaded long, {_SUM_TYPES}"
-_STATE = f"First long, Last long, {_SUM_TYPES}, Done boolean"
+_OPEN = ["First", "Last", *_SUMS]
+_STATE = f"Done array<string>, InvoiceNo array<string>, {', '.join(f'{name} array<long>' for name in _OPEN)}"
 _RESULT = f"InvoiceNo string, Late boolean, First long, Last long, {_SUM_TYPES}"
 
 
@@ -48,35 +53,33 @@ def _per_delivery(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _follow(quiet: int):
-    """The state function: takes an invoice's new deliveries in order, or hands it on when its timer fires."""
+    """The state function: adds new deliveries to a group's open invoices and hands on those that are complete."""
     def step(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        number = key[0]
-        if number is None:
+        if key[0] is None:
             return
-        out = []
-        first, last, *sums, done = state.get if state.exists else (None, None, *[0] * len(_SUMS), False)
-        if state.hasTimedOut:
-            out.append((number, False, first, last, *sums))
-            done = True
-        else:
-            deliveries = pd.DataFrame(columns=_SUMS)
-            for chunk in chunks:
-                new = chunk.groupby("Loaded")[_SUMS].sum()
-                deliveries = new if deliveries.empty else deliveries.add(new, fill_value=0).astype("int64")
-            for loaded, *more in deliveries.sort_index().itertuples():
-                if not done and last is not None and loaded - last > quiet:
-                    out.append((number, False, first, last, *sums))
-                    done = True
-                if done:
-                    out.append((number, True, loaded, loaded, *more))
-                else:
-                    first, last = min(loaded, first or loaded), max(loaded, last or loaded)
-                    sums = [a + b for a, b in zip(sums, more, strict=True)]
-        state.update((first, last, *(int(s) for s in sums), done))
-        if not done:
-            state.setTimeoutTimestamp(last // 1000)
-        if out:
-            yield pd.DataFrame(out, columns=["InvoiceNo", "Late", "First", "Last", *_SUMS])
+        done, numbers, *values = state.get if state.exists else ([], [], *[[]] * len(_OPEN))
+        rows = pd.DataFrame({"InvoiceNo": pd.Series(numbers, dtype=object),
+                             **{name: np.array(column, dtype="int64") for name, column in zip(_OPEN, values, strict=True)}})
+        if not state.hasTimedOut:
+            new = pd.concat(chunks).groupby(["InvoiceNo", "Loaded"], as_index=False)[_SUMS].sum()
+            new = new.rename(columns={"Loaded": "Last"}).assign(First=lambda d: d["Last"])
+            rows = pd.concat([rows, new[rows.columns]]) if len(rows) else new[rows.columns]
+        rows = rows.sort_values(["InvoiceNo", "Last"], ignore_index=True)
+        # An invoice ends at its first gap; whatever comes after that is late.
+        same = rows["InvoiceNo"] == rows["InvoiceNo"].shift()
+        gap = same & (rows["Last"].diff() > quiet)
+        late = rows["InvoiceNo"].isin(done) | gap.groupby(rows["InvoiceNo"]).cummax()
+        on_time = rows[~late].groupby("InvoiceNo")
+        sums = on_time[_SUMS].sum().assign(First=on_time["First"].min(), Last=on_time["Last"].max()).reset_index()
+        complete = sums["InvoiceNo"].isin(rows["InvoiceNo"][gap]) | (sums["Last"] // 1000 < state.getCurrentWatermarkMs())
+
+        still = sums[~complete]
+        state.update(([*done, *sums["InvoiceNo"][complete]], still["InvoiceNo"].tolist(), *(still[name].tolist() for name in _OPEN)))
+        if len(still):
+            state.setTimeoutTimestamp(int(still["Last"].min()) // 1000)
+        out = pd.concat([sums[complete].assign(Late=False), rows[late].assign(Late=True)])
+        if len(out):
+            yield out[["InvoiceNo", "Late", *_OPEN]]
     return step
 
 
@@ -89,10 +92,13 @@ class CompleteInvoices:
 
     Lines must land in the order of LoadedAt; a line that lags the feed by more than ``quiet`` is not
     read. Lines without LoadedAt or InvoiceNo belong to no invoice. Times are compared to the millisecond.
+    ``groups`` is how many groups the invoices are followed in; a query keeps it over its restarts. A batch
+    rewrites the state of each group it touches, so more groups suit many small batches over a long history.
     """
 
-    def __init__(self, root: str, quiet: dt.timedelta = QUIET):
+    def __init__(self, root: str, quiet: dt.timedelta = QUIET, groups: int = 512):
         self.quiet = quiet
+        self.groups = groups
         self.complete_dir = f"{root.rstrip('/')}/complete"
         self.late_dir = f"{root.rstrip('/')}/late"
 
@@ -118,7 +124,8 @@ class CompleteInvoices:
         # Dropped lines stay as rows without InvoiceNo, as they move the feed's time.
         deliveries = (lines.mapInArrow(_per_delivery, _DELIVERY).withColumn("Landed", F.timestamp_micros("Loaded"))
                       .withWatermark("Landed", f"{int(self.quiet.total_seconds())} seconds"))
-        invoices = deliveries.groupBy("InvoiceNo").applyInPandasWithState(
+        group = F.when(F.col("InvoiceNo").isNotNull(), F.pmod(F.xxhash64("InvoiceNo"), F.lit(self.groups)))
+        invoices = deliveries.withColumn("Group", group).groupBy("Group").applyInPandasWithState(
             _follow(int(self.quiet.total_seconds() * 1_000_000)), _RESULT, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
         writer = invoices.writeStream.foreachBatch(self._write).option("checkpointLocation", checkpoint_dir)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
