@@ -7,11 +7,13 @@ import tempfile
 import uuid
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tillroll.operators import warehouse
 from tillroll.operators.quality import CheckFailed
 from tillroll.plans.jobs import build_gold, run_analytics_job
+from tillroll.session import OPEN_FILES_CONF
 from tillroll.sources import layers
 
 from edge_rows import EDGE, edge_lines
@@ -151,3 +153,18 @@ def test_lines_without_key_are_set_aside(spark):
     aside = spark.read.parquet(layers.layer_path(root, "silver", "unkeyed_lines"))
     assert aside.where("StockCode is null").count() == 1
     assert aside.where("CustomerID = 'no country'").count() == 1
+
+
+def test_silver_is_written_without_sorting_whole_months(spark):
+    @F.udf("string")
+    def open_files():
+        return TaskContext.get().getLocalProperty(OPEN_FILES_CONF)
+
+    rows = spark.range(0, 300, numPartitions=2).select("id", (F.col("id") % 25).alias("Month"), open_files().alias("open"))
+    path = f"{fresh_dir()}/months"
+    layers.write_table(rows, path, ["Month"], open_files=20)
+    saved = spark.read.parquet(path)
+    assert {r["open"] for r in saved.collect()} == {"20"}
+    # Months beyond the open files are written too.
+    assert saved.groupBy("Month").count().where("count = 12").count() == 25
+    assert (spark.conf.get(OPEN_FILES_CONF) or "0") == "0"

@@ -14,18 +14,25 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.dimensions import Star
 from tillroll.schemas import GOLD_TABLES
-from tillroll.session import scratch_path
+from tillroll.session import OPEN_FILES_CONF, scratch_path, setting
 
 
 def layer_path(root: str, layer: str, table: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{table}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, open_files: int = 60) -> None:
+    """Replace the table at ``path``.
+
+    A task writes up to ``open_files`` partitions side by side, as its rows come. Only rows of further
+    partitions are sorted, which takes memory and disk for whole rows.
+    """
     writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    if not partition_by:
+        writer.parquet(path)
+        return
+    with setting(df.sparkSession, OPEN_FILES_CONF, str(open_files)):
+        writer.partitionBy(*partition_by).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
