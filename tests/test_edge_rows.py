@@ -8,7 +8,7 @@ import pytest
 
 from tillroll.operators import cleaning, dimensions, marts, quality
 
-from edge_rows import edge_lines
+from edge_rows import RAW_SCHEMA, edge_lines
 
 
 @pytest.fixture(scope="module")
@@ -90,3 +90,14 @@ def test_one_pass_counts_give_the_same_reports(spark, raw):
     profile, loss = cleaning.reports_from_counts(spark, cleaning.bronze_counts(raw))
     assert sorted(rows(profile)) == sorted(rows(cleaning.quality_profile(raw)))
     assert rows(loss) == rows(cleaning.row_loss_report(raw))
+
+
+def test_only_lines_whose_hash_recurs_are_grouped_whole(spark, capsys):
+    day = dt.datetime(2011, 1, 1)
+    lines = [("1", None, "mug", 1, day, 0.0, None, "France", "a.csv", day), ("1", None, "mug", 1, day, -0.0, None, "France", "b.csv", day),
+             ("1", "10", "mug", 1, day, float("nan"), "9", None, "a.csv", day), ("1", "10", "mug", 1, day, float("nan"), "9", None, "a.csv", day),
+             ("1", "10", "mug", 2, day, 1.0, "9", None, "a.csv", day)]
+    report = quality.duplicate_line_report(spark.createDataFrame(lines, RAW_SCHEMA))
+    assert sorted((r["StockCode"] or "", r["Occurrences"], r["Files"]) for r in report.collect()) == [("", 2, 2), ("10", 2, 1)]
+    report.explain()
+    assert "LeftSemi" in capsys.readouterr().out
