@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import money_sum
-from tillroll.operators.baskets import product_pair_counts
+from tillroll.operators.baskets import frequent_itemsets, product_pair_counts
 from tillroll.operators.concentration import revenue_concentration
 
 
@@ -30,3 +33,16 @@ def test_pairs_of_a_few_baskets(spark):
     baskets = spark.createDataFrame([(["a", "b", "c"],), (["a", "b"],), (["b", "c"],), (["d"],)], "items array<string>")
     found = sorted(tuple(r) for r in product_pair_counts(baskets, min_invoices=2).collect())
     assert found == [("a", "b", 2, 0.5), ("b", "c", 2, 0.5)]
+
+
+@pytest.mark.parametrize("support", [0.05, 0.3, 0.34])
+def test_itemsets_of_every_size_equal_counting_all_subsets(spark, support):
+    rows = [list("abcde")] * 3 + [list("abd")] * 2 + [["a"], ["b", "e"], ["c", "z"], ["e", "y"], ["x"]]
+    counts = Counter(s for r in rows for k in range(1, len(r) + 1) for s in combinations(r, k))
+    found = frequent_itemsets(spark.createDataFrame([(r,) for r in rows], "items array<string>"), support).collect()
+    assert sorted((tuple(r["Items"]), r["Size"], r["Invoices"]) for r in found) == sorted(
+        (s, len(s), n) for s, n in counts.items() if n >= support * len(rows))
+
+
+def test_no_baskets_have_no_itemsets(spark):
+    assert frequent_itemsets(spark.createDataFrame([], "items array<string>")).count() == 0

@@ -1,20 +1,17 @@
 """Market-basket analysis: product pairs, frequent itemsets and association rules.
 
-A basket is the set of distinct stock codes on one invoice. Itemsets are mined
-with Spark ML's FP-growth (parallel FP-growth: transactions are split into
-item-conditional groups that are mined independently). Pairs are counted directly. A basket holds at most one
-entry per product, so its size is bounded by the product catalogue.
+A basket is the set of distinct stock codes on one invoice. Itemsets are counted size by size: each
+basket extends the frequent sets it holds by one more common product, so only small counts are shuffled.
+Pairs are counted directly. A basket holds at most one entry per product, so its size is bounded by the
+product catalogue.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.dimensions import DIM_PRODUCT_SQL, FACT_SALES_SQL
+from tillroll.operators.dimensions import DIM_PRODUCT_SQL, FACT_SALES_SQL, broadcast_if_small
 from tillroll.session import checkpoint
 
 
@@ -24,19 +21,34 @@ def baskets_from_wide(wide: DataFrame) -> DataFrame:
     return lines.groupBy("InvoiceNo").agg(F.array_sort(F.collect_set("StockCode")).alias("items"))
 
 
-def _mine(basket_sets: DataFrame, min_count: float, total: int) -> DataFrame:
+def _mine(basket_sets: DataFrame, min_count: float) -> DataFrame:
     """Every itemset held by at least ``min_count`` baskets, with its basket count."""
-    if total == 0:
-        return basket_sets.sparkSession.createDataFrame([], "items array<string>, freq bigint")
-    whole = max(1, math.ceil(min_count))
-    # FP-growth keeps sets with freq >= ceil(minSupport * total); half a basket below
-    # the whole-number threshold makes that ceiling land exactly on it.
-    model = FPGrowth(itemsCol="items", minSupport=(whole - 0.5) / total, minConfidence=1.0).fit(basket_sets)
-    return model.freqItemsets.where(F.col("freq") >= F.lit(min_count))
+    enough = F.col("freq") >= F.lit(min_count)
+    common = checkpoint(basket_sets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("freq"))
+                        .where(enough))
+    lines = basket_sets.withColumn("basket", F.monotonically_increasing_id()).select("basket", F.explode("items").alias("item"))
+    kept = (lines.join(broadcast_if_small(common.select("item")), "item", "left_semi")
+            .groupBy("basket").agg(F.array_sort(F.collect_list("item")).alias("rest")))
+    # Baskets that hold the same common products are followed as one.
+    held = checkpoint(kept.groupBy("rest").agg(F.count(F.lit(1)).alias("n")))
+    held = held.select(F.array().cast("array<string>").alias("items"), "rest", "n")
+    found = common.select(F.array("item").alias("items"), "freq")
+    level = found
+    while not level.isEmpty():
+        # A basket holds each frequent set once, with the products that may still follow its last one.
+        held = (held.select("items", "rest", "n", F.posexplode("rest").alias("at", "item"))
+                .select(F.concat("items", F.array("item")).alias("items"),
+                        F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"), "n")
+                .join(broadcast_if_small(level.select("items")), "items", "left_semi").where(F.size("rest") > 0))
+        longer = held.select("items", "n", F.explode("rest").alias("item"))
+        level = checkpoint(longer.groupBy(F.concat("items", F.array("item")).alias("items")).agg(F.sum("n").alias("freq"))
+                           .where(enough))
+        found = found.unionByName(level)
+    return found
 
 
 def _materialised(basket_sets: DataFrame) -> DataFrame:
-    """FP-growth reads its input several times; the baskets are built once and checkpointed."""
+    """Mining reads its input several times; the baskets are built once and checkpointed."""
     return checkpoint(basket_sets)
 
 
@@ -44,7 +56,7 @@ def frequent_itemsets(basket_sets: DataFrame, min_support: float = 0.02) -> Data
     """All non-empty sets of products found together on at least ``min_support`` of baskets."""
     basket_sets = _materialised(basket_sets)
     total = basket_sets.count()
-    mined = _mine(basket_sets, min_support * total, total)
+    mined = _mine(basket_sets, min_support * total)
     return mined.select(F.array_sort("items").alias("Items"), F.size("items").alias("Size"),
                         F.col("freq").alias("Invoices"),
                         (F.col("freq") / F.lit(total)).alias("Support"))
