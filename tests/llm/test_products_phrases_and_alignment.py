@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -87,6 +88,21 @@ def test_phrases_equal_brute_force(make, monkeypatch):
     assert phrases.collocations(make([])).collect() == []
 
 
+def test_counting_phrases_takes_little_memory_for_each_byte_of_text():
+    # Made-up words, some of them very common.
+    words = np.random.default_rng(5).zipf(1.3, 300_000) % 20_000
+    text = " ".join(f"w{w}" for w in words.tolist())
+    batch = pa.record_batch([pa.array(["en"]), pa.array([text])], ["lang", "text"])
+    tracemalloc.start()
+    try:
+        ranges = [found["range"][0].as_py() for found in phrases._shards(8)(iter([batch]))]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sorted(ranges) == list(range(8 * 8 + 8))
+    assert peak < 40 * len(text)
+
+
 def test_automata_keep_and_add_counts():
     draw = np.random.default_rng(1)
     expected, built = Counter(), []

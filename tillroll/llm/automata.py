@@ -8,6 +8,7 @@ Everything is held in flat arrays, so an automaton travels as one row of a table
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -144,29 +145,30 @@ def sequences(automaton: Automaton) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(codes), np.concatenate(counts)
 
 
-def restrict(automaton: Automaton, least: int) -> Automaton:
-    """Only the sequences counted at least so often, with the labels they use; those of one label all stay."""
-    codes, counts = sequences(automaton)
-    kept = (counts >= least) | (codes[:, 1] < 0)
-    codes, counts = sorted_sums(codes[kept], counts[kept])
-    return build(*renumber(automaton.labels, codes), counts)
-
+def union(automata: Iterable[Automaton], least: int = 1) -> Automaton:
+    """One automaton with the counts of all added up.
 
-def union(automata: list[Automaton]) -> Automaton:
-    """One automaton with the counts of all added up."""
-    merged = pa.concat_arrays([a.labels for a in automata]).dictionary_encode()
-    order = pc.sort_indices(merged.dictionary).to_numpy()
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
-    number, start = place[merged.indices.to_numpy()], 0
-    codes, counts = [], []
+    Only sequences counted at least ``least`` times in all stay, with the labels they use; those of one
+    label all stay. The automata are read one at a time.
+    """
+    labels, codes, counts = [], [], []
     for automaton in automata:
         own, count = sequences(automaton)
-        codes.append(np.append(number[start:start + len(automaton.labels)], -1)[own])
+        labels.append(automaton.labels)
+        codes.append(own.astype(np.int32))
         counts.append(count)
-        start += len(automaton.labels)
-    labels = merged.dictionary.take(pa.array(order))
-    return build(labels, *sorted_sums(np.concatenate(codes), np.concatenate(counts)))
+    merged = pa.concat_arrays(labels).dictionary_encode()
+    order = pc.sort_indices(merged.dictionary).to_numpy()
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order))
+    number, start = place[merged.indices.to_numpy()], 0
+    for i, own in enumerate(codes):
+        codes[i] = np.append(number[start:start + len(labels[i])], np.int32(-1))[own]
+        start += len(labels[i])
+    codes, counts = np.concatenate(codes), np.concatenate(counts)
+    codes, counts = sorted_sums(codes, counts)
+    kept = (counts >= least) | (codes[:, 1] < 0)
+    return build(*renumber(merged.dictionary.take(pa.array(order)), codes[kept]), counts[kept])
 
 
 def weights(automaton: Automaton, columns: list[pa.Array]) -> np.ndarray:

@@ -71,46 +71,56 @@ def _with_beginnings(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray,
     return np.insert(codes, at[~ended], added, axis=0), np.insert(counts, at[~ended], total[~ended])
 
 
-def _shard(run, languages: pa.Array, side: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Labels, and sorted sequences with their counts, of a run of texts, each text with its language.
-
-    The first place of a sequence is its range.
-    """
+def _sequences(run, languages: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Labels, and the sequence that begins at each word of a run of texts, as long as its piece allows."""
     words = find_words(run, _WORD)
-    text = np.repeat(np.arange(len(languages)), np.diff(words.first))
+    text = np.repeat(np.arange(len(languages), dtype=np.int32), np.diff(words.first))
     _, like, number = np.unique(words.hash, return_index=True, return_inverse=True)
     data = run.data.tobytes().lower()
     own = pa.array([data[a:b] for a, b in zip(words.start[like].tolist(), words.end[like].tolist())], pa.binary())
     own = own.cast(pa.string())
     labels = pa.chunked_array([own, languages]).unique()
     labels = labels.take(pc.sort_indices(labels))
-    word = pc.index_in(own, value_set=labels).to_numpy()[number]
-    language = pc.index_in(languages, value_set=labels).to_numpy()[text]
-    breaks = np.cumsum(np.frombuffer(run.data.tobytes().translate(_BREAK), np.uint8), dtype=np.int32)
+    codes = np.full((len(text), LONGEST + 1), -1, np.int32)
+    codes[:, 0] = pc.index_in(languages, value_set=labels).to_numpy()[text]
+    codes[:, 1] = pc.index_in(own, value_set=labels).to_numpy()[number]
+    breaks = np.cumsum(np.frombuffer(data.translate(_BREAK), np.uint8), dtype=np.int32)
     piece = breaks[words.start]
     joined = np.append((text[1:] == text[:-1]) & (piece[1:] == piece[:-1]), [False] * LONGEST)
-    # Every place of a text begins one sequence, as long as its piece allows.
-    codes = np.full((len(word), LONGEST + 1), -1, np.int32)
-    codes[:, 0], codes[:, 1] = language, word
-    whole = np.ones(len(word), bool)
+    whole = np.ones(len(text), bool)
     for place in range(2, LONGEST + 1):
-        whole &= joined[place - 2:place - 2 + len(word)]
+        whole &= joined[place - 2:place - 2 + len(text)]
         at = np.flatnonzero(whole)
-        codes[at, place] = word[at + place - 1]
-    hashes = _hashes(labels)
+        codes[at, place] = codes[at + place - 1, 1]
+    return labels, codes
+
 
-    def ranged(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        rows = np.column_stack([_ranges(rows, hashes, side).astype(np.int32), rows])
-        return automata.sorted_sums(rows, np.ones(len(rows), np.int64))
+def _by_range(codes: np.ndarray, numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each range its sorted sequences, with their beginnings, and their counts."""
+    order = np.argsort(numbers, kind="stable")
+    found, at = np.unique(numbers[order], return_index=True)
+    for number, low, high in zip(found.tolist(), at.tolist(), [*at[1:].tolist(), len(order)]):
+        rows = codes[order[low:high]]
+        yield number, *_with_beginnings(*automata.sorted_sums(rows, np.ones(len(rows), np.int64)))
 
-    longer, counts = _with_beginnings(*ranged(codes[codes[:, 2] >= 0]))
+
+def _shard(run, languages: pa.Array, side: int) -> Iterator[tuple[int, automata.Automaton]]:
+    """The range and the automaton of each range of a run of texts, each text with its language.
+
+    Ranges are counted one after the other, so that only one has its working arrays in memory.
+    """
+    labels, codes = _sequences(run, languages)
+    hashes = _hashes(labels)
+    longer = codes[codes[:, 2] >= 0]
+    for number, rows, counts in _by_range(longer, _ranges(longer, hashes, side).astype(np.int32)):
+        yield number, automata.build(*automata.renumber(labels, rows), counts)
+    del longer
     codes[:, 2:] = -1
-    single, totals = ranged(codes)
     # With the words of a range, their sum for the language.
-    short, totals = _with_beginnings(single[:, :3], totals)
-    single = np.full((len(short), LONGEST + 2), -1, np.int32)
-    single[:, :3] = short
-    return labels, np.concatenate([longer, single]), np.concatenate([counts, totals])
+    for number, rows, counts in _by_range(codes[:, :2], _ranges(codes, hashes, side).astype(np.int32)):
+        single = np.full((len(rows), LONGEST + 1), -1, np.int32)
+        single[:, :2] = rows
+        yield number, automata.build(*automata.renumber(labels, single), counts)
 
 
 def _shards(side: int):
@@ -119,10 +129,7 @@ def _shards(side: int):
         for batch in batches:
             languages = batch["lang"].fill_null(NO_LANGUAGE)
             for part in text_runs(batch["text"], SHARD_BYTES):
-                labels, codes, counts = _shard(part, languages[part.first:part.first + len(part.bounds) - 1], side)
-                numbers, at = np.unique(codes[:, 0], return_index=True)
-                for number, low, high in zip(numbers.tolist(), at.tolist(), [*at[1:].tolist(), len(codes)]):
-                    built = automata.build(*automata.renumber(labels, codes[low:high, 1:]), counts[low:high])
+                for number, built in _shard(part, languages[part.first:part.first + len(part.bounds) - 1], side):
                     yield pa.record_batch([pa.array([number], pa.int32()), *automata.to_columns([built])],
                                           ["range", *automata.COLUMNS])
     return run
@@ -130,8 +137,7 @@ def _shards(side: int):
 
 def _unite(least: int):
     def unite(table: pa.Table) -> pa.Table:
-        whole = automata.union([automata.from_row(table, i) for i in range(len(table))])
-        columns = automata.to_columns([automata.restrict(whole, least)])
+        columns = automata.to_columns([automata.union((automata.from_row(table, i) for i in range(len(table))), least)])
         return pa.table([table["range"][:1], *columns], ["range", *automata.COLUMNS])
     return unite
 
