@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import money_sum
+from tillroll.operators import baskets
 from tillroll.operators.baskets import frequent_itemsets, product_pair_counts
 from tillroll.operators.concentration import revenue_concentration
+from tillroll.session import checkpoint
 
 
 def test_small_amounts_are_not_rounded_away(spark):
@@ -30,8 +32,8 @@ def test_last_cumulative_share_is_one(spark):
 
 
 def test_pairs_of_a_few_baskets(spark):
-    baskets = spark.createDataFrame([(["a", "b", "c"],), (["a", "b"],), (["b", "c"],), (["d"],)], "items array<string>")
-    found = sorted(tuple(r) for r in product_pair_counts(baskets, min_invoices=2).collect())
+    sets = spark.createDataFrame([(["a", "b", "c"],), (["a", "b"],), (["b", "c"],), (["d"],)], "items array<string>")
+    found = sorted(tuple(r) for r in product_pair_counts(sets, min_invoices=2).collect())
     assert found == [("a", "b", 2, 0.5), ("b", "c", 2, 0.5)]
 
 
@@ -46,3 +48,18 @@ def test_itemsets_of_every_size_equal_counting_all_subsets(spark, support):
 
 def test_no_baskets_have_no_itemsets(spark):
     assert frequent_itemsets(spark.createDataFrame([], "items array<string>")).count() == 0
+
+
+def test_each_size_of_itemsets_starts_from_the_one_before(spark, monkeypatch):
+    listed = []
+
+    def watched(df):
+        listed.append(df._jdf.queryExecution().optimizedPlan().toString().count("Generate "))
+        return checkpoint(df)
+
+    monkeypatch.setattr(baskets, "checkpoint", watched)
+    held = [["a", "b", "c", "d", "e", "f"]] * 3 + [["a", "c", "g"], ["g"]]
+    found = baskets.frequent_itemsets(spark.createDataFrame([(h,) for h in held], "items array<string>"), 0.5).collect()
+    expected = {s: 3 + (set(s) <= {"a", "c"}) for n in range(1, 7) for s in combinations("abcdef", n)}
+    assert {tuple(r["Items"]): r["Invoices"] for r in found} == expected and len(found) == len(expected)
+    assert max(listed) <= 2

@@ -32,18 +32,21 @@ def _mine(basket_sets: DataFrame, min_count: float) -> DataFrame:
     # Baskets that hold the same common products are followed as one.
     held = checkpoint(kept.groupBy("rest").agg(F.count(F.lit(1)).alias("n")))
     held = held.select(F.array().cast("array<string>").alias("items"), "rest", "n")
-    found = common.select(F.array("item").alias("items"), "freq")
-    level = found
+    found = level = common.select(F.array("item").alias("items"), "freq")
     while not level.isEmpty():
         # A basket holds each frequent set once, with the products that may still follow its last one.
-        held = (held.select("items", "rest", "n", F.posexplode("rest").alias("at", "item"))
-                .select(F.concat("items", F.array("item")).alias("items"),
-                        F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"), "n")
-                .join(broadcast_if_small(level.select("items")), "items", "left_semi").where(F.size("rest") > 0))
-        longer = held.select("items", "n", F.explode("rest").alias("item"))
-        level = checkpoint(longer.groupBy(F.concat("items", F.array("item")).alias("items")).agg(F.sum("n").alias("freq"))
-                           .where(enough))
-        found = found.unionByName(level)
+        longer = (held.select("items", "rest", "n", F.posexplode("rest").alias("at", "item"))
+                  .where(F.col("at") + 1 < F.size("rest"))
+                  .select(F.concat("items", F.array("item")).alias("items"),
+                          F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"), "n"))
+        level = checkpoint(longer.select("items", "n", F.explode("rest").alias("item"))
+                           .groupBy("items", "item").agg(F.sum("n").alias("freq")).where(enough))
+        # Only products that are frequent after a set can be in a longer frequent set that begins with it.
+        follow = level.groupBy("items").agg(F.collect_list("item").alias("follow")).where(F.size("follow") > 1)
+        held = checkpoint(longer.where(F.size("rest") > 1).join(broadcast_if_small(follow), "items")
+                          .select("items", F.array_intersect("rest", "follow").alias("rest"), "n")
+                          .where(F.size("rest") > 1).groupBy("items", "rest").agg(F.sum("n").alias("n")))
+        found = found.unionByName(level.select(F.concat("items", F.array("item")).alias("items"), "freq"))
     return found
 
 
