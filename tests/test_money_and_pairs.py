@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
+from datetime import date
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import money_sum
-from tillroll.operators import baskets
+from tillroll.operators import baskets, marts
 from tillroll.operators.baskets import frequent_itemsets, product_pair_counts
 from tillroll.operators.concentration import revenue_concentration
 from tillroll.session import checkpoint
@@ -63,3 +65,14 @@ def test_each_size_of_itemsets_starts_from_the_one_before(spark, monkeypatch):
     expected = {s: 3 + (set(s) <= {"a", "c"}) for n in range(1, 7) for s in combinations("abcdef", n)}
     assert {tuple(r["Items"]): r["Invoices"] for r in found} == expected and len(found) == len(expected)
     assert max(listed) <= 2
+
+
+def test_invoice_lines_are_not_sorted_for_their_summary(spark):
+    day = date(2024, 5, 1)
+    lines = [("1", 1, 1, "c1", "X", day, "p", 2, 1.5), ("1", 1, 1, "c1", "X", day, "q", 1, 0.25), ("1", 1, 1, "c1", "X", day, "q", 1, 0.25),
+             ("1", 2, 0, "c0", "Y", date(2024, 5, 2), "p", 1, None), ("2", None, None, None, None, None, None, 1, None)]
+    wide = spark.createDataFrame(lines, "InvoiceNo string, DateKey int, CustomerKey long, CustomerID string, Country string, "
+                                        "Date date, StockCode string, Quantity long, Revenue double")
+    found = marts.order_summary(wide)
+    assert sorted(map(tuple, found.collect())) == [("1", 2.0, 5, 2, "c1", "X", day), ("2", None, 1, 0, None, None, None)]
+    assert not re.search(r"SortAggregate\(key=\[[^\]]*StockCode", found._jdf.queryExecution().executedPlan().toString())
