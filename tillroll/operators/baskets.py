@@ -1,7 +1,8 @@
 """Market-basket analysis: product pairs, frequent itemsets and association rules.
 
 A basket is the set of distinct stock codes on one invoice. Itemsets are counted size by size: each
-basket extends the frequent sets it holds by one more common product, so only small counts are shuffled.
+basket extends the frequent sets it holds by one more common product, so only counts and what is left of
+the baskets are shuffled.
 Pairs are counted directly. A basket holds at most one entry per product, so its size is bounded by the
 product catalogue.
 """
