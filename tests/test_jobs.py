@@ -51,6 +51,20 @@ def test_analytics_job_saves_reports(spark):
     assert spark.read.parquet(layers.layer_path(root, "analysis", "sales_analysis")).count() == 6
 
 
+def test_months_and_countries_are_added_up_without_the_lines(spark, monkeypatch):
+    root, read, write = fresh_dir(), {}, layers.write_table
+
+    def noted(df, path, *args, **kwargs):
+        read[path.rsplit("/", 1)[-1]] = " ".join(df.inputFiles())
+        write(df, path, *args, **kwargs)
+
+    build_gold(spark, edge_lines(spark), root)
+    monkeypatch.setattr(layers, "write_table", noted)
+    run_analytics_job(spark, root, root)
+    assert "/sales_analysis/" in read["product_sales_summary"]
+    assert not any("/sales_analysis/" in read[f"{name}_sales_summary"] for name in ("monthly", "country"))
+
+
 def catalog(spark) -> warehouse.CatalogWarehouse:
     target = warehouse.CatalogWarehouse(spark, f"wh_{uuid.uuid4().hex[:8]}", fresh_dir())
     target.create_tables()

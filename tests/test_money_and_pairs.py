@@ -76,3 +76,25 @@ def test_invoice_lines_are_not_sorted_for_their_summary(spark):
     found = marts.order_summary(wide)
     assert sorted(map(tuple, found.collect())) == [("1", 2.0, 5, 2, "c1", "X", day), ("2", None, 1, 0, None, None, None)]
     assert not re.search(r"SortAggregate\(key=\[[^\]]*StockCode", found._jdf.queryExecution().executedPlan().toString())
+
+
+def test_summaries_over_invoice_totals_equal_those_over_lines(spark):
+    days = [(20110105, date(2011, 1, 5)), (20110206, date(2011, 2, 6)), (None, None)]
+    rows = []
+    for i in range(400):
+        (key, day), customer = days[i % 13 % 3], i % 7
+        month = (day.year, day.month, f"{day:%B}", f"{day:%Y-%m}") if day else (None,) * 4
+        who = (customer, f"c{customer}", "France" if customer % 2 else None) if customer else (None,) * 3
+        rows.append((None if i % 11 == 0 else f"i{i % 29}", key, *who, day, *month, i % 5 or None, 0.1 * i, f"p{i % 17}" if i % 17 else None))
+    schema = ("InvoiceNo string, DateKey int, CustomerKey bigint, CustomerID string, Country string, Date date, Year int, "
+              "MonthNumber int, MonthName string, YearMonth string, Quantity bigint, Revenue double, StockCode string")
+    for some in (rows + rows[:90], rows[:1], []):
+        wide = spark.createDataFrame(some, schema)
+        totals = marts.invoice_totals(wide)
+        codes = wide.select("StockCode").distinct()
+        pairs = [(marts.monthly_sales_summary(wide), marts.monthly_sales_summary(totals)),
+                 (marts.country_sales_summary(wide), marts.country_sales_summary(totals)),
+                 (marts.order_summary(wide), marts.order_summary(wide, totals)),
+                 (marts.kpi_summary(wide), marts.kpi_summary(totals.unionByName(codes, allowMissingColumns=True)))]
+        for lines, added in pairs:
+            assert sorted(map(repr, lines.collect())) == sorted(map(repr, added.collect()))

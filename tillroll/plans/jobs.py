@@ -83,15 +83,18 @@ def run_analytics_job(spark: SparkSession, gold_root: str, out_root: str) -> Dat
     wide_path = layers.layer_path(out_root, "analysis", "sales_analysis")
     layers.write_table(wide, wide_path)
     saved = layers.read_table(spark, wide_path)
+    # Added up once for the KPIs and all summaries that don't need products.
+    totals = layers.staged(marts.invoice_totals(saved), "invoice-totals")
     summaries = {
-        "monthly_sales_summary": marts.monthly_sales_summary(saved),
-        "country_sales_summary": marts.country_sales_summary(saved),
+        "monthly_sales_summary": marts.monthly_sales_summary(totals),
+        "country_sales_summary": marts.country_sales_summary(totals),
         "product_sales_summary": marts.product_sales_summary(saved),
-        "order_summary": marts.order_summary(saved),
+        "order_summary": marts.order_summary(saved, totals),
     }
     for name, df in summaries.items():
         layers.write_table(df, layers.layer_path(out_root, "analysis", name))
-    return marts.kpi_summary(saved)
+    products = saved.select("StockCode").distinct()
+    return marts.kpi_summary(totals.unionByName(products, allowMissingColumns=True))
 
 
 def build_gold_star(spark: SparkSession, root: str) -> DataFrame:
