@@ -10,7 +10,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tillroll.operators import warehouse
+from tillroll.operators import cleaning, warehouse
 from tillroll.operators.quality import CheckFailed
 from tillroll.plans.jobs import build_gold, run_analytics_job
 from tillroll.session import OPEN_FILES_CONF
@@ -182,3 +182,15 @@ def test_silver_is_written_without_sorting_whole_months(spark):
     # Months beyond the open files are written too.
     assert saved.groupBy("Month").count().where("count = 12").count() == 25
     assert (spark.conf.get(OPEN_FILES_CONF) or "0") == "0"
+
+
+def test_lines_stay_where_they_are_when_unkeyed_ones_are_split_off(spark):
+    day, bare = dt.datetime(2011, 1, 3), "InvoiceNo string, StockCode string, InvoiceDate timestamp_ntz, CustomerID string, Country string"
+    keyed = [("1", "a", day, "7", "France"), ("1", "a", day, "7", "France"), ("2", "b", day, "7", None), (None, "b", day, "", "")]
+    unkeyed = [("3", None, day, "7", "France"), ("4", "a", None, "7", None), ("5", "a", day, "8", None), ("5", "a", day, "8", None),
+               ("6", None, day, "8", "Spain"), ("7", "a", day, None, "France"), ("8", None, None, None, None)]
+    split = cleaning.split_unkeyed(spark.createDataFrame(keyed + unkeyed, bare))
+    for found, expected in zip(split, (keyed, unkeyed), strict=True):
+        assert sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, expected))
+        assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [df.count() for df in cleaning.split_unkeyed(spark.createDataFrame([], bare))] == [0, 0]

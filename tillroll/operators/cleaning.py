build_gold_all_feeds: set unkeyed lines aside without shuffling all sales

Symptom: to split off the lines that no dimension can key, build_gold_all_feeds joined all cleaned sales with the list of customers that have a country, once for silver and once for the lines set aside. Each time whole lines were shuffled and sorted by customer.
Evidence: these joins made most of the job's shuffle, and a customer with a fifth of the lines put 93,515 of 451,812 rows into one task.
Fix: customers without any country, who are few, are found once and looked up by the lines where these lie.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1965 -> 1587 s, shuffle 6.30 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 5.87 -> 4.84 GB, longest task 24 -> 35 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 9631 -> 7437 s, shuffle 38.22 -> 7.77 GB, spill 1.93 -> 1.19 GB, read 35.82 -> 28.90 GB, longest task 74 -> 80 s, peak JVM execution memory of a task 2987 -> 1143 MB; with hot keys, at 1 GB of input CPU 1926 -> 1692 s, shuffle 6.39 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 5.22 GB, longest task 23 -> 34 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import weekday_name
 from tillroll.functions.text import normalize_name, sql_whitespace_literal
 from tillroll.schemas import RAW_COLUMNS
+from tillroll.session import checkpoint
 
 
 def _price_is_number(price: Column) -> Column:
@@ -74,14 +75,17 @@ def split_unkeyed(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Clean lines that every dimension can key, and those that one can't.
 
     A line needs a stock code and a date, and its customer needs a country on at least one
-    line that has both.
+    line that has both. Customers without one are few, so they are found once and looked up
+    by the lines, which then needn't be shuffled.
     """
-    complete = F.col("StockCode").isNotNull() & F.col("InvoiceDate").isNotNull()
-    placed = (sales.where(complete & F.col("Country").isNotNull()).select("CustomerID").distinct())
-    usable = sales.where(complete)
-    keyed = usable.join(placed, "CustomerID", "left_semi").select(*sales.columns)
-    homeless = usable.join(placed, "CustomerID", "left_anti").select(*sales.columns)
-    return keyed, sales.where(~complete).unionByName(homeless)
+    from tillroll.operators.dimensions import broadcast_if_small
+
+    complete = F.col("StockCode").isNotNull() & F.col("InvoiceDate").isNotNull() & F.col("CustomerID").isNotNull()
+    homeless = (sales.where(complete).groupBy("CustomerID").agg(F.count("Country").alias("_placed"))
+                .where(F.col("_placed") == 0).select("CustomerID", F.lit(True).alias("_homeless")))
+    marked = sales.join(broadcast_if_small(checkpoint(homeless)), "CustomerID", "left")
+    keyed = complete & F.col("_homeless").isNull()
+    return marked.where(keyed).select(*sales.columns), marked.where(~keyed).select(*sales.columns)
 
 
 REJECT_REASONS = ["quantity_not_positive", "price_not_positive", "missing_description", "missing_customer"]
