@@ -120,6 +120,22 @@ def test_automata_keep_and_add_counts():
     assert automata.weights(whole, columns).tolist() == [expected[s] for s in asked]
 
 
+@pytest.mark.parametrize("count", [0, 1, 5000])
+def test_first_places_of_distinct_values(count):
+    values = np.random.default_rng(count).integers(0, 300, count).astype(np.uint64)
+    _, first, number = np.unique(values, return_index=True, return_inverse=True)
+    found = automata.firsts(values)
+    assert (found[0].tolist(), found[1].tolist()) == (first.tolist(), number.tolist())
+
+
+def test_a_word_has_one_hash_among_any_others():
+    words = ["", "a", "b" * 400_000, "c", "é"]
+    alone = {w: phrases._hashes(pa.array([w])).tolist() for w in words}
+    assert phrases._hashes(pa.array(words)).tolist() == [h for w in words for h in alone[w]]
+    assert phrases._hashes(pa.array(["0", *words])[1:4]).tolist() == [h for w in words[:3] for h in alone[w]]
+    assert len(set(map(str, alone.values()))) == len(words) and phrases._hashes(pa.array([], pa.string())).tolist() == []
+
+
 def test_equal_endings_are_kept_once():
     codes = np.array([[first, 4, 5] for first in range(4)])
     built = automata.build(pa.array(list("abcdef")), codes, np.full(4, 7))

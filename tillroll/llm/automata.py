@@ -54,7 +54,8 @@ def _keys(codes: np.ndarray) -> list[np.ndarray]:
 def sorted_sums(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct rows in order, with the sum of their counts."""
     keys = _keys(codes)
-    order = np.argsort(keys[0], kind="stable") if len(keys) == 1 else np.lexsort(keys[::-1])
+    # Equal rows may come in any order, which allows the fastest sort.
+    order = np.argsort(keys[0]) if len(keys) == 1 else np.lexsort(keys[::-1])
     new = np.ones(len(order), dtype=bool)
     new[1:] = False
     for key in keys:
@@ -64,6 +65,18 @@ def sorted_sums(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
     return codes[order[at]], np.add.reduceat(counts[order], at) if len(at) else counts[:0]
 
 
+def firsts(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct value, in order, comes first, and for every value the number of its distinct one.
+
+    ``np.unique`` finds first places with a sort that keeps equal values in order, which is far slower.
+    """
+    distinct, number = np.unique(values, return_inverse=True)
+    first = np.empty(len(distinct), np.int64)
+    # What is written last to a place stays, so the values go in backwards.
+    first[number[::-1]] = np.arange(len(values))[::-1]
+    return first, number
+
+
 def _share(first: np.ndarray, arcs: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
     """For every state the number of the one kept for it, and the states kept."""
     size = np.diff(first)
@@ -72,8 +85,7 @@ def _share(first: np.ndarray, arcs: tuple[np.ndarray, ...]) -> tuple[np.ndarray,
         sign = (sign ^ values.astype(np.uint64)) * _ODD
         sign ^= sign >> np.uint64(29)
     sums = np.append(np.uint64(0), np.cumsum(sign))
-    _, like, number = np.unique((sums[first[1:]] - sums[first[:-1]]) * _ODD + size.astype(np.uint64),
-                                return_index=True, return_inverse=True)
+    like, number = firsts((sums[first[1:]] - sums[first[:-1]]) * _ODD + size.astype(np.uint64))
     # Equal signs nearly always mean equal arcs; a state whose arcs differ is kept by itself.
     model = like[number]
     same = size == size[model]
@@ -82,8 +94,9 @@ def _share(first: np.ndarray, arcs: tuple[np.ndarray, ...]) -> tuple[np.ndarray,
     unequal = np.any([v[first[at] + step] != v[first[model[at]] + step] for v in arcs], axis=0)
     same[at[unequal]] = False
     model = np.where(same, model, np.arange(len(size)))
-    kept = np.unique(model)
-    return np.searchsorted(kept, model), kept
+    kept = np.zeros(len(size), bool)
+    kept[model] = True
+    return (np.cumsum(kept) - 1)[model], np.flatnonzero(kept)
 
 
 def renumber(labels: pa.Array, codes: np.ndarray) -> tuple[pa.Array, np.ndarray]:

@@ -13,13 +13,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pandas.util import hash_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm import automata
 from tillroll.llm.tables import small
-from tillroll.llm.words import find_words, text_runs
+from tillroll.llm.words import find_words, hash_spans, text_runs
 from tillroll.session import scratch_path
 
 LEAST_COUNT = 10
@@ -42,8 +41,10 @@ _BREAK = bytes(b in _BREAKS for b in range(256))
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
-    """A 32-bit hash of each word, the same in every task."""
-    return hash_array(np.array(words.to_pylist(), dtype=object), categorize=False) >> np.uint64(32)
+    """A 32-bit hash of each word, the same in every task; ``words`` are distinct and in byte order."""
+    hashes = [hash_spans(run.data, run.bounds[:-1], run.bounds[1:]) if len(run.data) else np.zeros(1, np.uint64)
+              for run in text_runs(words)]
+    return np.concatenate([np.zeros(0, np.uint64), *hashes]) >> np.uint64(32)
 
 
 def _ranges(codes: np.ndarray, hashes: np.ndarray, side: int) -> np.ndarray:
@@ -75,7 +76,7 @@ def _sequences(run, languages: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Labels, and the sequence that begins at each word of a run of texts, as long as its piece allows."""
     words = find_words(run, _WORD)
     text = np.repeat(np.arange(len(languages), dtype=np.int32), np.diff(words.first))
-    _, like, number = np.unique(words.hash, return_index=True, return_inverse=True)
+    like, number = automata.firsts(words.hash)
     data = run.data.tobytes().lower()
     own = pa.array([data[a:b] for a, b in zip(words.start[like].tolist(), words.end[like].tolist())], pa.binary())
     own = own.cast(pa.string())
@@ -97,7 +98,7 @@ def _sequences(run, languages: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _by_range(codes: np.ndarray, numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each range its sorted sequences, with their beginnings, and their counts."""
-    order = np.argsort(numbers, kind="stable")
+    order = np.argsort(numbers)
     found, at = np.unique(numbers[order], return_index=True)
     for number, low, high in zip(found.tolist(), at.tolist(), [*at[1:].tolist(), len(order)]):
         rows = codes[order[low:high]]
